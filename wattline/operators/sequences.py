@@ -43,7 +43,8 @@ def lag_values(
     """Adds `<prefix>1..n`: `value` of the 1st..n-th earlier row of the key.
 
     `order` sorts rows within a key; `block` must be non-decreasing along
-    that order (for example the day of the time column).  Lags count rows,
+    that order (for example the day of the time column), with a null block
+    sorting last.  Lags count rows,
     not time.  With complete_only, rows with fewer than n earlier rows are
     dropped.  Null keys form one series.
     """
@@ -60,7 +61,7 @@ def lag_values(
     # Tails: the last n rows of every block.  The n rows before a block are
     # always among the tails of earlier blocks.
     tails = d1.filter(F.col("_cnt") - F.col("_rn") < n).select(*keys, bk, "_rn", "_cnt", value)
-    w_t = Window.partitionBy(*keys).orderBy(F.col(bk).asc_nulls_first(), "_rn")
+    w_t = Window.partitionBy(*keys).orderBy(F.col(bk).asc_nulls_last(), "_rn")
     t = tails
     for i in range(1, n + 1):
         t = t.withColumn(f"_c{i}", F.lag(value, i).over(w_t))
@@ -109,7 +110,7 @@ def row_numbers(
     d = df.withColumn(bk, block)
     d1 = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, bk).orderBy(*order)))
     counts = d.groupBy(*keys, bk).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(F.col(bk).asc_nulls_first()).rowsBetween(
+    w = Window.partitionBy(*keys).orderBy(F.col(bk).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
@@ -140,7 +141,7 @@ def last_rows(
     bk = "_blk"
     d = df.withColumn(bk, block).withColumn("_lim", limit)
     counts = d.groupBy(*keys, bk).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(F.col(bk).desc_nulls_last()).rowsBetween(
+    w = Window.partitionBy(*keys).orderBy(F.col(bk).desc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     after = counts.withColumn("_after", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")

@@ -70,3 +70,26 @@ def series_per_day(points: DataFrame) -> DataFrame:
     return per_series.groupBy("metric", "day").agg(
         F.count(F.lit(1)).alias("series"), F.sum("n").alias("n_points")
     )
+
+
+# ---- SQL statements of the same results, for checking ---------------------------
+
+PV_HOURLY_SUM_SQL = """
+WITH p AS (
+  SELECT list_sort(tags) AS series, ts, value, received_at, point_id FROM metric_points
+  WHERE lower(trim(metric)) = 'energy.pv.power' AND ts >= TIMESTAMPTZ '2025-03-01 00:00:00+00'
+),
+k AS (
+  SELECT * FROM p
+  QUALIFY row_number() OVER (PARTITION BY series, ts ORDER BY received_at DESC, point_id DESC) = 1
+)
+SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS bucket_start, sum(value) AS total, count(*) AS n_points
+FROM k WHERE value IS NOT NULL AND NOT isnan(value)
+GROUP BY 1
+"""
+
+SERIES_PER_DAY_SQL = """
+SELECT lower(trim(metric)) AS metric, CAST(to_timestamp((epoch_us(ts) // 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+  count(DISTINCT list_sort(tags)) AS series, count(*) AS n_points
+FROM metric_points GROUP BY 1, 2
+"""

@@ -60,8 +60,9 @@ def merge(readings: DataFrame) -> DataFrame:
     )
 
 
-# Known units after trimming and lower-casing: canonical unit and factor.
-UNIT_RULES = {"kw": ("kW", 1.0), "w": ("kW", 0.001), "mw": ("MW", 1.0), "m3/s": ("m3/s", 1.0)}
+# Known units after trimming and lower-casing: canonical unit and the divisor
+# that converts a value into it.
+UNIT_RULES = {"kw": ("kW", 1.0), "w": ("kW", 1000.0), "mw": ("MW", 1.0), "m3/s": ("m3/s", 1.0)}
 
 
 def _unit_key(u: Column) -> Column:
@@ -75,7 +76,7 @@ def _canonical(key: Column) -> Column:
     return e
 
 
-def _factor(key: Column) -> Column:
+def _divisor(key: Column) -> Column:
     e = F.lit(None).cast("double")
     for k, (_, f) in UNIT_RULES.items():
         e = F.when(key == k, F.lit(f)).otherwise(e)
@@ -100,7 +101,7 @@ def checked(merged: DataFrame, meters: DataFrame) -> DataFrame:
     )
     return j.select(
         *READING_COLUMNS,
-        (v * _factor(key)).alias("norm_value"),
+        (v / _divisor(key)).alias("norm_value"),
         unit.alias("norm_unit"),
         reason.alias("reason"),
     )
@@ -259,3 +260,144 @@ def metric_lines(valid: DataFrame, meters: DataFrame) -> DataFrame:
         F.concat(F.lit("unit="), F.col("unit")),
     )
     return j.select("meter_id", "ts", line.alias("line"))
+
+
+# ---- SQL statements of the same results, for checking ---------------------------
+
+MERGED_READINGS_SQL = """
+SELECT meter_id, ts, reading_id, received_at, clock, value, unit, status, note
+FROM readings
+QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY received_at DESC, reading_id DESC) = 1
+"""
+
+USABLE_READINGS_SQL = f"""
+WITH merged AS ({MERGED_READINGS_SQL}),
+keyed AS (
+  SELECT m.*, lower(trim(coalesce(m.unit, mt.unit))) AS ukey
+  FROM merged m LEFT JOIN meters mt USING (meter_id)
+)
+SELECT meter_id, ts, reading_id,
+       CASE WHEN ukey = 'w' THEN value / 1000 ELSE value END AS value,
+       CASE ukey WHEN 'kw' THEN 'kW' WHEN 'w' THEN 'kW' WHEN 'mw' THEN 'MW' WHEN 'm3/s' THEN 'm3/s' END AS unit
+FROM keyed
+WHERE value IS NOT NULL AND isfinite(value) AND status IS DISTINCT FROM 'err'
+  AND ukey IN ('kw', 'w', 'mw', 'm3/s')
+"""
+
+READING_MINUTES_SQL = """
+SELECT reading_id,
+  CASE
+    WHEN clock IS NULL THEN NULL
+    WHEN contains(clock, ':') THEN
+      CASE WHEN regexp_full_match(split_part(clock, ':', 1), '[+-]?[0-9]+')
+            AND regexp_full_match(split_part(clock, ':', 2), '[+-]?[0-9]+')
+           THEN TRY_CAST(split_part(clock, ':', 1) AS BIGINT) * 60 + TRY_CAST(split_part(clock, ':', 2) AS BIGINT) END
+    WHEN regexp_full_match(clock, '[0-9]+') THEN (TRY_CAST(clock AS BIGINT) // 100) * 60 + TRY_CAST(clock AS BIGINT) % 100
+  END::INTEGER AS clock_minute,
+  ((epoch_us(ts) // 60000000) % 1440)::INTEGER AS ts_minute
+FROM (SELECT DISTINCT reading_id, clock, ts FROM readings)
+"""
+
+READING_LAGS_SQL = f"""
+WITH v AS ({USABLE_READINGS_SQL}),
+l AS (
+  SELECT meter_id, ts, value,
+    lag(value, 1) OVER w AS lag_1, lag(value, 2) OVER w AS lag_2, lag(value, 3) OVER w AS lag_3,
+    row_number() OVER w AS rn
+  FROM v WINDOW w AS (PARTITION BY meter_id ORDER BY ts)
+)
+SELECT meter_id, ts, value, lag_1, lag_2, lag_3 FROM l WHERE rn > 3
+"""
+
+TRAILING_WINDOW_SQL = f"""
+WITH v AS ({USABLE_READINGS_SQL})
+SELECT meter_id, ts, value, recency::INTEGER AS recency FROM (
+  SELECT meter_id, ts, value, row_number() OVER (PARTITION BY meter_id ORDER BY ts DESC) AS recency FROM v
+) WHERE recency <= 96
+"""
+
+PROFILE_FIT_SQL = f"""
+WITH v AS ({USABLE_READINGS_SQL}),
+x AS (SELECT meter_id, value, ((epoch_us(ts) // 60000000) % 1440)::DOUBLE AS x FROM v)
+SELECT meter_id,
+  CASE WHEN var_pop(x) = 0 THEN 0.0 ELSE covar_pop(x, value) / var_pop(x) END AS coefficient,
+  avg(value) - (CASE WHEN var_pop(x) = 0 THEN 0.0 ELSE covar_pop(x, value) / var_pop(x) END) * avg(x) AS intercept,
+  count(*) AS n_rows
+FROM x GROUP BY meter_id
+"""
+
+TRAILING_WINDOW_FIT_SQL = f"""
+WITH v AS ({TRAILING_WINDOW_SQL}),
+x AS (SELECT meter_id, value, ((epoch_us(ts) // 60000000) % 1440)::DOUBLE AS x FROM v)
+SELECT meter_id,
+  CASE WHEN var_pop(x) = 0 THEN 0.0 ELSE covar_pop(x, value) / var_pop(x) END AS coefficient,
+  avg(value) - (CASE WHEN var_pop(x) = 0 THEN 0.0 ELSE covar_pop(x, value) / var_pop(x) END) * avg(x) AS intercept,
+  count(*) AS n_rows
+FROM x GROUP BY meter_id
+"""
+
+PROFILE_ELASTIC_NET_SQL = f"""
+WITH v AS ({USABLE_READINGS_SQL}),
+x AS (SELECT meter_id, value, ((epoch_us(ts) // 60000000) % 1440)::DOUBLE AS x FROM v),
+m AS (
+  SELECT meter_id, count(*) AS n_rows, avg(x) AS mx, avg(value) AS my,
+         stddev_pop(x) AS sx, stddev_pop(value) AS sy, covar_pop(x, value) AS c
+  FROM x GROUP BY meter_id
+),
+b AS (
+  SELECT *, CASE WHEN sx = 0 OR sy = 0 THEN 0.0
+    ELSE sign(c) * greatest(abs(c) / sx - 0.24, 0) / (1 + 0.06 / sy) / sx END AS coefficient
+  FROM m
+)
+SELECT meter_id, coefficient, my - coefficient * mx AS intercept, n_rows FROM b
+"""
+
+SCORED_READINGS_SQL = f"""
+WITH v AS ({USABLE_READINGS_SQL}),
+f AS ({PROFILE_FIT_SQL}),
+s AS (
+  SELECT v.meter_id, v.ts, v.value,
+    f.intercept + f.coefficient * ((epoch_us(v.ts) // 60000000) % 1440)::DOUBLE AS prediction
+  FROM v JOIN f USING (meter_id)
+)
+SELECT meter_id, ts, value, prediction, round(prediction, 3) AS prediction2 FROM s
+"""
+
+METER_METRICS_SQL = f"""
+WITH s AS ({SCORED_READINGS_SQL})
+SELECT meter_id, count(*) AS n_rows,
+  avg((value - prediction) ^ 2) AS mse, sqrt(avg((value - prediction) ^ 2)) AS rmse,
+  CASE WHEN var_pop(value) = 0 THEN NULL ELSE 1 - avg((value - prediction) ^ 2) / var_pop(value) END AS r2
+FROM s GROUP BY meter_id
+"""
+
+AUTOREGRESSION_SQL = f"""
+WITH v AS ({USABLE_READINGS_SQL}),
+p AS (
+  SELECT meter_id, value AS y, lag(value) OVER (PARTITION BY meter_id ORDER BY ts) AS x,
+         row_number() OVER (PARTITION BY meter_id ORDER BY ts) AS rn
+  FROM v
+),
+f AS (
+  SELECT meter_id, count(*) AS n_rows,
+    CASE WHEN var_pop(x) = 0 THEN 0.0 ELSE covar_pop(x, y) / var_pop(x) END AS coefficient,
+    avg(y) AS my, avg(x) AS mx, var_pop(y) AS vy
+  FROM p WHERE rn > 1 GROUP BY meter_id
+),
+e AS (
+  SELECT f.meter_id, avg((p.y - (f.my - f.coefficient * f.mx) - f.coefficient * p.x) ^ 2) AS mse
+  FROM p JOIN f USING (meter_id) WHERE p.rn > 1 GROUP BY f.meter_id
+)
+SELECT f.meter_id, f.coefficient, f.my - f.coefficient * f.mx AS intercept, f.n_rows, e.mse,
+  CASE WHEN f.vy = 0 THEN NULL ELSE 1 - e.mse / f.vy END AS r2
+FROM f JOIN e USING (meter_id)
+"""
+
+ENERGY_BY_KIND_HOUR_SQL = f"""
+WITH v AS ({USABLE_READINGS_SQL})
+SELECT lower(trim(m.kind)) AS kind, v.unit,
+  to_timestamp((epoch_us(v.ts) // 3600000000) * 3600) AS hour_start,
+  sum(v.value) AS total, count(*) AS n_rows
+FROM v LEFT JOIN meters m USING (meter_id)
+GROUP BY ALL
+"""

@@ -66,10 +66,12 @@ def daily_sum(events: DataFrame, event_type: str, start: dt.datetime) -> DataFra
 
 
 def _event_order():
-    return [F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first(), F.col("value").asc_nulls_last()]
+    return [F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), F.col("value").asc_nulls_last()]
 
 
 def event_lags(events: DataFrame, n: int = 3) -> DataFrame:
+    """Every event with its user's n previous values; rows sort by ts, event_id
+    and value, nulls last, and a null user is one user."""
     e = events.select("event_id", "user_id", "ts", "value")
     block = F.unix_date(F.to_date("ts"))
     return lag_values(e, ["user_id"], _event_order(), block, "value", n)
@@ -78,10 +80,62 @@ def event_lags(events: DataFrame, n: int = 3) -> DataFrame:
 def event_window(events: DataFrame, n: int = 10) -> DataFrame:
     """Each user's last n events; the constant limit is applied before the shuffle."""
     w = Window.partitionBy("user_id").orderBy(
-        F.col("ts").desc_nulls_last(), F.col("event_id").desc_nulls_last(), F.col("value").desc_nulls_first()
+        F.col("ts").desc_nulls_first(), F.col("event_id").desc_nulls_first(), F.col("value").desc_nulls_first()
     )
     return (
         events.select("event_id", "user_id", "ts", "value")
         .withColumn("recency", F.row_number().over(w))
         .filter(F.col("recency") <= n)
     )
+
+
+# ---- SQL statements of the same results, for checking ---------------------------
+
+PRICE_FIT_SQL = """
+WITH l AS (
+  SELECT l_quantity AS x, l_extendedprice AS y FROM lineitem
+  WHERE l_quantity IS NOT NULL AND l_extendedprice IS NOT NULL AND isfinite(l_quantity) AND isfinite(l_extendedprice)
+),
+f AS (
+  SELECT count(*) AS n_rows, avg(x) AS mx, avg(y) AS my, var_pop(y) AS vy,
+    CASE WHEN var_pop(x) = 0 THEN 0.0 ELSE covar_pop(x, y) / var_pop(x) END AS coefficient
+  FROM l
+),
+e AS (SELECT avg((l.y - (f.my - f.coefficient * f.mx) - f.coefficient * l.x) ^ 2) AS mse FROM l, f)
+SELECT coefficient, my - coefficient * mx AS intercept, n_rows, mse,
+  CASE WHEN vy = 0 THEN NULL ELSE 1 - mse / vy END AS r2
+FROM f, e
+"""
+
+PRICE_SCORED_SQL = f"""
+WITH f AS ({PRICE_FIT_SQL})
+SELECT l_orderkey, l_linenumber, l_extendedprice AS label,
+  round(f.intercept + f.coefficient * l_quantity, 3) AS prediction2
+FROM lineitem, f
+WHERE l_quantity IS NOT NULL AND l_extendedprice IS NOT NULL AND isfinite(l_quantity) AND isfinite(l_extendedprice)
+"""
+
+EVENTS_DAILY_SUM_SQL = """
+SELECT CAST(ts AS DATE) AS day, sum(value) AS total, count(*) AS n_rows
+FROM events
+WHERE lower(trim(event_type)) = 'purchase' AND ts >= TIMESTAMP '2024-01-08 00:00:00'
+  AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY 1
+"""
+
+EVENTS_LAGS_SQL = """
+WITH l AS (
+  SELECT event_id, user_id, ts, value,
+    lag(value, 1) OVER w AS lag_1, lag(value, 2) OVER w AS lag_2, lag(value, 3) OVER w AS lag_3,
+    row_number() OVER w AS rn
+  FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS LAST, event_id NULLS LAST, value NULLS LAST)
+)
+SELECT event_id, user_id, ts, value, lag_1, lag_2, lag_3 FROM l WHERE rn > 3
+"""
+
+EVENTS_WINDOW_SQL = """
+SELECT event_id, user_id, ts, value, recency::INTEGER AS recency FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS FIRST, event_id DESC NULLS FIRST, value DESC NULLS FIRST) AS recency
+  FROM events
+) WHERE recency <= 10
+"""

@@ -196,3 +196,116 @@ def cell_faults(selected: DataFrame) -> DataFrame:
         F.count_if(is_null).alias("n_null"),
         F.count_if(invalid).alias("n_invalid"),
     )
+
+
+# ---- SQL statements of the same results, for checking ---------------------------
+
+_INT32 = r"(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS HUGEINT) BETWEEN -2147483648 AND 2147483647)"
+
+FORM_CHECK_CTES = r"""
+WITH has_file AS (SELECT DISTINCT upload_id FROM upload_lines),
+pieces AS (
+  SELECT upload_id, feature_indexes AS fi,
+    CASE WHEN regexp_replace(replace(feature_indexes, ' ', ''), ',+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(replace(feature_indexes, ' ', ''), ',+$', ''), ',') END AS parts
+  FROM uploads
+),
+chk AS (
+  SELECT u.upload_id,
+    hf.upload_id IS NOT NULL AS file_ok,
+    coalesce(""" + _INT32.format(x="u.label_index") + r""", false) AS label_ok,
+    CASE WHEN contains(p.fi, ',')
+      THEN list_transform(p.parts, lambda x: CASE WHEN """ + _INT32.format(x="x") + r""" THEN TRY_CAST(x AS INTEGER) END)
+      ELSE [CASE WHEN """ + _INT32.format(x="p.fi") + r""" THEN TRY_CAST(p.fi AS INTEGER) END]
+    END AS positions,
+    CASE WHEN """ + _INT32.format(x="u.label_index") + r""" THEN TRY_CAST(u.label_index AS INTEGER) END AS label_position
+  FROM uploads u LEFT JOIN has_file hf USING (upload_id) JOIN pieces p USING (upload_id)
+),
+form AS (
+  SELECT *, length(fi.feature_indexes) > 0 AND NOT list_contains(list_transform(positions, lambda x: x IS NULL), true) AS features_ok
+  FROM chk JOIN (SELECT upload_id, feature_indexes FROM uploads) fi USING (upload_id)
+)
+"""
+
+VALIDATE_SUBMISSIONS_SQL = FORM_CHECK_CTES + r"""
+SELECT upload_id, file_ok AND label_ok AND features_ok AS valid,
+  (CASE WHEN file_ok THEN '' ELSE 'File not found: Please provide a valid path to a file! ' END) ||
+  (CASE WHEN label_ok THEN '' ELSE 'Wrong label input: Please type in a number! ' END) ||
+  (CASE WHEN features_ok THEN '' ELSE 'Wrong features input: Please type in numbers like: 2,3,4 ' END) AS message
+FROM form
+"""
+
+
+def _with_records(final: str) -> str:
+    """Form checks and the reader's records in one statement."""
+    return (
+        delimited.UPLOAD_RECORDS_CTES
+        + ",\n"
+        + FORM_CHECK_CTES.strip()[len("WITH "):]
+        + final
+    )
+
+
+POSITION_CHECK_SQL = _with_records(r"""
+, pc AS (
+  SELECT form.upload_id, coalesce(h.width, 0)::INTEGER AS width,
+    list_filter(list_prepend(form.label_position, form.positions), lambda p: p < 1 OR p > coalesce(h.width, 0)) AS bad_positions,
+    form.label_position, form.positions
+  FROM form LEFT JOIN h USING (upload_id)
+  WHERE form.file_ok AND form.label_ok AND form.features_ok
+)
+SELECT upload_id, width, len(bad_positions) = 0 AS ok, bad_positions FROM pc
+""")
+
+SELECTED_CELLS_CTES = r"""
+, pc AS (
+  SELECT form.upload_id, coalesce(h.width, 0) AS width, form.label_position, form.positions,
+    len(list_filter(list_prepend(form.label_position, form.positions), lambda p: p < 1 OR p > coalesce(h.width, 0))) = 0 AS ok
+  FROM form LEFT JOIN h USING (upload_id)
+  WHERE form.file_ok AND form.label_ok AND form.features_ok
+),
+sel AS (
+  SELECT r.upload_id, r.line_no, r.cells[pc.label_position] AS label_text,
+    list_transform(pc.positions, lambda p: r.cells[p]) AS feature_texts
+  FROM r JOIN pc USING (upload_id) WHERE pc.ok AND r.n_fields = r.width
+),
+num AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(label_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(label_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END AS label_raw,
+    list_transform(feature_texts, lambda t:
+      CASE WHEN regexp_full_match(trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                  '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END) AS feats_raw
+  FROM sel
+),
+parsed AS (
+  SELECT upload_id, line_no, label_text, feature_texts,
+    CASE WHEN isfinite(label_raw) THEN label_raw END AS label,
+    list_transform(feats_raw, lambda v: CASE WHEN isfinite(v) THEN v END) AS feats
+  FROM num
+)
+"""
+
+SELECT_BY_POSITION_SQL = _with_records(SELECTED_CELLS_CTES + """
+SELECT upload_id, line_no, label_text, feature_texts FROM parsed
+""")
+
+CAST_LABEL_SQL = _with_records(SELECTED_CELLS_CTES + """
+SELECT upload_id, line_no, label, label IS NOT NULL AS label_ok FROM parsed
+""")
+
+ASSEMBLE_FEATURES_SQL = _with_records(SELECTED_CELLS_CTES + """
+SELECT upload_id, line_no,
+  CASE WHEN NOT list_contains(list_transform(feats, lambda v: v IS NULL), true) THEN feats END AS features,
+  NOT list_contains(list_transform(feats, lambda v: v IS NULL), true) AS features_ok
+FROM parsed
+""")
+
+PREPARE_DATASET_SQL = _with_records(SELECTED_CELLS_CTES + """
+SELECT p.upload_id, p.line_no, p.label, p.feats AS features
+FROM parsed p JOIN uploads u USING (upload_id)
+WHERE u.algo_type = 'LinearRegressionType' AND p.label IS NOT NULL
+  AND NOT list_contains(list_transform(p.feats, lambda v: v IS NULL), true)
+""")

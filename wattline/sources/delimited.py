@@ -298,3 +298,72 @@ def typed_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         value.alias("value"),
         (~known).alias("bad"),
     )
+
+
+# ---- SQL statements of the same results, for checking ---------------------------
+# The CTEs below re-state the reader in DuckDB SQL; each query appends its own
+# final SELECT.
+
+UPLOAD_RECORDS_CTES = r"""
+WITH u AS (
+  SELECT upload_id, has_header, CASE WHEN delimiter_code = 2 THEN ';' ELSE ',' END AS sep FROM uploads
+),
+l1 AS (
+  SELECT upload_id, line_no, line,
+    CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS t0
+  FROM upload_lines
+),
+l2 AS (
+  SELECT upload_id, line_no, line,
+    CASE WHEN ends_with(t0, chr(13)) THEN substr(t0, 1, length(t0) - 1) ELSE t0 END AS text
+  FROM l1
+),
+f AS (
+  SELECT l2.upload_id, l2.line_no, l2.line, l2.text, u.has_header,
+    CASE WHEN u.sep = ';'
+      THEN regexp_extract_all(';' || l2.text, ';((?:[^;"]|"(?:[^"\\]|\\.)*(?:"|$))*)', 1)
+      ELSE regexp_extract_all(',' || l2.text, ',((?:[^,"]|"(?:[^"\\]|\\.)*(?:"|$))*)', 1)
+    END AS raw
+  FROM l2 JOIN u USING (upload_id) WHERE l2.text <> ''
+),
+c AS (
+  SELECT *, list_transform(raw, lambda x: CASE WHEN x = '' THEN NULL
+      WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+      THEN replace(substr(x, 2, length(x) - 2), '\"', '"') ELSE x END) AS cells
+  FROM f
+),
+h AS (
+  SELECT upload_id, min(line_no) AS head_line_no, arg_min(len(cells), line_no) AS width,
+         arg_min(cells, line_no) AS head_cells, bool_or(has_header) AS has_header
+  FROM c GROUP BY upload_id
+),
+r AS (
+  SELECT c.upload_id, c.line_no, c.line, c.text, c.cells, len(c.cells) AS n_fields, h.width
+  FROM c JOIN h USING (upload_id)
+  WHERE NOT (c.has_header AND c.line_no = h.head_line_no)
+)
+"""
+
+CSV_SCAN_SQL = UPLOAD_RECORDS_CTES + "SELECT upload_id, line_no, cells FROM r"
+
+HEADER_NAMES_SQL = UPLOAD_RECORDS_CTES + r"""
+SELECT upload_id, pos::INTEGER AS position,
+  CASE WHEN has_header AND head_cells[pos] IS NOT NULL AND head_cells[pos] <> '' THEN head_cells[pos]
+       ELSE '_c' || CAST(pos - 1 AS VARCHAR) END AS name
+FROM h, range(1, width + 1) t(pos)
+"""
+
+DROP_MALFORMED_SQL = UPLOAD_RECORDS_CTES + "SELECT upload_id, line_no, cells FROM r WHERE n_fields = width"
+
+PERMISSIVE_SQL = UPLOAD_RECORDS_CTES + r"""
+SELECT upload_id, line_no,
+  list_transform(range(1, width + 1), lambda i: cells[i]) AS cells,
+  CASE WHEN n_fields <> width THEN text END AS corrupt
+FROM r
+"""
+
+FAILFAST_SQL = UPLOAD_RECORDS_CTES + r"""
+SELECT h.upload_id, min(r.line_no) FILTER (WHERE r.n_fields <> r.width) IS NOT NULL AS fails,
+  (min(r.line_no) FILTER (WHERE r.n_fields <> r.width))::INTEGER AS first_bad_line
+FROM h LEFT JOIN r USING (upload_id) GROUP BY h.upload_id
+"""
