@@ -38,20 +38,45 @@ class Batch:
     models: the model registry (`saved_models` shape) for apply runs.
     """
 
-    def __init__(self, uploads: DataFrame, lines: DataFrame, models: DataFrame | None = None):
+    def __init__(
+        self,
+        uploads: DataFrame,
+        lines: DataFrame,
+        models: DataFrame | None = None,
+        reuse: bool = True,
+    ):
         self.uploads = uploads
         self.lines = lines
         self.models = models
+        # With reuse, stages read by several outputs are computed once and
+        # checkpointed to the session's reliable checkpoint folder, which
+        # also cuts their lineage.
+        self.reuse = reuse
+        self._memo: dict[str, DataFrame] = {}
+
+    def _stage(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            df = build()
+            if self.reuse:
+                from wattline.session import checkpoint_root
+
+                checkpoint_root(df.sparkSession)
+                df = df.checkpoint(eager=True)
+            self._memo[name] = df
+        return self._memo[name]
 
     # -- stages ---------------------------------------------------------------
+    def validated(self) -> DataFrame:
+        return self._stage("validated", lambda: sub.validate(self.uploads, self.lines))
+
     def prepared(self) -> DataFrame:
-        return sub.prepare(self.uploads, self.lines)
+        return self._stage("prepared", lambda: sub.prepare(self.uploads, self.lines))
 
     def training_rows(self) -> DataFrame:
         return self.prepared().filter(sub.is_training(F.col("perform_type")))
 
     def fits(self) -> DataFrame:
-        return tr.ols_fits(self.training_rows())
+        return self._stage("fits", lambda: tr.ols_fits(self.training_rows()))
 
     def registry(self) -> DataFrame:
         """Registry rows, copies of one save counted once."""
@@ -61,7 +86,10 @@ class Batch:
 
     def feature_check(self) -> DataFrame:
         """Application submissions matched with the model they would load."""
-        v = sub.validate(self.uploads, self.lines).filter("valid").select("upload_id", "positions")
+        return self._stage("feature_check", self._feature_check)
+
+    def _feature_check(self) -> DataFrame:
+        v = self.validated().filter("valid").select("upload_id", "positions")
         apps = (
             self.uploads.filter(F.col("perform_type") == "Application")
             .select("upload_id", "model_path", "submitted_at")
@@ -102,7 +130,7 @@ class Batch:
 
     def train_results(self) -> DataFrame:
         rows = self.training_rows().filter(F.col("perform_type") == "Modeling")
-        fits = tr.ols_fits(rows)
+        fits = self.fits()
         met = tr.metrics(tr.score(rows, fits)).select("upload_id", "mse", "r2")
         paths = self.uploads.select("upload_id", "model_path")
         return fits.join(met, "upload_id").join(paths, "upload_id").select(
@@ -135,7 +163,7 @@ class Batch:
 
     def records(self) -> DataFrame:
         """The job record each record path holds after the batch."""
-        v = sub.validate(self.uploads, self.lines).filter("valid").select("upload_id")
+        v = self.validated().filter("valid").select("upload_id")
         u = self.uploads.filter(F.col("algo_type") == sub.ALGORITHM).join(v, "upload_id")
         u = u.withColumn("record_path", F.concat("model_path", F.lit(RECORD_SUFFIX)))
         cols = [
@@ -158,7 +186,7 @@ class Batch:
         """The stage at which every submission's run stops, with record counts."""
         from wattline.sources import delimited
 
-        v = sub.validate(self.uploads, self.lines).select("upload_id", "valid")
+        v = self.validated().select("upload_id", "valid")
         pc = sub.check_positions(self.uploads, self.lines).select("upload_id", "ok")
         n_rec = delimited.records(self.uploads, self.lines).groupBy("upload_id").agg(
             F.count(F.lit(1)).alias("n_records")
@@ -217,7 +245,7 @@ class Batch:
             F.lit("registry").alias("source"),
             "n_features",
         )
-        v = sub.validate(self.uploads, self.lines).select("upload_id", "positions")
+        v = self.validated().select("upload_id", "positions")
         apps = (
             self.uploads.filter(F.col("perform_type") == "Application")
             .select("upload_id", "model_path", "submitted_at")

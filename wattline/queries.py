@@ -266,7 +266,7 @@ def train_job(spark: SparkSession, base: str) -> DataFrame:
 def apply_saved_model_job(spark: SparkSession, base: str) -> DataFrame:
     """Application runs scored with the registry's model; predictions written."""
     b = _batch(spark, base)
-    out = b.applied()
+    out = b.applied().checkpoint(eager=True)
     root = work_dir(spark, "apply")
     line = F.concat(F.col("label").cast("string"), F.lit(";"), F.col("prediction2").cast("string"))
     paths = b.uploads.select("upload_id", "out_path")
@@ -280,7 +280,7 @@ def train_and_apply_job(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "both")
     jobs.write_registry(b.saved(), f"{root}/models")
     jobs.write_records(b.records(), f"{root}/records")
-    out = b.trained_and_applied()
+    out = b.trained_and_applied().checkpoint(eager=True)
     line = F.concat(F.col("label").cast("string"), F.lit(";"), F.col("prediction2").cast("string"))
     paths = b.uploads.select("upload_id", "out_path")
     jobs.write_predictions(out.join(paths, "upload_id").select("out_path", line.alias("line")), f"{root}/out")

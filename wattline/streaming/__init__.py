@@ -1,7 +1,8 @@
-"""Structured Streaming jobs over readings and store points."""
+"""Structured Streaming jobs over arriving readings and store points.
 
-def _todo(*a, **k):
-    raise NotImplementedError
-
-stream_validate_readings = stream_score_readings = stream_metric_sum = _todo
-stream_incremental_ols = stream_lag_features = stream_model_refresh = _todo
+`readings` holds the jobs whose output is a keyed table kept current from
+the latest revision of each reading (validation, scoring, lag features);
+`stateful` holds the jobs that maintain sums over revised keys (hourly
+totals, incremental least squares, model refresh).  Outputs are change logs
+(see `changelog`) resolved on read.
+"""
