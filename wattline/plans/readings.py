@@ -48,16 +48,21 @@ def epoch_seconds(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
-def merge(readings: DataFrame) -> DataFrame:
+# Columns validation needs; the logger clock and note texts stay behind.
+CHECK_COLUMNS = ["meter_id", "ts", "reading_id", "received_at", "value", "unit", "status"]
+
+
+def merge(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One reading per (meter_id, ts): the latest received_at, ties by larger reading_id.
 
     Replayed copies collapse automatically.  A partial aggregation: hot
-    meters are spread over their many timestamps.
+    meters are spread over their many timestamps.  `columns` limits the
+    carried columns (default: all), so wide text columns are not shuffled
+    when no later step reads them.
     """
-    pick = F.max_by(F.struct(*READING_COLUMNS), F.struct("received_at", "reading_id"))
-    return readings.groupBy("meter_id", "ts").agg(pick.alias("r")).select(
-        *[F.col("r")[c].alias(c) for c in READING_COLUMNS]
-    )
+    cols = columns or READING_COLUMNS
+    pick = F.max_by(F.struct(*cols), F.struct("received_at", "reading_id"))
+    return readings.groupBy("meter_id", "ts").agg(pick.alias("r")).select(*[F.col("r")[c].alias(c) for c in cols])
 
 
 # Known units after trimming and lower-casing: canonical unit and the divisor
@@ -100,7 +105,7 @@ def checked(merged: DataFrame, meters: DataFrame) -> DataFrame:
         .when(unit.isNull(), "unknown_unit")
     )
     return j.select(
-        *READING_COLUMNS,
+        *[c for c in READING_COLUMNS if c in merged.columns],
         (v / _divisor(key)).alias("norm_value"),
         unit.alias("norm_unit"),
         reason.alias("reason"),
@@ -109,14 +114,22 @@ def checked(merged: DataFrame, meters: DataFrame) -> DataFrame:
 
 def usable(merged: DataFrame, meters: DataFrame) -> DataFrame:
     """Usable readings: meter_id, ts, reading_id, value (normalised), unit."""
-    return checked(merged, meters).filter(F.col("reason").isNull()).select(
+    return usable_of(checked(merged, meters))
+
+
+def usable_of(chk: DataFrame) -> DataFrame:
+    return chk.filter(F.col("reason").isNull()).select(
         "meter_id", "ts", "reading_id", F.col("norm_value").alias("value"), F.col("norm_unit").alias("unit")
     )
 
 
 def rejected(merged: DataFrame, meters: DataFrame) -> DataFrame:
     """Quarantine: rejected readings with their reason."""
-    return checked(merged, meters).filter(F.col("reason").isNotNull()).select(
+    return rejected_of(checked(merged, meters))
+
+
+def rejected_of(chk: DataFrame) -> DataFrame:
+    return chk.filter(F.col("reason").isNotNull()).select(
         "meter_id", "ts", "reading_id", "value", "unit", "status", "reason"
     )
 

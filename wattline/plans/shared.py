@@ -36,14 +36,13 @@ def price_fit(lineitem: DataFrame) -> DataFrame:
 def price_scored(lineitem: DataFrame) -> DataFrame:
     """Every usable line with its price and rounded predicted price.
 
-    The fit is one row; its two numbers enter the scoring projection as
-    scalar subqueries, so scoring is a narrow map over the table.
+    Training is one aggregation pass whose single result row (two numbers)
+    is brought back like a fitted model; scoring is then a narrow map over
+    the table with the coefficients as literals.
     """
-    fit = price_fit(lineitem)
-    b = fit.select("coefficient").scalar()
-    a = fit.select("intercept").scalar()
+    fit = price_fit(lineitem).select("coefficient", "intercept").first()
     rows = usable_lines(lineitem)
-    pred = a + b * F.col("l_quantity")
+    pred = F.lit(fit["intercept"]) + F.lit(fit["coefficient"]) * F.col("l_quantity")
     return rows.select(
         "l_orderkey",
         "l_linenumber",

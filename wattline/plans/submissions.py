@@ -110,16 +110,23 @@ def select_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Label and feature cells of every well-formed record of runnable uploads.
 
     Columns: upload_id, line_no, label_text, feature_texts, label_position,
-    positions, algo_type, perform_type, horizon.
+    positions, algo_type, perform_type, horizon.  Every record carries its
+    file's width, so the range check of the typed positions is a row-level
+    filter and the files are read once.
     """
-    run = runnable(uploads, lines)
-    rec = delimited.drop_malformed(uploads, lines)
-    j = rec.join(run, "upload_id")
-    return j.select(
+    form = validate(uploads, lines).filter("valid").join(
+        uploads.select("upload_id", "algo_type", "perform_type", "horizon"), "upload_id"
+    ).select("upload_id", "label_position", "positions", "algo_type", "perform_type", "horizon")
+    rec = delimited.records(uploads, lines).filter("well_formed")
+    j = rec.join(form, "upload_id")
+    all_pos = F.concat(F.array("label_position"), F.col("positions"))
+    in_range = F.forall(all_pos, lambda p: (p >= 1) & (p <= F.col("width")))
+    return j.filter(in_range).select(
         "upload_id",
         "line_no",
-        F.element_at("cells", F.col("label_position")).alias("label_text"),
-        F.transform("positions", lambda p: F.element_at(F.col("cells"), p)).alias("feature_texts"),
+        # Filters may be evaluated in any order, so out-of-range reads must be safe.
+        F.get("cells", F.col("label_position") - 1).alias("label_text"),
+        F.transform("positions", lambda p: F.get(F.col("cells"), p - 1)).alias("feature_texts"),
         "label_position",
         "positions",
         "algo_type",

@@ -372,7 +372,7 @@ def events_trailing_window(spark: SparkSession, base: str) -> DataFrame:
 
 def _valid(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return readings.usable(readings.merge(t.readings), t.meters)
+    return readings.usable(readings.merge(t.readings, readings.CHECK_COLUMNS), t.meters)
 
 
 def readings_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -386,9 +386,10 @@ def readings_upsert(spark: SparkSession, base: str) -> DataFrame:
 def validate_readings(spark: SparkSession, base: str) -> DataFrame:
     """Usable readings in normalised units; rejects written to quarantine."""
     t = Tables(spark, base)
-    merged = readings.merge(t.readings)
-    readings.rejected(merged, t.meters).write.mode("overwrite").parquet(work_dir(spark, "reading-quarantine"))
-    return readings.usable(merged, t.meters)
+    # One pass: the checked readings are checkpointed, then split.
+    chk = readings.checked(readings.merge(t.readings, readings.CHECK_COLUMNS), t.meters).checkpoint(eager=True)
+    readings.rejected_of(chk).write.mode("overwrite").parquet(work_dir(spark, "reading-quarantine"))
+    return readings.usable_of(chk)
 
 
 def reading_minute_of_day(spark: SparkSession, base: str) -> DataFrame:
