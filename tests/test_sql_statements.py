@@ -4,7 +4,7 @@ import pytest
 
 from tests.sqlcheck import compare, duck
 from wattline import queries as Q
-from wattline.plans import metric_store, readings, shared, submissions
+from wattline.plans import jobs, metric_store, readings, shared, submissions
 from wattline.sources import delimited
 
 CASES = {
@@ -13,12 +13,19 @@ CASES = {
     "csv_drop_malformed": delimited.DROP_MALFORMED_SQL,
     "csv_permissive_scan": delimited.PERMISSIVE_SQL,
     "csv_failfast_check": delimited.FAILFAST_SQL,
+    "csv_dialect_scan": delimited.DIALECT_SCAN_SQL,
+    "csv_typed_scan": delimited.TYPED_SCAN_SQL,
     "validate_submissions": submissions.VALIDATE_SUBMISSIONS_SQL,
     "position_check": submissions.POSITION_CHECK_SQL,
     "select_by_position": submissions.SELECT_BY_POSITION_SQL,
     "cast_label": submissions.CAST_LABEL_SQL,
     "assemble_features": submissions.ASSEMBLE_FEATURES_SQL,
     "prepare_dataset": submissions.PREPARE_DATASET_SQL,
+    "validate_rows": submissions.VALIDATE_ROWS_SQL,
+    "quarantine_rows": submissions.QUARANTINE_SQL,
+    "model_feature_check": submissions.MODEL_FEATURE_CHECK_SQL,
+    "submission_status": submissions.SUBMISSION_STATUS_SQL,
+    "model_load": jobs.MODEL_LOAD_SQL,
     "lineitem_price_fit": shared.PRICE_FIT_SQL,
     "lineitem_price_scored": shared.PRICE_SCORED_SQL,
     "events_daily_sum": shared.EVENTS_DAILY_SUM_SQL,

@@ -323,3 +323,16 @@ def write_predictions(outputs: DataFrame, path: str) -> None:
         )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+# ---- SQL statements of the same results, for checking ---------------------------
+
+MODEL_LOAD_SQL = """
+WITH saves AS (SELECT * FROM saved_models QUALIFY row_number() OVER (PARTITION BY model_id) = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model_path ORDER BY saved_at DESC, model_id DESC) AS rn,
+         count(*) OVER (PARTITION BY model_path) AS n_saves
+  FROM saves
+)
+SELECT model_path, model_id, saved_at, n_features, coefficients, intercept, n_saves FROM ranked WHERE rn = 1
+"""

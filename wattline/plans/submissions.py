@@ -180,6 +180,24 @@ def training_rows(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return prepare(uploads, lines).filter(is_training(F.col("perform_type")))
 
 
+def quarantine(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Records of runnable regression submissions that cannot be used, with a reason.
+
+    reason: 'malformed' (wrong field count), 'bad_label', else 'bad_feature';
+    line is the record's text as uploaded.
+    """
+    run = runnable(uploads, lines).filter(F.col("algo_type") == ALGORITHM).select("upload_id")
+    rec = delimited.records(uploads, lines).join(run, "upload_id")
+    parsed = parsed_rows(uploads, lines).select("upload_id", "line_no", "label_ok", "features_ok")
+    j = rec.join(parsed, ["upload_id", "line_no"], "left")
+    reason = (
+        F.when(~F.col("well_formed"), "malformed")
+        .when(~F.col("label_ok"), "bad_label")
+        .when(~F.col("features_ok"), "bad_feature")
+    )
+    return j.select("upload_id", "line_no", reason.alias("reason"), "line").filter(F.col("reason").isNotNull())
+
+
 def cell_faults(selected: DataFrame) -> DataFrame:
     """Null and invalid counts per submission and chosen column.
 
@@ -316,3 +334,87 @@ FROM parsed p JOIN uploads u USING (upload_id)
 WHERE u.algo_type = 'LinearRegressionType' AND p.label IS NOT NULL
   AND NOT list_contains(list_transform(p.feats, lambda v: v IS NULL), true)
 """)
+
+_USABLE_CTE = r"""
+, usable AS (
+  SELECT p.upload_id, count(*) AS n_usable FROM parsed p JOIN uploads u USING (upload_id)
+  WHERE u.algo_type = 'LinearRegressionType' AND p.label IS NOT NULL
+    AND NOT list_contains(list_transform(p.feats, lambda v: v IS NULL), true)
+  GROUP BY p.upload_id
+)
+"""
+
+VALIDATE_ROWS_SQL = _with_records(SELECTED_CELLS_CTES + _USABLE_CTE + r"""
+, chosen AS (
+  SELECT s.upload_id, s.line_no, 'label' AS role, pc.label_position AS position, s.label_text AS cell
+  FROM sel s JOIN pc USING (upload_id)
+  UNION ALL
+  SELECT r.upload_id, r.line_no, 'feature' AS role, d.position, r.cells[d.position] AS cell
+  FROM r JOIN (SELECT DISTINCT upload_id, unnest(positions) AS position FROM pc WHERE ok) d USING (upload_id)
+  WHERE r.n_fields = r.width
+),
+cls AS (SELECT *, trim(cell, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS t FROM chosen)
+SELECT c.upload_id, c.role, c.position::INTEGER AS position, count(*) AS n_rows,
+  count(*) FILTER (WHERE t IS NULL OR t = '') AS n_null,
+  count(*) FILTER (WHERE NOT (t IS NULL OR t = '') AND NOT coalesce(
+    regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(t AS DOUBLE)), false)) AS n_invalid,
+  coalesce(max(us.n_usable), 0) AS n_usable
+FROM cls c LEFT JOIN usable us USING (upload_id)
+GROUP BY c.upload_id, c.role, c.position
+""")
+
+QUARANTINE_SQL = _with_records(SELECTED_CELLS_CTES + r"""
+, q AS (
+  SELECT r.upload_id, r.line_no, r.line, r.n_fields <> r.width AS malformed, p.label, p.feats
+  FROM r JOIN pc USING (upload_id) JOIN uploads u USING (upload_id)
+  LEFT JOIN parsed p ON p.upload_id = r.upload_id AND p.line_no = r.line_no
+  WHERE pc.ok AND u.algo_type = 'LinearRegressionType'
+)
+SELECT upload_id, line_no,
+  CASE WHEN malformed THEN 'malformed' WHEN label IS NULL THEN 'bad_label' ELSE 'bad_feature' END AS reason, line
+FROM q
+WHERE malformed OR label IS NULL OR list_contains(list_transform(feats, lambda v: v IS NULL), true)
+""")
+
+_FEATURE_CHECK_CTES = r"""
+, saves AS (SELECT * FROM saved_models QUALIFY row_number() OVER (PARTITION BY model_id) = 1),
+apps AS (
+  SELECT u.upload_id, u.model_path, u.submitted_at, len(f.positions) AS k
+  FROM uploads u JOIN form f USING (upload_id)
+  WHERE u.perform_type = 'Application' AND f.file_ok AND f.label_ok AND f.features_ok
+),
+pick AS (
+  SELECT a.upload_id, a.k, s.model_id, s.n_features,
+    row_number() OVER (PARTITION BY a.upload_id ORDER BY s.saved_at DESC NULLS LAST, s.model_id DESC NULLS LAST) AS rn
+  FROM apps a LEFT JOIN saves s ON s.model_path = a.model_path AND s.saved_at <= a.submitted_at
+),
+fc AS (
+  SELECT upload_id, model_id,
+    CASE WHEN model_id IS NULL THEN 'no_model' WHEN n_features <> k THEN 'mismatch' ELSE 'ok' END AS status
+  FROM pick WHERE rn = 1
+)
+"""
+
+MODEL_FEATURE_CHECK_SQL = FORM_CHECK_CTES + _FEATURE_CHECK_CTES + "SELECT upload_id, model_id, status FROM fc"
+
+SUBMISSION_STATUS_SQL = _with_records(SELECTED_CELLS_CTES + _USABLE_CTE + _FEATURE_CHECK_CTES + r"""
+, nrec AS (SELECT upload_id, count(*) AS n_records FROM r GROUP BY upload_id),
+st AS (
+  SELECT u.upload_id, coalesce(u.perform_type, 'Both') AS mode,
+    CASE
+      WHEN NOT (f.file_ok AND f.label_ok AND f.features_ok) THEN 'invalid_form'
+      WHEN NOT coalesce(pc.ok, false) THEN 'bad_positions'
+      WHEN u.algo_type IS DISTINCT FROM 'LinearRegressionType' THEN 'no_algorithm'
+      WHEN coalesce(us.n_usable, 0) = 0 THEN 'no_rows'
+      WHEN coalesce(u.perform_type, 'Both') = 'Application' AND fc.status <> 'ok' THEN fc.status
+      ELSE 'ok'
+    END AS status,
+    coalesce(nrec.n_records, 0) AS n_records, coalesce(us.n_usable, 0) AS n_usable
+  FROM uploads u JOIN form f USING (upload_id)
+  LEFT JOIN pc USING (upload_id) LEFT JOIN usable us USING (upload_id)
+  LEFT JOIN fc USING (upload_id) LEFT JOIN nrec USING (upload_id)
+)
+SELECT upload_id, mode, status, n_records,
+  CASE WHEN status IN ('invalid_form', 'bad_positions', 'no_algorithm') THEN 0 ELSE n_usable END AS n_usable
+FROM st
+""")

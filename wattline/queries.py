@@ -132,23 +132,9 @@ def validate_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def quarantined_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Records of runnable regression submissions that cannot be used, with a reason."""
-    run = sub.runnable(uploads, lines).filter(F.col("algo_type") == sub.ALGORITHM).select("upload_id")
-    rec = delimited.records(uploads, lines).join(run, "upload_id")
-    parsed = sub.parsed_rows(uploads, lines).select("upload_id", "line_no", "label_ok", "features_ok")
-    j = rec.join(parsed, ["upload_id", "line_no"], "left")
-    reason = (
-        F.when(~F.col("well_formed"), "malformed")
-        .when(~F.col("label_ok"), "bad_label")
-        .when(~F.col("features_ok"), "bad_feature")
-    )
-    return j.select("upload_id", "line_no", reason.alias("reason"), "line").filter(F.col("reason").isNotNull())
-
-
 def quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rejected records, written to a quarantine table and read back."""
-    q = quarantined_records(*_ul(spark, base))
+    q = sub.quarantine(*_ul(spark, base))
     path = work_dir(spark, "quarantine")
     q.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

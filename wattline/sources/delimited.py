@@ -304,7 +304,14 @@ def typed_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 # The CTEs below re-state the reader in DuckDB SQL; each query appends its own
 # final SELECT.
 
-UPLOAD_RECORDS_CTES = r"""
+def upload_records_ctes(dialect: bool = False) -> str:
+    """The reader as DuckDB CTEs; `dialect` adds comment skipping, trimming and limits."""
+    skip = "l2.text <> ''" + (" AND NOT starts_with(l2.text, '#')" if dialect else "")
+    field = "x"
+    if dialect:
+        field = "trim(x, ' ' || chr(9))"
+    oversized = "len(raw) > 20480 OR list_contains(list_transform(raw, lambda x: length(x) > 1000000), true)" if dialect else "false"
+    return r"""
 WITH u AS (
   SELECT upload_id, has_header, CASE WHEN delimiter_code = 2 THEN ';' ELSE ',' END AS sep FROM uploads
 ),
@@ -324,12 +331,13 @@ f AS (
       THEN regexp_extract_all(';' || l2.text, ';((?:[^;"]|"(?:[^"\\]|\\.)*(?:"|$))*)', 1)
       ELSE regexp_extract_all(',' || l2.text, ',((?:[^,"]|"(?:[^"\\]|\\.)*(?:"|$))*)', 1)
     END AS raw
-  FROM l2 JOIN u USING (upload_id) WHERE l2.text <> ''
+  FROM l2 JOIN u USING (upload_id) WHERE """ + skip + r"""
 ),
 c AS (
-  SELECT *, list_transform(raw, lambda x: CASE WHEN x = '' THEN NULL
-      WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
-      THEN replace(substr(x, 2, length(x) - 2), '\"', '"') ELSE x END) AS cells
+  SELECT *, list_transform(raw, lambda x: CASE WHEN """ + field + r""" = '' THEN NULL
+      WHEN length(""" + field + r""") >= 2 AND starts_with(""" + field + r""", '"') AND ends_with(""" + field + r""", '"')
+      THEN replace(substr(""" + field + r""", 2, length(""" + field + r""") - 2), '\"', '"') ELSE """ + field + r""" END) AS cells,
+    """ + oversized + r""" AS oversized
   FROM f
 ),
 h AS (
@@ -338,12 +346,15 @@ h AS (
   FROM c GROUP BY upload_id
 ),
 r AS (
-  SELECT c.upload_id, c.line_no, c.line, c.text, c.cells, len(c.cells) AS n_fields, h.width
+  SELECT c.upload_id, c.line_no, c.line, c.text, c.cells, len(c.cells) AS n_fields, h.width, c.oversized
   FROM c JOIN h USING (upload_id)
   WHERE NOT (c.has_header AND c.line_no = h.head_line_no)
 )
 """
 
+
+UPLOAD_RECORDS_CTES = upload_records_ctes()
+
 CSV_SCAN_SQL = UPLOAD_RECORDS_CTES + "SELECT upload_id, line_no, cells FROM r"
 
 HEADER_NAMES_SQL = UPLOAD_RECORDS_CTES + r"""
@@ -367,3 +378,28 @@ SELECT h.upload_id, min(r.line_no) FILTER (WHERE r.n_fields <> r.width) IS NOT N
   (min(r.line_no) FILTER (WHERE r.n_fields <> r.width))::INTEGER AS first_bad_line
 FROM h LEFT JOIN r USING (upload_id) GROUP BY h.upload_id
 """
+
+DIALECT_SCAN_SQL = upload_records_ctes(dialect=True) + (
+    "SELECT upload_id, line_no, cells FROM r WHERE n_fields = width AND NOT oversized"
+)
+
+# ASCII white space for DuckDB's trim.
+SQL_ASCII_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+SQL_NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+TYPED_SCAN_SQL = UPLOAD_RECORDS_CTES + r"""
+, cells AS (
+  SELECT upload_id, line_no, generate_subscripts(cells, 1) AS position, unnest(cells) AS cell
+  FROM r WHERE n_fields = width
+),
+t AS (SELECT upload_id, line_no, position, trim(cell, """ + SQL_ASCII_SPACE + r""") AS t FROM cells)
+SELECT upload_id, line_no, position::INTEGER AS position,
+  CASE WHEN t IS NULL OR t IN ('', 'n/a') THEN NULL
+       WHEN t = 'NaN' THEN 'NaN'::DOUBLE
+       WHEN t IN ('Inf', '+Inf', 'Infinity') THEN 'inf'::DOUBLE
+       WHEN t IN ('-Inf', '-Infinity') THEN '-inf'::DOUBLE
+       WHEN regexp_full_match(t, """ + SQL_NUMBER + r""") THEN TRY_CAST(t AS DOUBLE) END AS value,
+  NOT (t IS NULL OR t IN ('', 'n/a', 'NaN', 'Inf', '+Inf', 'Infinity', '-Inf', '-Infinity')
+       OR regexp_full_match(t, """ + SQL_NUMBER + r""")) AS bad
+FROM t
+"""
