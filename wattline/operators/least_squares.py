@@ -65,16 +65,29 @@ def pair_moments(df: DataFrame, keys: list[str], features: str, label: str) -> D
     )
 
 
-def _moment_arrays(pdf: pd.DataFrame):
-    k = int(pdf["b"].max())
+def packed_moments(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group: keys..., n and the list of its pair moments.
+
+    A group's list has (k + 1)(k + 2) / 2 entries for k features, so its
+    size is set by the model, never by the number of rows fitted.
+    """
+    return moments.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        F.collect_list(F.struct("a", "b", "mean_a", "mean_b", "cov")).alias("m"),
+    )
+
+
+def _moment_arrays(pairs) -> tuple[int, np.ndarray, np.ndarray]:
+    """k, means and covariance matrix of [features..., label] from pair moments."""
+    k = max(int(p["b"]) for p in pairs)
     cov = np.zeros((k + 1, k + 1))
     mean = np.zeros(k + 1)
-    for a, b, ma, mb, c in zip(pdf["a"], pdf["b"], pdf["mean_a"], pdf["mean_b"], pdf["cov"]):
-        cov[a, b] = cov[b, a] = c
-        mean[a] = ma
-        mean[b] = mb
-    n = int(pdf["n"].iloc[0])
-    return k, n, mean, cov
+    for p in pairs:
+        a, b = int(p["a"]), int(p["b"])
+        cov[a, b] = cov[b, a] = p["cov"]
+        mean[a] = p["mean_a"]
+        mean[b] = p["mean_b"]
+    return k, mean, cov
 
 
 def _scales(mean: np.ndarray, cov: np.ndarray) -> np.ndarray:
@@ -182,20 +195,28 @@ def fit_grouped(
 
     Columns: keys..., coefficients array<double>, intercept, n_rows.
     """
-    moments = pair_moments(df, keys, features, label)
+    packed = packed_moments(pair_moments(df, keys, features, label), keys)
     schema = _fit_schema(T.StructType([df.schema[k] for k in keys]))
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        k, n, mean, cov = _moment_arrays(pdf)
-        if method == "ols":
-            beta, b0 = solve_ols(mean, cov)
-        else:
-            beta, b0, _ = solve_elastic_net(mean, cov, lam, alpha)
-        row = {key: pdf[key].iloc[0] for key in keys}
-        row.update(coefficients=[float(x) for x in beta], intercept=b0, n_rows=n)
-        return pd.DataFrame([row])
-
-    return moments.groupBy(*keys).applyInPandas(solve, schema)
+    def solve(batches):
+        # Whole Arrow batches of groups per call; each group is a tiny solve.
+        for pdf in batches:
+            coefs, b0s = [], []
+            for pairs in pdf["m"]:
+                _, mean, cov = _moment_arrays(pairs)
+                if method == "ols":
+                    beta, b0 = solve_ols(mean, cov)
+                else:
+                    beta, b0, _ = solve_elastic_net(mean, cov, lam, alpha)
+                coefs.append([float(x) for x in beta])
+                b0s.append(b0)
+            out = pdf[keys].copy()
+            out["coefficients"] = coefs
+            out["intercept"] = b0s
+            out["n_rows"] = pdf["n"].astype("int64")
+            yield out
+
+    return packed.mapInPandas(solve, schema)
 
 
 def objective_history(
@@ -208,21 +229,26 @@ def objective_history(
 ) -> DataFrame:
     """Objective value after every coordinate-descent sweep of each group's
     elastic-net fit.  Columns: keys..., iteration (1-based), objective."""
-    moments = pair_moments(df, keys, features, label)
+    packed = packed_moments(pair_moments(df, keys, features, label), keys)
     schema = T.StructType(
         [df.schema[k] for k in keys]
         + [T.StructField("iteration", T.IntegerType()), T.StructField("objective", T.DoubleType())]
     )
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        _, _, mean, cov = _moment_arrays(pdf)
-        _, _, hist = solve_elastic_net(mean, cov, lam, alpha)
-        out = pd.DataFrame({"iteration": np.arange(1, len(hist) + 1, dtype="int32"), "objective": hist})
-        for key in keys:
-            out[key] = pdf[key].iloc[0]
-        return out[[*keys, "iteration", "objective"]]
-
-    return moments.groupBy(*keys).applyInPandas(solve, schema)
+    def solve(batches):
+        for pdf in batches:
+            parts = []
+            for i, pairs in enumerate(pdf["m"]):
+                _, mean, cov = _moment_arrays(pairs)
+                _, _, hist = solve_elastic_net(mean, cov, lam, alpha)
+                part = pd.DataFrame({"iteration": np.arange(1, len(hist) + 1, dtype="int32"), "objective": hist})
+                for key in keys:
+                    part[key] = pdf[key].iloc[i]
+                parts.append(part[[*keys, "iteration", "objective"]])
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return packed.mapInPandas(solve, schema)
 
 
 # ---- single-feature closed forms, entirely in Spark SQL ---------------------

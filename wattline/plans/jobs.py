@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from wattline.functions.text import java_double_text
 from wattline.operators import least_squares as ls
+from wattline.operators.joins import keyed_join
 from wattline.operators.sequences import asof_latest
 from wattline.plans import submissions as sub
 from wattline.plans import training as tr
+from wattline.sources import delimited
 
 RECORD_SUFFIX = "LinearRegressionType.JSON"
 
@@ -65,6 +67,15 @@ class Batch:
             self._memo[name] = df
         return self._memo[name]
 
+    def upload_bytes(self) -> int:
+        """Measured bound of any per-upload table of the batch (see `delimited.per_upload_bytes`)."""
+        return delimited.per_upload_bytes(self.uploads)
+
+    def with_out_path(self, rows: DataFrame) -> DataFrame:
+        """Rows with their submission's output folder, joined by upload."""
+        paths = self.uploads.select("upload_id", "out_path")
+        return keyed_join(rows, paths, "upload_id", small_bytes=self.upload_bytes())
+
     # -- stages ---------------------------------------------------------------
     def validated(self) -> DataFrame:
         return self._stage("validated", lambda: sub.validate(self.uploads, self.lines))
@@ -118,20 +129,20 @@ class Batch:
             "upload_id", "coefficients", "intercept"
         )
         rows = self.prepared().filter(F.col("perform_type") == "Application")
-        scored = tr.score(rows, ok)
+        scored = tr.score(rows, ok, self.upload_bytes())
         return tr.round_prediction(scored).select("upload_id", "line_no", "label", "prediction2")
 
     def trained_and_applied(self) -> DataFrame:
         rows = self.training_rows().filter(
             F.col("perform_type").isNull() | (F.col("perform_type") == "Both")
         )
-        scored = tr.score(rows, self.fits())
+        scored = tr.score(rows, self.fits(), self.upload_bytes())
         return tr.round_prediction(scored).select("upload_id", "line_no", "label", "prediction2")
 
     def train_results(self) -> DataFrame:
         rows = self.training_rows().filter(F.col("perform_type") == "Modeling")
         fits = self.fits()
-        met = tr.metrics(tr.score(rows, fits)).select("upload_id", "mse", "r2")
+        met = tr.metrics(tr.score(rows, fits, self.upload_bytes())).select("upload_id", "mse", "r2")
         paths = self.uploads.select("upload_id", "model_path")
         return fits.join(met, "upload_id").join(paths, "upload_id").select(
             "upload_id", "model_path", "coefficients", "intercept", "n_rows", "mse", "r2"
@@ -156,7 +167,9 @@ class Batch:
         )
         last = _latest(writers, "out_path", ["out_path", "upload_id"])
         line = F.concat(java_double_text(F.col("label")), F.lit(";"), java_double_text(F.col("prediction2")))
-        return scored.join(last, "upload_id").select("out_path", line.alias("line"))
+        return keyed_join(scored, last, "upload_id", small_bytes=self.upload_bytes()).select(
+            "out_path", line.alias("line")
+        )
 
     def parameters(self) -> DataFrame:
         return tr.parameters_text(self.fits())
@@ -184,8 +197,6 @@ class Batch:
 
     def status(self) -> DataFrame:
         """The stage at which every submission's run stops, with record counts."""
-        from wattline.sources import delimited
-
         v = self.validated().select("upload_id", "valid")
         pc = sub.check_positions(self.uploads, self.lines).select("upload_id", "ok")
         n_rec = delimited.records(self.uploads, self.lines).groupBy("upload_id").agg(

@@ -106,27 +106,45 @@ def runnable(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def form_facts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Valid submissions' parsed positions and settings, one row per upload.
+
+    Columns: upload_id, label_position, positions, algo_type, perform_type,
+    horizon.
+    """
+    return validate(uploads, lines).filter("valid").join(
+        uploads.select("upload_id", "algo_type", "perform_type", "horizon"), "upload_id"
+    ).select("upload_id", "label_position", "positions", "algo_type", "perform_type", "horizon")
+
+
+def _in_range() -> Column:
+    all_pos = F.concat(F.array("label_position"), F.col("positions"))
+    return F.forall(all_pos, lambda p: (p >= 1) & (p <= F.col("width")))
+
+
+def _label_text() -> Column:
+    # Filters may be evaluated in any order, so out-of-range reads must be safe.
+    return F.get("cells", F.col("label_position") - 1)
+
+
+def _feature_texts() -> Column:
+    return F.transform("positions", lambda p: F.get(F.col("cells"), p - 1))
+
+
 def select_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Label and feature cells of every well-formed record of runnable uploads.
 
     Columns: upload_id, line_no, label_text, feature_texts, label_position,
     positions, algo_type, perform_type, horizon.  Every record carries its
-    file's width, so the range check of the typed positions is a row-level
-    filter and the files are read once.
+    file's width and form, joined to the lines once, so the range check of
+    the typed positions is a row-level filter and the files are read once.
     """
-    form = validate(uploads, lines).filter("valid").join(
-        uploads.select("upload_id", "algo_type", "perform_type", "horizon"), "upload_id"
-    ).select("upload_id", "label_position", "positions", "algo_type", "perform_type", "horizon")
-    rec = delimited.records(uploads, lines).filter("well_formed")
-    j = rec.join(form, "upload_id")
-    all_pos = F.concat(F.array("label_position"), F.col("positions"))
-    in_range = F.forall(all_pos, lambda p: (p >= 1) & (p <= F.col("width")))
-    return j.filter(in_range).select(
+    rec = delimited.records(uploads, lines, per_upload=form_facts(uploads, lines))
+    return rec.filter(F.col("well_formed") & _in_range()).select(
         "upload_id",
         "line_no",
-        # Filters may be evaluated in any order, so out-of-range reads must be safe.
-        F.get("cells", F.col("label_position") - 1).alias("label_text"),
-        F.transform("positions", lambda p: F.get(F.col("cells"), p - 1)).alias("feature_texts"),
+        _label_text().alias("label_text"),
+        _feature_texts().alias("feature_texts"),
         "label_position",
         "positions",
         "algo_type",
@@ -184,18 +202,22 @@ def quarantine(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Records of runnable regression submissions that cannot be used, with a reason.
 
     reason: 'malformed' (wrong field count), 'bad_label', else 'bad_feature';
-    line is the record's text as uploaded.
+    line is the record's text as uploaded.  One pass over the records: a
+    runnable upload has every position in range, so each of its well-formed
+    records is selected and parsed in place.
     """
-    run = runnable(uploads, lines).filter(F.col("algo_type") == ALGORITHM).select("upload_id")
-    rec = delimited.records(uploads, lines).join(run, "upload_id")
-    parsed = parsed_rows(uploads, lines).select("upload_id", "line_no", "label_ok", "features_ok")
-    j = rec.join(parsed, ["upload_id", "line_no"], "left")
+    form = form_facts(uploads, lines).filter(F.col("algo_type") == ALGORITHM)
+    rec = delimited.records(uploads, lines, per_upload=form)
+    label_ok = parse_finite(_label_text()).isNotNull()
+    features_ok = F.forall(_feature_texts(), lambda t: parse_finite(t).isNotNull())
     reason = (
         F.when(~F.col("well_formed"), "malformed")
-        .when(~F.col("label_ok"), "bad_label")
-        .when(~F.col("features_ok"), "bad_feature")
+        .when(~label_ok, "bad_label")
+        .when(~features_ok, "bad_feature")
     )
-    return j.select("upload_id", "line_no", reason.alias("reason"), "line").filter(F.col("reason").isNotNull())
+    return rec.filter(_in_range()).select(
+        "upload_id", "line_no", reason.alias("reason"), "line"
+    ).filter(F.col("reason").isNotNull())
 
 
 def cell_faults(selected: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from wattline.functions.clock import clock_text_minute
 from wattline.functions.text import java_double_text
 from wattline.operators import least_squares as ls
+from wattline.operators.joins import keyed_join
 from wattline.operators.sequences import lag_values, row_numbers
 from wattline.plans import submissions as sub
+from wattline.sources import delimited
 
 # Upload rows are numbered in blocks of this many lines, so that a very long
 # file is never ordered inside one task.
@@ -37,9 +39,13 @@ def elastic_net_fits(rows: DataFrame) -> DataFrame:
     return ls.fit_grouped(rows, ["upload_id"], "features", "label", method="elastic_net")
 
 
-def score(rows: DataFrame, fits: DataFrame) -> DataFrame:
-    """Adds prediction = intercept + coefficients . features to every row."""
-    j = rows.join(fits.select("upload_id", "coefficients", "intercept"), "upload_id")
+def score(rows: DataFrame, fits: DataFrame, fits_bytes: int | None = None) -> DataFrame:
+    """Adds prediction = intercept + coefficients . features to every row.
+
+    fits has one row per upload; fits_bytes bounds its size (measured when
+    not given), deciding whether it is broadcast to the rows.
+    """
+    j = keyed_join(rows, fits.select("upload_id", "coefficients", "intercept"), "upload_id", small_bytes=fits_bytes)
     return j.withColumn("prediction", F.col("intercept") + ls.dot(F.col("coefficients"), F.col("features")))
 
 
@@ -79,7 +85,7 @@ def fit_all(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def predictions(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     rows = training_set(uploads, lines)
-    return score(rows, ols_fits(rows))
+    return score(rows, ols_fits(rows), delimited.per_upload_bytes(uploads))
 
 
 def clock_feature_rows(uploads: DataFrame, lines: DataFrame) -> DataFrame:

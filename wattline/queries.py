@@ -255,8 +255,7 @@ def apply_saved_model_job(spark: SparkSession, base: str) -> DataFrame:
     out = b.applied().checkpoint(eager=True)
     root = work_dir(spark, "apply")
     line = F.concat(F.col("label").cast("string"), F.lit(";"), F.col("prediction2").cast("string"))
-    paths = b.uploads.select("upload_id", "out_path")
-    jobs.write_predictions(out.join(paths, "upload_id").select("out_path", line.alias("line")), f"{root}/out")
+    jobs.write_predictions(b.with_out_path(out).select("out_path", line.alias("line")), f"{root}/out")
     return out
 
 
@@ -268,8 +267,7 @@ def train_and_apply_job(spark: SparkSession, base: str) -> DataFrame:
     jobs.write_records(b.records(), f"{root}/records")
     out = b.trained_and_applied().checkpoint(eager=True)
     line = F.concat(F.col("label").cast("string"), F.lit(";"), F.col("prediction2").cast("string"))
-    paths = b.uploads.select("upload_id", "out_path")
-    jobs.write_predictions(out.join(paths, "upload_id").select("out_path", line.alias("line")), f"{root}/out")
+    jobs.write_predictions(b.with_out_path(out).select("out_path", line.alias("line")), f"{root}/out")
     return out
 
 

@@ -3,9 +3,10 @@
 Each upload's file is stored line by line in `upload_lines`; its reader
 settings (header flag, separator code) are in `uploads`.  Tokenizing is a
 single regular expression per line evaluated inside the JVM, so the scan is a
-narrow, codegen-friendly projection.  Per-file facts (the header line and the
-width) come from one partial aggregation per upload, then a join back: no
-window ever holds a whole file in one task, however skewed file sizes are.
+narrow, codegen-friendly projection.  Per-file facts (settings, the first
+line and the width) form one table of a row per upload, built from partial
+aggregations, and are joined to the lines once (`keyed_join`): no window or
+task ever holds a whole file, however skewed file sizes are.
 
 Reader semantics:
 
@@ -24,11 +25,14 @@ Reader semantics:
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.operators.joins import fits_broadcast, keyed_join, measured_bytes
+
 
 @dataclass(frozen=True)
 class ReaderOptions:
@@ -124,66 +128,112 @@ def _skipped(text: Column, opts: ReaderOptions) -> Column:
     return skip
 
 
-def file_lines(uploads: DataFrame, lines: DataFrame, opts: ReaderOptions = PLAIN) -> DataFrame:
-    """Remaining lines of every upload with its reader settings.
+# Reader and form columns of `uploads`.  Every per-upload table of the reader
+# and form stages (settings, first lines' widths, parsed positions, fits)
+# has at most one row per upload and at most PER_UPLOAD_FACTOR times the
+# bytes of these columns: a feature position parsed from the form text takes
+# at most 9 bytes per character of it, a coefficient 8.
+FORM_COLUMNS = [
+    "upload_id", "has_header", "delimiter_code", "label_index", "feature_indexes",
+    "algo_type", "perform_type", "horizon",
+]
+PER_UPLOAD_FACTOR = 10
+
+_bounds: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
 
-    Columns: upload_id, line_no, line (raw), text (cleaned), sep, has_header.
+def per_upload_bytes(uploads: DataFrame) -> int:
+    """Measured upper bound of any per-upload table built from `uploads`.
+
+    One small aggregation over the uploads' form columns, remembered for the
+    DataFrame; it decides whether per-upload tables are broadcast to the
+    (much larger) line tables.
     """
-    u = uploads.select(
-        "upload_id", "has_header", separator(F.col("delimiter_code")).alias("sep")
-    )
-    ln = lines.select(
+    if uploads not in _bounds:
+        _bounds[uploads] = PER_UPLOAD_FACTOR * measured_bytes(uploads.select(*FORM_COLUMNS))
+    return _bounds[uploads]
+
+
+def settings(uploads: DataFrame) -> DataFrame:
+    """upload_id, has_header, sep of every upload."""
+    return uploads.select("upload_id", "has_header", separator(F.col("delimiter_code")).alias("sep"))
+
+
+def cleaned_lines(lines: DataFrame, opts: ReaderOptions = PLAIN) -> DataFrame:
+    """Remaining lines: upload_id, line_no, line (raw), text (cleaned)."""
+    return lines.select(
         "upload_id", "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("text")
     ).filter(~_skipped(F.col("text"), opts))
-    return ln.join(u, "upload_id")
 
 
-def file_heads(files: DataFrame, opts: ReaderOptions = PLAIN) -> DataFrame:
+def first_lines(uploads: DataFrame, lines: DataFrame, opts: ReaderOptions = PLAIN) -> DataFrame:
+    """upload_id, head_line_no, text of the first remaining line of every upload.
+
+    When per-upload tables may be broadcast, the first line number comes
+    from a fixed-width partial aggregation and the line itself from a
+    broadcast lookup: no sort and no shuffle of the lines.  Otherwise a
+    partial min_by aggregation picks it, so only one row per upload and map
+    task is shuffled, however large a file is.
+    """
+    cl = cleaned_lines(lines, opts)
+    if fits_broadcast(uploads.sparkSession, per_upload_bytes(uploads)):
+        first = cl.groupBy("upload_id").agg(F.min("line_no").alias("head_line_no"))
+        return cl.select("upload_id", F.col("line_no").alias("head_line_no"), "text").join(
+            F.broadcast(first), ["upload_id", "head_line_no"]
+        )
+    h = cl.groupBy("upload_id").agg(F.min_by(F.struct("line_no", "text"), F.col("line_no")).alias("h"))
+    return h.select("upload_id", F.col("h.line_no").alias("head_line_no"), F.col("h.text").alias("text"))
+
+
+def file_heads(uploads: DataFrame, lines: DataFrame, opts: ReaderOptions = PLAIN) -> DataFrame:
     """One row per upload with remaining lines: its first line and width.
 
     Columns: upload_id, head_line_no, head_cells, width, has_header, sep.
-    A partial aggregation (min_by) per upload: skew-safe.
     """
-    first = files.groupBy("upload_id").agg(
-        F.min_by(F.struct("line_no", "text", "sep", "has_header"), F.col("line_no")).alias("h")
-    )
-    cells = tokenize(F.col("h.text"), F.col("h.sep"), opts)
-    return first.select(
+    h = first_lines(uploads, lines, opts).join(settings(uploads), "upload_id")
+    cells = tokenize(F.col("text"), F.col("sep"), opts)
+    return h.select(
         "upload_id",
-        F.col("h.line_no").alias("head_line_no"),
+        "head_line_no",
         cells.alias("head_cells"),
         F.size(cells).alias("width"),
-        F.col("h.has_header").alias("has_header"),
-        F.col("h.sep").alias("sep"),
+        "has_header",
+        "sep",
     )
 
 
-def records(uploads: DataFrame, lines: DataFrame, opts: ReaderOptions = PLAIN) -> DataFrame:
+def records(
+    uploads: DataFrame,
+    lines: DataFrame,
+    opts: ReaderOptions = PLAIN,
+    per_upload: DataFrame | None = None,
+) -> DataFrame:
     """Every record of every upload, with its width and well-formedness.
 
     Columns: upload_id, line_no, line (raw text), text (cleaned), cells,
-    n_fields, width, well_formed.  The header line, when the upload has one,
-    gives no record.
+    n_fields, width, well_formed, then the columns of `per_upload`.  The
+    header line, when the upload has one, gives no record.
+
+    per_upload: optional table of one row per upload (built from `uploads`)
+    whose columns every record should carry; only its uploads are read.  All
+    per-upload facts are joined to the lines in one keyed join.
     """
-    files = file_lines(uploads, lines, opts)
-    heads = file_heads(files, opts).select("upload_id", "head_line_no", "width")
-    raw = split_fields(F.col("text"), F.col("sep"))
-    tok = files.select(
-        "upload_id", "line_no", "line", "text", "has_header", raw.alias("_raw")
+    facts = file_heads(uploads, lines, opts).select("upload_id", "head_line_no", "width", "has_header", "sep")
+    extra: list[str] = []
+    if per_upload is not None:
+        facts = facts.join(per_upload, "upload_id")
+        extra = [c for c in per_upload.columns if c != "upload_id"]
+    j = keyed_join(cleaned_lines(lines, opts), facts, "upload_id", small_bytes=per_upload_bytes(uploads))
+    j = j.filter(~(F.col("has_header") & (F.col("line_no") == F.col("head_line_no"))))
+    tok = j.select(
+        "upload_id", "line_no", "line", "text", "width", *extra,
+        split_fields(F.col("text"), F.col("sep")).alias("_raw"),
     ).select(
-        "upload_id",
-        "line_no",
-        "line",
-        "text",
-        "has_header",
-        "_raw",
+        "upload_id", "line_no", "line", "text", "width", *extra, "_raw",
         F.transform(F.col("_raw"), lambda f: field_cell(f, opts)).alias("cells"),
     )
-    rec = tok.join(heads, "upload_id").filter(
-        ~(F.col("has_header") & (F.col("line_no") == F.col("head_line_no")))
-    )
     bad = oversized(F.col("cells"), F.col("_raw"), opts)
-    return rec.select(
+    return tok.select(
         "upload_id",
         "line_no",
         "line",
@@ -192,12 +242,13 @@ def records(uploads: DataFrame, lines: DataFrame, opts: ReaderOptions = PLAIN) -
         F.size("cells").alias("n_fields"),
         "width",
         ((F.size("cells") == F.col("width")) & ~bad).alias("well_formed"),
+        *extra,
     )
 
 
 def header_names(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Column names by position: header fields, or '_c<position-1>'."""
-    heads = file_heads(file_lines(uploads, lines))
+    heads = file_heads(uploads, lines)
     return heads.select(
         "upload_id", "has_header", F.posexplode("head_cells").alias("pos", "field")
     ).select(
@@ -214,7 +265,7 @@ def header_names(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def widths(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """upload_id, width for every upload with a non-empty line."""
-    return file_heads(file_lines(uploads, lines)).select("upload_id", "width")
+    return file_heads(uploads, lines).select("upload_id", "width")
 
 
 def scan(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -249,8 +300,7 @@ def permissive(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def failfast(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Whether a fail-fast reader would fail on each upload, and where first."""
-    files = file_lines(uploads, lines)
-    heads = file_heads(files).select("upload_id")
+    heads = file_heads(uploads, lines).select("upload_id")
     rec = records(uploads, lines)
     bad = rec.groupBy("upload_id").agg(
         F.min(F.when(~F.col("well_formed"), F.col("line_no"))).alias("first_bad_line")

@@ -16,12 +16,29 @@ TABLES = (
 )
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table `name` from `<base_dir>/<name>.parquet`.
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session's parallelism.
+
+    A Parquet row group is never split, so one large row group (or a single
+    small file) is read by one task, and every row-wise step fused into the
+    scan's stage (tokenizing, parsing, partial aggregation) would run on one
+    core.  Such an input holds at most (splits x the largest split) bytes, so
+    its round-robin redistribution is a small shuffle; a well-split input is
+    returned unchanged.  Column pruning and filters still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table `name` from `<base_dir>/<name>.parquet` (see `spread_scan`).
 
     Column pruning and filters of later steps reach the Parquet scan.
     """
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_scan(df) if spread else df
 
 
 class Tables:
