@@ -32,12 +32,22 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table `name` from `<base_dir>/<name>.parquet` (see `spread_scan`).
+# Tables whose rows carry heavy row-wise work (every line is tokenized by a
+# regular expression and its cells parsed).  For the others a round-robin
+# redistribution, which sorts its input to stay deterministic on retry,
+# costs more than the row-wise work it would spread.
+SPREAD_TABLES = ("upload_lines",)
 
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read table `name` from `<base_dir>/<name>.parquet`.
+
+    spread: pass the scan through `spread_scan` (default: for SPREAD_TABLES).
     Column pruning and filters of later steps reach the Parquet scan.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if spread is None:
+        spread = name in SPREAD_TABLES
     return spread_scan(df) if spread else df
 
 
