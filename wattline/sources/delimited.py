@@ -177,7 +177,10 @@ def first_lines(uploads: DataFrame, lines: DataFrame, opts: ReaderOptions = PLAI
     """
     cl = cleaned_lines(lines, opts)
     if fits_broadcast(uploads.sparkSession, per_upload_bytes(uploads)):
-        first = cl.groupBy("upload_id").agg(F.min("line_no").alias("head_line_no"))
+        # Restricted to known uploads, so the uploads' bound holds for it.
+        first = cl.groupBy("upload_id").agg(F.min("line_no").alias("head_line_no")).join(
+            uploads.select("upload_id"), "upload_id", "left_semi"
+        )
         return cl.select("upload_id", F.col("line_no").alias("head_line_no"), "text").join(
             F.broadcast(first), ["upload_id", "head_line_no"]
         )
