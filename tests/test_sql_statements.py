@@ -33,6 +33,7 @@ CASES = {
     "events_trailing_window": shared.EVENTS_WINDOW_SQL,
     "readings_upsert": readings.MERGED_READINGS_SQL,
     "validate_readings": readings.USABLE_READINGS_SQL,
+    "quarantine_readings": readings.REJECTED_READINGS_SQL,
     "reading_minute_of_day": readings.READING_MINUTES_SQL,
     "lag_features": readings.READING_LAGS_SQL,
     "trailing_window": readings.TRAILING_WINDOW_SQL,

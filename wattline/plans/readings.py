@@ -297,6 +297,23 @@ WHERE value IS NOT NULL AND isfinite(value) AND status IS DISTINCT FROM 'err'
   AND ukey IN ('kw', 'w', 'mw', 'm3/s')
 """
 
+REJECTED_READINGS_SQL = f"""
+WITH merged AS ({MERGED_READINGS_SQL}),
+keyed AS (
+  SELECT m.*, lower(trim(coalesce(m.unit, mt.unit))) AS ukey
+  FROM merged m LEFT JOIN meters mt USING (meter_id)
+),
+checked AS (
+  SELECT meter_id, ts, reading_id, value, unit, status,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN NOT isfinite(value) THEN 'non_finite'
+         WHEN status = 'err' THEN 'error_status'
+         WHEN ukey IS NULL OR ukey NOT IN ('kw', 'w', 'mw', 'm3/s') THEN 'unknown_unit' END AS reason
+  FROM keyed
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
+
 READING_MINUTES_SQL = """
 SELECT reading_id,
   CASE

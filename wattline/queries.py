@@ -376,6 +376,12 @@ def validate_readings(spark: SparkSession, base: str) -> DataFrame:
     return readings.usable_of(chk)
 
 
+def quarantine_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Merged readings that cannot be used, with their raw value and unit and the reason."""
+    t = Tables(spark, base)
+    return readings.rejected(readings.merge(t.readings, readings.CHECK_COLUMNS), t.meters)
+
+
 def reading_minute_of_day(spark: SparkSession, base: str) -> DataFrame:
     """Minute of day from each reading's clock text and timestamp."""
     return readings.minute_features(Tables(spark, base).readings)
