@@ -309,6 +309,7 @@ def write_records(records: DataFrame, path: str) -> None:
     """Job records as JSON, one folder per record path, replaced on rewrite."""
     (
         records.withColumn("record_key", F.sha2(F.col("record_path"), 256))
+        .hint("rebalance", "record_key")
         .write.mode("overwrite")
         .partitionBy("record_key")
         .json(path)
@@ -328,6 +329,9 @@ def write_predictions(outputs: DataFrame, path: str) -> None:
         (
             outputs.withColumn("out_key", F.sha2(F.col("out_path"), 256))
             .select("out_key", "line")
+            # One task per small folder; a large folder is split by adaptive
+            # execution into several files instead of one task.
+            .hint("rebalance", "out_key")
             .write.mode("overwrite")
             .partitionBy("out_key")
             .text(path)
