@@ -55,14 +55,19 @@ CHECK_COLUMNS = ["meter_id", "ts", "reading_id", "received_at", "value", "unit",
 def merge(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One reading per (meter_id, ts): the latest received_at, ties by larger reading_id.
 
-    Replayed copies collapse automatically.  A partial aggregation: hot
-    meters are spread over their many timestamps.  `columns` limits the
+    Replayed copies collapse automatically.  Grouped by (meter_id, ts), so
+    hot meters are spread over their many timestamps.  `columns` limits the
     carried columns (default: all), so wide text columns are not shuffled
     when no later step reads them.
     """
     cols = columns or READING_COLUMNS
     pick = F.max_by(F.struct(*cols), F.struct("received_at", "reading_id"))
-    return readings.groupBy("meter_id", "ts").agg(pick.alias("r")).select(*[F.col("r")[c].alias(c) for c in cols])
+    # The pick of a whole row is a sort-based aggregation.  Revisions and
+    # copies are rare, so a map-side partial pick would sort every row to
+    # drop almost none: the rows are hash-partitioned by key first, and both
+    # steps run after that one shuffle.
+    keyed = readings.repartition("meter_id", "ts")
+    return keyed.groupBy("meter_id", "ts").agg(pick.alias("r")).select(*[F.col("r")[c].alias(c) for c in cols])
 
 
 # Known units after trimming and lower-casing: canonical unit and the divisor
