@@ -28,6 +28,7 @@ CASES = {
     "model_load": jobs.MODEL_LOAD_SQL,
     "lineitem_price_fit": shared.PRICE_FIT_SQL,
     "lineitem_price_scored": shared.PRICE_SCORED_SQL,
+    "lineitem_price_mllib_fit": shared.PRICE_FIT_SQL,
     "events_daily_sum": shared.EVENTS_DAILY_SUM_SQL,
     "events_lag_features": shared.EVENTS_LAGS_SQL,
     "events_trailing_window": shared.EVENTS_WINDOW_SQL,

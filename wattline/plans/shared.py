@@ -33,6 +33,40 @@ def price_fit(lineitem: DataFrame) -> DataFrame:
     return fit_errors(m).select("coefficient", "intercept", "n_rows", "mse", "r2")
 
 
+def price_fit_mllib(lineitem: DataFrame) -> DataFrame:
+    """The same fit with MLlib's LinearRegression, as the form's jobs run it.
+
+    MLlib aggregates the normal equations over all partitions and solves
+    the tiny system on the driver; its training summary supplies the
+    in-sample errors.  Returns the one-row fit report as a DataFrame.
+    """
+    from pyspark.sql import types as T
+
+    from wattline import forecast
+
+    rows = usable_lines(lineitem).select(
+        F.col("l_extendedprice").alias("label"), F.array(F.col("l_quantity")).alias("features")
+    )
+    model = forecast.fit(rows, 1)
+    summ = model.summary
+    r2 = summ.r2
+    schema = T.StructType([
+        T.StructField("coefficient", T.DoubleType()),
+        T.StructField("intercept", T.DoubleType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("mse", T.DoubleType()),
+        T.StructField("r2", T.DoubleType()),
+    ])
+    row = (
+        float(model.coefficients[0]),
+        float(model.intercept),
+        int(summ.numInstances),
+        float(summ.meanSquaredError),
+        None if r2 is None or r2 != r2 else float(r2),
+    )
+    return lineitem.sparkSession.createDataFrame([row], schema)
+
+
 def price_scored(lineitem: DataFrame) -> DataFrame:
     """Every usable line with its price and rounded predicted price.
 

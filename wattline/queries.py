@@ -331,6 +331,11 @@ def lineitem_price_fit(spark: SparkSession, base: str) -> DataFrame:
     return shared.price_fit(Tables(spark, base).lineitem)
 
 
+def lineitem_price_mllib_fit(spark: SparkSession, base: str) -> DataFrame:
+    """The line-item price fit by MLlib's LinearRegression, with its summary errors."""
+    return shared.price_fit_mllib(Tables(spark, base).lineitem)
+
+
 def lineitem_price_scored(spark: SparkSession, base: str) -> DataFrame:
     """Every line's price with its rounded predicted price."""
     return shared.price_scored(Tables(spark, base).lineitem)
