@@ -83,3 +83,48 @@ def test_spread_scan_splits_single_file(spark, sf0001):
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     raw = read_table(spark, sf0001, "upload_lines", spread=False)
     assert df.count() == raw.count()
+
+
+def test_per_upload_tables_within_bound(spark, sf0001):
+    up = read_table(spark, sf0001, "uploads")
+    ln = read_table(spark, sf0001, "upload_lines")
+    bound = delimited.per_upload_bytes(up)
+    facts = delimited.file_heads(up, ln).select("upload_id", "head_line_no", "width", "has_header", "sep").join(
+        submissions.form_facts(up, ln), "upload_id"
+    )
+    from wattline.plans import training
+
+    fits = training.ols_fits(submissions.training_rows(up, ln))
+    assert joins.measured_bytes(facts) <= bound
+    assert joins.measured_bytes(fits) <= bound
+
+
+def test_hot_upload_is_split_without_broadcast(spark):
+    # Made-up uploads: upload 1 holds almost all lines, the others a few.
+    rows = [(1, i, f"{i},{2 * i + 1}") for i in range(1, 20001)]
+    rows += [(u, i, f"{i},{i}") for u in range(2, 9) for i in range(1, 6)]
+    lines = spark.createDataFrame(rows, "upload_id long, line_no int, line string")
+    uploads = spark.createDataFrame(
+        [(u, False, 1, "2", "1", "LinearRegressionType", "Both", None) for u in range(1, 9)],
+        "upload_id long, has_header boolean, delimiter_code int, label_index string, "
+        "feature_indexes string, algo_type string, perform_type string, horizon int",
+    )
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    prev = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        counts = submissions.select_cells(uploads, lines).groupBy("upload_id").count()
+        got = counts.collect()
+        # The final adaptive plan of the query that ran.
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in prev.items():
+            spark.conf.set(k, v)
+    assert dict((r.upload_id, r["count"]) for r in got) == {1: 20000, **{u: 5 for u in range(2, 9)}}
+    assert "skew=true" in plan

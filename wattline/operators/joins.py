@@ -4,11 +4,12 @@ Per-key tables (one row per upload, per meter, per fit) are usually small
 next to the rows they describe, but nothing guarantees it: at scale there
 can be millions of uploads or meters.  `keyed_join` therefore broadcasts the
 per-key side only when a measured upper bound of its size is within the
-session's broadcast threshold.  Beyond it the join is a shuffle join, and a
-hot key (one upload or meter holding a large share of all rows) is cut into
-chunks by adaptive execution's skew-join splitting, which the session
-settings of `wattline.session` force on even where a later aggregation
-reuses the join's partitioning.
+session's broadcast threshold.  Beyond it the per-key side is written to
+the shared checkpoint folder and the join is a shuffle join, in which a hot
+key (one upload or meter holding a large share of all rows) is cut into
+chunks by adaptive execution's skew-join splitting; the session settings of
+`wattline.session` force it on even where a later aggregation reuses the
+join's partitioning.
 """
 
 from __future__ import annotations
@@ -103,4 +104,21 @@ def keyed_join(
         small_bytes = measured_bytes(small)
     if fits_broadcast(big.sparkSession, small_bytes):
         return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(_written(small), on, how)
+
+
+def _written(small: DataFrame) -> DataFrame:
+    """`small` written once to the shared checkpoint folder and read back.
+
+    Adaptive execution splits a hot key's partition only when both sides of
+    the join are plain shuffles.  A per-key table built by joins of other
+    per-key tables arrives already partitioned and would block the split;
+    read back from Parquet it is shuffled like the large side.  Writing it
+    also cuts its lineage, so a lost executor never recomputes its inputs.
+    """
+    from wattline.session import work_dir
+
+    spark = small.sparkSession
+    path = work_dir(spark, "keyed")
+    small.write.parquet(path)
+    return spark.read.parquet(path)
