@@ -128,3 +128,39 @@ def test_hot_upload_is_split_without_broadcast(spark):
             spark.conf.set(k, v)
     assert dict((r.upload_id, r["count"]) for r in got) == {1: 20000, **{u: 5 for u in range(2, 9)}}
     assert "skew=true" in plan
+
+
+def test_hot_meter_is_split_when_scoring(spark):
+    import datetime as dt
+
+    from wattline.plans import readings
+
+    # Made-up usable readings: meter 1 holds most rows.
+    start = dt.datetime(2025, 1, 1)
+    valid = spark.range(0, 30000).select(
+        F.when(F.col("id") < 24000, F.lit(1)).otherwise(F.col("id") % 7 + 2).cast("long").alias("meter_id"),
+        (F.lit(start).cast("timestamp") + F.make_interval(secs=F.col("id") * 60)).alias("ts"),
+        F.col("id").alias("reading_id"),
+        (F.col("id") % 97).cast("double").alias("value"),
+        F.lit("kW").alias("unit"),
+    )
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    prev = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        per_meter = readings.scored(valid).groupBy("meter_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("prediction").alias("s")
+        )
+        got = {r.meter_id: r.n for r in per_meter.collect()}
+        plan = per_meter._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in prev.items():
+            spark.conf.set(k, v)
+    assert got[1] == 24000 and sum(got.values()) == 30000
+    assert "skew=true" in plan

@@ -122,3 +122,17 @@ def _written(small: DataFrame) -> DataFrame:
     path = work_dir(spark, "keyed")
     small.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def split_ready(small: DataFrame) -> DataFrame:
+    """A per-key table redistributed so a join with it can split hot keys.
+
+    Adaptive execution splits a skewed join partition only when both sides
+    reach the join through their own hash shuffle.  A per-key table that
+    comes straight out of an aggregation on the join key does not; after
+    this cheap round-robin redistribution (the table has one row per key)
+    the join shuffles it again, and adaptive execution may still turn the
+    join into a broadcast at run time when the table proves small.  Use it
+    where the per-key table is computed in the same plan as the rows.
+    """
+    return small.repartition(small.sparkSession.sparkContext.defaultParallelism)

@@ -18,6 +18,7 @@ from wattline.functions.clock import clock_text_minute
 from wattline.functions.numbers import ascii_trim, is_finite
 from wattline.functions.text import plain_double_text
 from wattline.operators import least_squares as ls
+from wattline.operators.joins import split_ready
 from wattline.operators.sequences import lag_values
 
 READING_COLUMNS = ["meter_id", "ts", "reading_id", "received_at", "clock", "value", "unit", "status", "note"]
@@ -183,7 +184,10 @@ def profile_elastic_net(valid: DataFrame) -> DataFrame:
 def scored(valid: DataFrame, fits: DataFrame | None = None) -> DataFrame:
     """Usable readings with the meter's minute-of-day prediction, raw and rounded."""
     fits = profile_fit(valid) if fits is None else fits
-    j = with_minute(valid).join(fits.select("meter_id", "coefficient", "intercept"), "meter_id")
+    # One plan: the fits and the scored rows share the merged readings'
+    # shuffle; the fit side is made splittable for a hot meter.
+    fit_side = split_ready(fits.select("meter_id", "coefficient", "intercept"))
+    j = with_minute(valid).join(fit_side, "meter_id")
     pred = F.col("intercept") + F.col("coefficient") * F.col("x")
     return j.select(
         "meter_id", "ts", "value", pred.alias("prediction"), F.round(pred, 3).alias("prediction2")
