@@ -164,3 +164,17 @@ def test_hot_meter_is_split_when_scoring(spark):
             spark.conf.set(k, v)
     assert got[1] == 24000 and sum(got.values()) == 30000
     assert "skew=true" in plan
+
+
+def _scans(df, table):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.split("\n") if "FileScan" in line and f"/{table}.parquet" in line]
+
+
+def test_scans_read_only_needed_columns(spark, sf0001):
+    # The per-meter fit never reads the logger's clock or note text.
+    scans = _scans(Q.per_meter_profile_fit(spark, sf0001), "readings")
+    assert scans and all("note#" not in s and "clock#" not in s for s in scans)
+    # The store sum filters its start time at the scan.
+    plan = Q.metric_sum(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
