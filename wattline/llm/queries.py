@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import language, near_duplicates, passages
+from wattline.llm import language, near_duplicates, packing, passages, vectors
 from wattline.sources.tables import read_table
 
 
@@ -33,3 +35,15 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     found = near_duplicates.near_duplicates(docs, shingle=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.93 or more, counted and grouped."""
+    found = vectors.link_vectors(read_table(spark, tables, "embeddings"), threshold=0.93)
+    return found.select("vec_id", "n_links", "component_id", "kept")
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as sequences of 4096 tokens.  TOKENIZER_DIR names the folder of tokenizer definitions."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=4096)
