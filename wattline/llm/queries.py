@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import language, near_duplicates, packing, passages, vectors
+from wattline.llm import archives, chats, language, near_duplicates, packing, passages, token_counts, vectors
 from wattline.sources.tables import read_table
 
 
@@ -47,3 +49,45 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as sequences of 4096 tokens.  TOKENIZER_DIR names the folder of tokenizer definitions."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=4096)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All pages written as web archives and read back through the merged index.
+
+    Pages have no time of capture; their ids rise with it, so they stand for
+    seconds from the start of 2025.
+    """
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    at = F.timestamp_seconds(F.lit(1735689600) + F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(10**9)))
+    index = archives.read_index(spark, archives.write_archives(pages, at))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset")
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document's source, language and text, and of each line of the text."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "source", "lang", "text")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = token_counts.count_tokens(docs, ranks, ["source", "lang", "text"])
+    return found.select("doc_id", "n_tokens", "field_tokens", "line_tokens")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations (conv_id, turn, role, text), read back from their formatted text."""
+
+    @F.arrow_udf("struct<n_turns:long,turns_sha256:string,loss_chars:long,loss_sha256:string,formatted_chars:long>")
+    def digests(formatted: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = []
+        for text, places in zip(formatted.to_pylist(), spans.to_pylist()):
+            found = chats.read_turns(text)
+            learned = "".join(chats.unescape(text[s["text_start"] : s["text_end"]]) for s in places if s["text_start"] is not None)
+            rows.append({
+                "n_turns": len(found),
+                "turns_sha256": hashlib.sha256("".join(f"{role}\n{said}\n" for role, said in found).encode()).hexdigest(),
+                "loss_chars": len(learned),
+                "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(),
+                "formatted_chars": len(text),
+            })
+        kind = pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+        return pa.array(rows, kind)
+
+    return chats.format_chats(turns).select("conv_id", digests("formatted", "spans").alias("d")).select("conv_id", "d.*")
