@@ -12,10 +12,12 @@ UTF-8 bytes of the text so simplified.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,6 +186,15 @@ def find_in_texts(texts: pa.RecordBatch, of: Passages) -> list[list[dict]]:
     return found
 
 
+def search_for(passages: Broadcast) -> Callable[[Column], Column]:
+    @F.arrow_udf("array<struct<item_id:long,start:long,end:long,edits:long>>")
+    def search(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array([x for b in row_slices([batch], "text", 1 << 20) for x in find_in_texts(b, passages.value)], FOUND)
+
+    return search
+
+
 def find_passages(df: DataFrame, benchmark: DataFrame, edit_rate: float = 0.07, text: str = "text") -> DataFrame:
     """Add `leaks` to every row of `df`: the benchmark items (item_id, text) its text holds.
 
@@ -205,10 +216,5 @@ def find_passages(df: DataFrame, benchmark: DataFrame, edit_rate: float = 0.07,
         index = index_passages([-1 if i is None else i for i in rows["item_id"]], rows["text"], edit_rate)
         shared = df.sparkSession.sparkContext.broadcast(index)
 
-        @F.arrow_udf("array<struct<item_id:long,start:long,end:long,edits:long>>")
-        def search(texts: pa.Array, shared=shared) -> pa.Array:
-            batch = pa.RecordBatch.from_arrays([texts], ["text"])
-            return pa.array([x for b in row_slices([batch], "text", 1 << 20) for x in find_in_texts(b, shared.value)], FOUND)
-
-        out.append(search(F.lower(text)))
+        out.append(search_for(shared)(F.lower(text)))
     return df.withColumn("leaks", F.concat(*out))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import archives, chats, language, near_duplicates, packing, passages, token_counts, vectors
+from wattline.llm import archives, chats, contamination, language, near_duplicates, packing, passages, pseudonyms, token_counts, vectors
 from wattline.sources.tables import read_table
 
 
@@ -39,6 +40,28 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark item found in a document, also with a few changes: where, and how many edits apart."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = contamination.find_passages(docs, read_table(spark, tables, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret named by the setting spark.wattline.pseudonymKey.
+
+    Without one, pseudonyms are linked within one run only: its key is
+    random and forgotten.
+    """
+    return spark.conf.get("spark.wattline.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with pseudonyms for personal numbers, dates, addresses and secrets."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark))
+
+
 def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Vectors of one label with a cosine of 0.93 or more, counted and grouped."""
     found = vectors.link_vectors(read_table(spark, tables, "embeddings"), threshold=0.93)
