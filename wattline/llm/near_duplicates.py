@@ -286,15 +286,21 @@ def second_step(slots: DataFrame, joined: DataFrame, sets: DataFrame, full: Data
     """Links between members of a band that its pivot left in different components."""
     rest = slots.where("set_id <> pivot").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
     rest = rest.withColumn("component", F.coalesce("component", "set_id"))
-    # Bands with the same members are compared once.
+    # Members of a band's largest component are compared with the others only.
+    parts = rest.groupBy("band", "value", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"))
     apart = (
-        rest.groupBy("band", "value")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("others"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"))
-        .where("low < high").groupBy("who", "others").agg(F.min(F.struct("band", "value")).alias("key"))
-        .select("key.band", "key.value", F.ceil(F.col("others") / MEMBERS).alias("parts"))
+        parts.groupBy("band", "value")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("others"), F.sum("who").alias("who"))
+        .where("main.n < others")
+        # Bands with the same members are compared once.
+        .groupBy("who", "others").agg(F.min(F.struct("band", "value", "main")).alias("key"))
+        .select("key.*", F.ceil((F.col("others") - F.col("key.main.n")) / MEMBERS).alias("few"), F.ceil(F.col("key.main.n") / MEMBERS).alias("many"))
     )
-    members = rest.join(apart, ["band", "value"]).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    members = rest.join(apart, ["band", "value"]).withColumn("inner", F.col("component") == F.col("main.component"))
+    spread = F.xxhash64("set_id")
+    members = members.withColumn("part", F.when(F.col("inner"), F.col("few") + F.pmod(spread, "many")).otherwise(F.pmod(spread, "few")))
+    last = F.when(F.col("inner"), F.col("few")).otherwise(F.col("few") + F.col("many")) - 1
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     members = members.select(
         "band", "value", "set_id", "component", "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second")
     )
