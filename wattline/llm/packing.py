@@ -24,7 +24,7 @@ from wattline.llm.texts import find_words, hash_words, row_slices, text_bytes
 
 # Partitions whose rests are merged by one task.
 MERGED = 256
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 21
 
 
 class WordTokens:
@@ -64,7 +64,7 @@ class WordTokens:
             self.at = np.concatenate([self.at, len(self.ids) + np.cumsum(size) - size])
             self.size = np.concatenate([self.size, size])
             self.ids = np.concatenate([self.ids, flat])
-            order = np.argsort(self.hashes)
+            order = np.argsort(self.hashes, kind="stable")  # two rising runs
             self.hashes, self.at, self.size = self.hashes[order], self.at[order], self.size[order]
             place = np.searchsorted(self.hashes, hashes)
         at, size = self.at[place][which], self.size[place][which]
