@@ -77,7 +77,7 @@ def stretch_spans(template: Template, turns: list[Turn], learned: str, whole: st
             history = [*context, *turns[first:k]]
             now = template([*history, turns[k]])
             piece = now[len(before) :]
-            if not now.startswith(before) or whole[at : at + len(piece)] != piece:
+            if not now.startswith(before) or (stretch < len(turns) and whole[at : at + len(piece)] != piece):
                 return None, k
             span = {"role": turns[k][0], "start": at, "end": at + len(piece), "text_start": None, "text_end": None}
             if turns[k][0] == learned:

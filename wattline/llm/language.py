@@ -44,8 +44,12 @@ class ContextTrees:
 
 def count_grams(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     """(lang, gram, n): runs of ORDER + 1 bytes, as a number, in a sample of the texts."""
+    # Twice the rows needed, so that few are sorted however large the table is.
+    known = {r["lang"]: r["count"] for r in labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()}
+    shares = {lang: min(1.0, 2 * texts_per_language / n) for lang, n in known.items()}
     sample = (
-        labelled.where("lang IS NOT NULL AND length(text) > 0")
+        labelled.sampleBy("lang", shares, seed=1)
+        .where("lang IS NOT NULL AND length(text) > 0")
         .withColumn("pick", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
         .where(F.col("pick") <= texts_per_language)
         .select("lang", F.concat(F.lit(LEAD), "text").alias("text"))
@@ -123,7 +127,7 @@ def build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
         state = np.where(alive, 0, state)
         state[alive] = len(shares) + row
         shares = np.concatenate([shares, below])
-    return ContextTrees(languages, symbol_of.astype(np.uint8 if size <= 256 else np.int64), size, steps, (-np.log2(shares)).reshape(-1, len(languages)).astype(np.float32))
+    return ContextTrees(languages, symbol_of.astype(np.uint8 if size <= 256 else np.int64), size, steps, (-np.log2(shares)).reshape(len(shares) * size, len(languages)).astype(np.float32))
 
 
 def symbols_code(contexts: np.ndarray, symbol_of: np.ndarray, length: int, size: int) -> np.ndarray:
