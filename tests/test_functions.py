@@ -58,3 +58,9 @@ def test_plain_double_text(spark):
 def test_half_up_rounding(spark):
     got = _col(spark, [2.0625, 0.5005, -1.2345, 2.0624, 1.0], "double", lambda c: F.round(c, 3))
     assert got == [2.063, 0.501, -1.235, 2.062, 1.0]
+
+
+def test_text_with_a_final_line_break_is_no_number_and_no_clock(spark):
+    df = spark.createDataFrame([("215\n",), ("3\r",), ("7:30\n",), ("999999999999999999:00",), ("99999999999999999999",), ("7:30",), ("215",)], "t string")
+    rows = df.select("t", parse_int32(F.col("t")).alias("i"), clock_text_minute(F.col("t")).alias("m")).collect()
+    assert {r.t: (r.i, r.m) for r in rows if r.i is not None or r.m is not None} == {"7:30": (None, 450), "215": (215, 135)}

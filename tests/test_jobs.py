@@ -1,10 +1,12 @@
 """Jobs without a SQL statement, checked by brute force at sf0.01."""
 
 import math
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from wattline import queries as Q
 from wattline.plans import jobs as J
@@ -177,3 +179,36 @@ def test_status_counts(spark, sf001, prepared):
             assert r.n_usable == usable.get(u, 0) > 0
         if r.status in ("invalid_form", "bad_positions", "no_algorithm"):
             assert r.n_usable == 0
+
+
+def test_jobs_replace_only_the_paths_they_write(spark, sf001, tmp_path):
+    # The tables again, but with three output folders for all submissions.
+    root, tables = str(tmp_path / "service"), str(tmp_path)
+    shared = spark.read.parquet(f"{sf001}/uploads.parquet").withColumn("out_path", F.concat(F.lit("/o/"), F.col("upload_id") % 3))
+    shared.write.parquet(f"{tables}/uploads.parquet")
+    for name in ("upload_lines", "saved_models"):
+        shutil.copy(f"{sf001}/{name}.parquet", tables)
+    uploads = shared.toPandas()
+    trained = Q.train_job(spark, tables, root).toPandas()
+    modelling = uploads[uploads.perform_type == "Modeling"]
+    first = J.read_registry(spark, f"{root}/models").toPandas()
+    assert set(first.upload_id) <= set(modelling.upload_id) and set(first.model_path) == set(trained.model_path)
+    for _ in range(2):
+        scored = Q.train_and_apply_job(spark, tables, root).toPandas()
+    # Every folder holds the lines of the latest submission that names it.
+    runs = uploads[uploads.upload_id.isin(scored.upload_id)].sort_values(["submitted_at", "upload_id"])
+    assert runs.out_path.duplicated().any()
+    last = runs.groupby("out_path").tail(1).set_index("out_path").upload_id
+    folders = spark.read.parquet(f"{root}/out-folders")
+    lines = spark.read.text(f"{root}/out").join(folders, "out_key").toPandas()
+    assert set(lines.out_path) == set(last.index)
+    for path, of in lines.groupby("out_path"):
+        want = scored[scored.upload_id == last[path]]
+        assert sorted(tuple(map(float, v.split(";"))) for v in of.value) == sorted(zip(want.label, want.prediction2))
+    # Models of paths that the second job did not write are still there.
+    both = J.read_registry(spark, f"{root}/models").toPandas()
+    assert set(both.model_path) == set(first.model_path) | set(runs.model_path) and not both.model_path.duplicated().any()
+    kept = first[~first.model_path.isin(runs.model_path)]
+    assert set(kept.upload_id) <= set(both.upload_id)
+    records = spark.read.json(f"{root}/records")
+    assert records.count() == records.select("record_path").distinct().count() >= len(both)

@@ -77,3 +77,12 @@ def test_typed_cells(spark):
     assert got[4] == (float("inf"), False) and got[5] == (float("-inf"), False)
     assert got[6] == (None, True) and got[7] == (1000.0, False) and got[8] == (None, False)
     assert got[9] == (float("inf"), False) and got[10] == (None, True) and got[11] == (None, True)
+
+
+def test_open_quotes_and_the_field_limit(spark):
+    # Made-up lines: a quoted cell left open at a backslash, and cells at the character limit.
+    full = "x" * 1_000_000
+    files = {1: ['a,"b\\', f'a, "{full}" ', f'a,"{full}x"', 'a,"b\nc\\\nd"']}
+    recs = {r.line_no: r for r in delimited.records(_uploads(spark, [(1, False, 1)]), _lines(spark, files), delimited.DIALECT).collect()}
+    assert list(recs[1].cells) == ["a", '"b\\'] and list(recs[4].cells) == ["a", "b\nc\\\nd"]
+    assert recs[2].well_formed and len(recs[2].cells[1]) == 1_000_000 and not recs[3].well_formed

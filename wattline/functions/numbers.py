@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 ASCII_SPACE = " \t\n\u000b\f\r"
 
 # Plain decimal number syntax accepted in cells and form fields.
-NUMBER_SYNTAX = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_SYNTAX = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Plain integer syntax of the form's position fields.
-INTEGER_SYNTAX = r"^[+-]?[0-9]+$"
+INTEGER_SYNTAX = r"^[+-]?[0-9]+\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1

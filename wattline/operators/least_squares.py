@@ -165,6 +165,8 @@ def solve_elastic_net(
         history.append(float(objective(w)))
         if biggest <= tol * max(1.0, np.abs(w).max()):
             break
+    else:
+        raise RuntimeError(f"the elastic net did not converge in {max_iter} sweeps")
     beta[live] = w / sl
     intercept = float(mean[k] - beta @ mean[:k])
     return beta, intercept, history

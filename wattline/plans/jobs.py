@@ -71,11 +71,6 @@ class Batch:
         """Measured bound of any per-upload table of the batch (see `delimited.per_upload_bytes`)."""
         return delimited.per_upload_bytes(self.uploads)
 
-    def with_out_path(self, rows: DataFrame) -> DataFrame:
-        """Rows with their submission's output folder, joined by upload."""
-        paths = self.uploads.select("upload_id", "out_path")
-        return keyed_join(rows, paths, "upload_id", small_bytes=self.upload_bytes())
-
     # -- stages ---------------------------------------------------------------
     def validated(self) -> DataFrame:
         return self._stage("validated", lambda: sub.validate(self.uploads, self.lines))
@@ -159,9 +154,10 @@ class Batch:
             f, "model_path", ["model_path", "upload_id", "n_features", "coefficients", "intercept"]
         )
 
-    def scoring_outputs(self) -> DataFrame:
-        """Lines each output folder holds after all scoring runs (latest wins)."""
-        scored = self.applied().unionByName(self.trained_and_applied())
+    def scoring_outputs(self, scored: DataFrame | None = None) -> DataFrame:
+        """Lines each output folder holds after all scoring runs, or those of `scored` (latest wins)."""
+        if scored is None:
+            scored = self.applied().unionByName(self.trained_and_applied())
         writers = scored.select("upload_id").distinct().join(
             self.uploads.select("upload_id", "out_path", "submitted_at"), "upload_id"
         )
@@ -296,48 +292,39 @@ class Batch:
 # ---- side effects: registry, job records, prediction files ---------------------
 
 
+def _replace(rows: DataFrame, key: str):
+    """A writer that replaces the folders of the keys in `rows` and no others.
+
+    One task writes each small folder; adaptive execution splits a large one
+    into several files.
+    """
+    writer = rows.hint("rebalance", key).write.mode("overwrite").partitionBy(key)
+    return writer.option("partitionOverwriteMode", "dynamic")
+
+
 def write_registry(saved: DataFrame, path: str) -> None:
-    """Store the models each path holds, replacing the registry's earlier content."""
-    saved.write.mode("overwrite").parquet(path)
+    """Store the model of each path, replacing an earlier one of the same path."""
+    _replace(saved.withColumn("model_key", F.sha2("model_path", 256)), "model_key").parquet(path)
 
 
 def read_registry(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("model_key")
 
 
 def write_records(records: DataFrame, path: str) -> None:
     """Job records as JSON, one folder per record path, replaced on rewrite."""
-    (
-        records.withColumn("record_key", F.sha2(F.col("record_path"), 256))
-        .hint("rebalance", "record_key")
-        .write.mode("overwrite")
-        .partitionBy("record_key")
-        .json(path)
-    )
+    _replace(records.withColumn("record_key", F.sha2("record_path", 256)), "record_key").json(path)
 
 
 def write_predictions(outputs: DataFrame, path: str) -> None:
     """Headerless label;prediction lines, one folder per output path.
 
-    Each folder is rewritten as a whole (dynamic partition overwrite), so a
-    later run replaces exactly the folders it writes.
+    A later run replaces exactly the folders it writes.  `<path>-folders`
+    tells which folder (out_key) holds which out_path.
     """
-    spark = outputs.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            outputs.withColumn("out_key", F.sha2(F.col("out_path"), 256))
-            .select("out_key", "line")
-            # One task per small folder; a large folder is split by adaptive
-            # execution into several files instead of one task.
-            .hint("rebalance", "out_key")
-            .write.mode("overwrite")
-            .partitionBy("out_key")
-            .text(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    keyed = outputs.withColumn("out_key", F.sha2("out_path", 256))
+    _replace(keyed.select("out_key", "line"), "out_key").text(path)
+    _replace(keyed.select("out_key", "out_path").distinct(), "out_key").parquet(f"{path}-folders")
 
 
 # ---- SQL statements of the same results, for checking ---------------------------

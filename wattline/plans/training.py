@@ -18,6 +18,7 @@ from wattline.operators import least_squares as ls
 from wattline.operators.joins import keyed_join
 from wattline.operators.sequences import lag_values, row_numbers
 from wattline.plans import submissions as sub
+from wattline.session import checkpoint_root
 from wattline.sources import delimited
 
 # Upload rows are numbered in blocks of this many lines, so that a very long
@@ -84,7 +85,9 @@ def fit_all(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def predictions(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    rows = training_set(uploads, lines)
+    """Scored training rows.  The rows are prepared once, for the fit and the scores."""
+    checkpoint_root(uploads.sparkSession)
+    rows = training_set(uploads, lines).checkpoint()
     return score(rows, ols_fits(rows), delimited.per_upload_bytes(uploads))
 
 

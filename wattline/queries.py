@@ -18,7 +18,7 @@ from wattline.operators import least_squares as ls
 from wattline.plans import jobs, metric_store, readings, shared
 from wattline.plans import submissions as sub
 from wattline.plans import training as tr
-from wattline.session import work_dir
+from wattline.session import checkpoint_root, work_dir
 from wattline.sources import delimited, libsvm
 from wattline.sources.tables import Tables
 
@@ -38,9 +38,13 @@ def _ul(spark: SparkSession, base: str):
     return t.uploads, t.upload_lines
 
 
-def _batch(spark: SparkSession, base: str) -> jobs.Batch:
+def _batch(spark: SparkSession, base: str, *modes: str) -> jobs.Batch:
+    """All submissions, or those of the given modes (an unset mode acts as 'Both')."""
     t = Tables(spark, base)
-    return jobs.Batch(t.uploads, t.upload_lines, t.saved_models)
+    uploads = t.uploads
+    if modes:
+        uploads = uploads.filter(F.coalesce("perform_type", F.lit("Both")).isin(*modes))
+    return jobs.Batch(uploads, t.upload_lines, t.saved_models)
 
 
 # ---- reading uploaded files --------------------------------------------------
@@ -145,12 +149,13 @@ def libsvm_scan(spark: SparkSession, base: str) -> DataFrame:
     rows = sub.prepare(*_ul(spark, base)).select("upload_id", "label", "features")
     path = work_dir(spark, "libsvm")
     libsvm.write_libsvm(rows, path)
-    return _read_back(spark, rows, path)
+    return libsvm.read_libsvm(spark, path, _most_features(spark, base))
 
 
-def _read_back(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    widest = rows.agg(F.max(F.size("features"))).first()[0] or 0
-    return libsvm.read_libsvm(spark, path, int(widest))
+def _most_features(spark: SparkSession, base: str) -> int:
+    """The largest number of feature positions typed in any form."""
+    typed = F.size(sub.feature_positions(F.col("feature_indexes")))
+    return Tables(spark, base).uploads.agg(F.max(typed)).first()[0] or 0
 
 
 def libsvm_elastic_net_job(spark: SparkSession, base: str) -> DataFrame:
@@ -158,7 +163,7 @@ def libsvm_elastic_net_job(spark: SparkSession, base: str) -> DataFrame:
     rows = sub.training_rows(*_ul(spark, base)).select("upload_id", "label", "features")
     path = work_dir(spark, "libsvm-train")
     libsvm.write_libsvm(rows, path)
-    back = _read_back(spark, rows, path)
+    back = libsvm.read_libsvm(spark, path, _most_features(spark, base))
     fits = tr.elastic_net_fits(back)
     scored = tr.score(back, fits)
     err = ls.error_metrics(scored, ["upload_id"], "label", "prediction").select("upload_id", "rmse", "r2")
@@ -240,43 +245,45 @@ def horizon_forecast(spark: SparkSession, base: str) -> DataFrame:
 # ---- jobs, models and outputs -----------------------------------------------------
 
 
-def train_job(spark: SparkSession, base: str) -> DataFrame:
-    """Modeling runs: fit, errors, and the model saved to the registry."""
-    b = _batch(spark, base)
-    root = work_dir(spark, "train")
+# Jobs that write take an output root.  A later run on the same root replaces
+# what is stored for the paths it writes and leaves all others.
+
+
+def train_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Modeling runs: fit, errors, and the model saved with its job record."""
+    b = _batch(spark, base, "Modeling")
+    root = root or work_dir(spark, "train")
     jobs.write_registry(b.saved(), f"{root}/models")
     jobs.write_records(b.records(), f"{root}/records")
     return b.train_results()
 
 
-def apply_saved_model_job(spark: SparkSession, base: str) -> DataFrame:
+def apply_saved_model_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Application runs scored with the registry's model; predictions written."""
-    b = _batch(spark, base)
+    b = _batch(spark, base, "Application")
     out = b.applied().checkpoint(eager=True)
-    root = work_dir(spark, "apply")
-    line = F.concat(F.col("label").cast("string"), F.lit(";"), F.col("prediction2").cast("string"))
-    jobs.write_predictions(b.with_out_path(out).select("out_path", line.alias("line")), f"{root}/out")
+    jobs.write_predictions(b.scoring_outputs(out), f"{root or work_dir(spark, 'apply')}/out")
     return out
 
 
-def train_and_apply_job(spark: SparkSession, base: str) -> DataFrame:
+def train_and_apply_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Both runs: fit, save, then score the training rows and write them."""
-    b = _batch(spark, base)
-    root = work_dir(spark, "both")
+    b = _batch(spark, base, "Both")
+    root = root or work_dir(spark, "both")
     jobs.write_registry(b.saved(), f"{root}/models")
     jobs.write_records(b.records(), f"{root}/records")
     out = b.trained_and_applied().checkpoint(eager=True)
-    line = F.concat(F.col("label").cast("string"), F.lit(";"), F.col("prediction2").cast("string"))
-    jobs.write_predictions(b.with_out_path(out).select("out_path", line.alias("line")), f"{root}/out")
+    jobs.write_predictions(b.scoring_outputs(out), f"{root}/out")
     return out
 
 
-def model_save(spark: SparkSession, base: str) -> DataFrame:
-    """The model each path holds after all training runs, stored and read back."""
-    b = _batch(spark, base)
-    path = work_dir(spark, "models")
-    jobs.write_registry(b.saved(), path)
-    return jobs.read_registry(spark, path).select(
+def model_save(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The model each path holds after all training runs, stored with its job record and read back."""
+    b = _batch(spark, base, "Modeling", "Both")
+    root = root or work_dir(spark, "saves")
+    jobs.write_registry(b.saved(), f"{root}/models")
+    jobs.write_records(b.records(), f"{root}/records")
+    return jobs.read_registry(spark, f"{root}/models").select(
         "model_path", "upload_id", "n_features", "coefficients", "intercept"
     )
 
@@ -296,12 +303,11 @@ def model_feature_check(spark: SparkSession, base: str) -> DataFrame:
     return _batch(spark, base).feature_check().select("upload_id", "model_id", "status")
 
 
-def predictions_csv_sink(spark: SparkSession, base: str) -> DataFrame:
+def predictions_csv_sink(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The label;prediction lines each output folder holds after the batch."""
     b = _batch(spark, base)
     outputs = b.scoring_outputs()
-    path = work_dir(spark, "predictions")
-    jobs.write_predictions(outputs, path)
+    jobs.write_predictions(outputs, f"{root or work_dir(spark, 'predictions')}/out")
     return outputs
 
 
@@ -376,6 +382,7 @@ def validate_readings(spark: SparkSession, base: str) -> DataFrame:
     """Usable readings in normalised units; rejects written to quarantine."""
     t = Tables(spark, base)
     # One pass: the checked readings are checkpointed, then split.
+    checkpoint_root(spark)
     chk = readings.checked(readings.merge(t.readings, readings.CHECK_COLUMNS), t.meters).checkpoint(eager=True)
     readings.rejected_of(chk).write.mode("overwrite").parquet(work_dir(spark, "reading-quarantine"))
     return readings.usable_of(chk)

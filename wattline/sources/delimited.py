@@ -65,7 +65,7 @@ def _field_pattern(sep: str) -> str:
     # quoted section with backslash escapes (possibly unterminated at the end
     # of the line).  Possessive quantifiers keep long quoted cells linear.
     s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    field = r'(?:[^' + s + r'"]++|"(?:[^"\\]++|\\.)*+(?:"|$))*+'
+    field = r'(?:[^' + s + r'"]++|"(?:[^"\\]++|\\(?s:.))*+(?:"|\\?\z))*+'
     # Every match starts with a separator: the line is prefixed with one, so
     # no match is ever empty and empty fields are never skipped.
     return s + "(" + field + ")"
@@ -101,13 +101,13 @@ def tokenize(line: Column, sep: Column, opts: ReaderOptions = PLAIN) -> Column:
     return F.transform(split_fields(line, sep), lambda f: field_cell(f, opts))
 
 
-def oversized(cells: Column, raw_fields: Column, opts: ReaderOptions) -> Column:
+def oversized(cells: Column, opts: ReaderOptions) -> Column:
     """True when a record breaks the reader's column or field-size limits."""
     cond = F.lit(False)
     if opts.max_columns is not None:
         cond = cond | (F.size(cells) > opts.max_columns)
     if opts.max_chars is not None:
-        cond = cond | F.exists(raw_fields, lambda f: F.length(f) > opts.max_chars)
+        cond = cond | F.exists(cells, lambda c: F.coalesce(F.length(c), F.lit(0)) > opts.max_chars)
     return cond
 
 
@@ -230,12 +230,9 @@ def records(
     j = j.filter(~(F.col("has_header") & (F.col("line_no") == F.col("head_line_no"))))
     tok = j.select(
         "upload_id", "line_no", "line", "text", "width", *extra,
-        split_fields(F.col("text"), F.col("sep")).alias("_raw"),
-    ).select(
-        "upload_id", "line_no", "line", "text", "width", *extra, "_raw",
-        F.transform(F.col("_raw"), lambda f: field_cell(f, opts)).alias("cells"),
+        tokenize(F.col("text"), F.col("sep"), opts).alias("cells"),
     )
-    bad = oversized(F.col("cells"), F.col("_raw"), opts)
+    bad = oversized(F.col("cells"), opts)
     return tok.select(
         "upload_id",
         "line_no",

@@ -25,13 +25,13 @@ def libsvm_line(label: Column, features: Column) -> Column:
 
 
 def write_libsvm(rows: DataFrame, path: str, key: str = "upload_id") -> None:
-    """Write one LIBSVM file set per key; rows need key, label, features."""
+    """Write one LIBSVM file per key; rows need key, label, features."""
     out = rows.select(
         F.size("features").alias("n_features"),
         F.col(key),
         F.trim(libsvm_line(F.col("label"), F.col("features"))).alias("value"),
     )
-    out.write.mode("overwrite").partitionBy("n_features", key).text(path)
+    out.repartition(key).write.mode("overwrite").partitionBy("n_features", key).text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int, key: str = "upload_id") -> DataFrame:
