@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1) of pages, and a globally ordered index of them.
 
-Archives are written by Spark's text writer, one record a row, so they can
-lie in any store and a lost task is written again.  Each archive read back
+Archives are written by Spark's text writer, one record a row and each file
+compressed as a whole, so they can lie in any store and a lost task is written
+again.  Each archive read back
 gives a run of captures sorted by URL key and time.  The runs are dealt by
 key range; in each range a loser tree merges them, so reading the index's
 files in order gives the history of every URL in turn.
@@ -10,6 +11,7 @@ files in order gives the history of every URL in turn.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -73,7 +75,7 @@ def write_archives(pages: DataFrame, captured_at: Column, smallest_revisit: int
     )
     folder = work_dir(pages.sparkSession, "archives")
     writer = rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n")
-    writer.option("maxRecordsPerFile", int(max(1, FILE_BYTES / (average + 600)))).text(folder)
+    writer.option("maxRecordsPerFile", int(max(1, FILE_BYTES / (average + 600)))).text(folder, compression="gzip")
     return folder
 
 
@@ -186,13 +188,14 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: url_key, captured_at, page_id, url, record_type, refers_to,
     payload_bytes and payload_digest (of the full payload, read back),
-    archive, offset, length.  An empty folder gives no row.
+    archive, offset, length (both in the decompressed archive).  An empty
+    folder gives no row.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
-                yield from pa.Table.from_pylist(capture_run(path.as_py(), content.as_py()), CAPTURE).to_batches()
+                yield from pa.Table.from_pylist(capture_run(path.as_py(), gzip.decompress(content.as_py())), CAPTURE).to_batches()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, CAPTURE)
