@@ -96,3 +96,19 @@ def test_many_lag_fit_blocks(spark, monkeypatch):
     best, *_ = np.linalg.lstsq(A, y[h:], rcond=None)
     assert r.n_rows == n - h
     np.testing.assert_allclose([r.intercept, *r.coefficients], best, rtol=1e-8, atol=1e-10)
+
+
+def test_many_features_and_one_long_group(spark):
+    k, rng = 50, np.random.default_rng(5)
+    weights = rng.normal(size=k)
+    x = rng.normal(size=(3000, k)) + 1000
+    df = spark.createDataFrame([(1 if i % 10 else 2, v.tolist(), float(v @ weights + 7)) for i, v in enumerate(x)], "g long, features array<double>, label double")
+    df = df.repartition(6)
+    fits = ls.fit_grouped(df, ["g"])
+    # No row is multiplied before it is summed up.
+    assert "Generate" not in fits._jdf.queryExecution().executedPlan().toString()
+    got = {r.g: r for r in fits.collect()}
+    assert {g: r.n_rows for g, r in got.items()} == {1: 2700, 2: 300}
+    for r in got.values():
+        np.testing.assert_allclose(r.coefficients, weights, atol=1e-7)
+        assert abs(r.intercept - 7) < 1e-3

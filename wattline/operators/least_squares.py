@@ -1,13 +1,11 @@
 """Grouped least-squares and elastic-net fits from sufficient statistics.
 
 A fit per group (per submission, per meter) needs only the group's row
-count, means and population covariances of its features and label.  These
-come from one `groupBy` with Spark's numerically stable `avg` /
-`covar_pop` aggregates, which combine partially on the map side: a hot group
-holding a third of all rows costs one partial row per map task, never one
-task holding the group.  Only the tiny per-group statistics table (one row
-per pair of variables) is handed to NumPy, inside a grouped Pandas task, to
-solve the k-by-k normal equations or run coordinate descent.
+count, means and co-moments of its features and label.  Every task reduces
+its rows to one such record per group, and the records are merged in two
+steps: a hot group holding a third of all rows costs one small record per
+task, never one task holding the group.  NumPy solves the k-by-k normal
+equations or runs coordinate descent on the merged record.
 
 Single-feature fits have closed forms and stay entirely in Spark SQL.
 """
@@ -18,6 +16,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,57 +36,106 @@ ELASTIC_NET_LAMBDA = 0.3
 ELASTIC_NET_ALPHA = 0.8
 
 
-def pair_moments(df: DataFrame, keys: list[str], features: str, label: str) -> DataFrame:
-    """Per group and pair (a <= b) of the variables [features..., label]:
-    n, mean of a, mean of b and their population covariance.
+# A task holds at most this many bytes of partial moments before it passes them on.
+HELD_BYTES = 32 << 20
+# A group's partial moments are merged in at most this many places, then in one.
+MERGE_SLOTS = 256
 
-    Index k (the feature count) is the label.
+
+def _pack(n: float, mean: np.ndarray, m2: np.ndarray) -> bytes:
+    """Row count, means and co-moment matrix as one run of doubles."""
+    return np.concatenate([[n], mean, m2.ravel()]).astype(float).tobytes()
+
+
+def _unpack(part: bytes) -> tuple[float, np.ndarray, np.ndarray]:
+    x = np.frombuffer(part)
+    w = round((np.sqrt(4 * len(x) - 3) - 1) / 2)
+    return x[0], x[1 : w + 1], x[w + 1 :].reshape(w, w)
+
+
+def _moments(x: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and co-moment matrix of the columns of x."""
+    mean = x.mean(axis=0)
+    c = x - mean
+    return len(x), mean, c.T @ c
+
+
+def _merge_moments(parts: list[tuple[float, np.ndarray, np.ndarray]]):
+    """Chan et al. pairwise merge of (n, mean, co-moment matrix) partials."""
+    n, mean, m2 = parts[0]
+    for nb, mb, m2b in parts[1:]:
+        tot = n + nb
+        delta = mb - mean
+        mean = mean + delta * (nb / tot)
+        m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / tot)
+        n = tot
+    return n, mean, m2
+
+
+def partial_moments(df: DataFrame, keys: list[str], features: str, label: str) -> DataFrame:
+    """Packed moments of [features..., label] per task and group: keys..., part.
+
+    A task merges its batches as it reads them, so a group leaves one row per
+    task, however many rows it has.
     """
-    v = F.concat(F.col(features), F.array(F.col(label)))
-    k = F.size(F.col(features))
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), k),
-            lambda a: F.transform(
-                F.sequence(a, k),
-                lambda b: F.struct(
-                    a.alias("a"), b.alias("b"), F.get(v, a).alias("va"), F.get(v, b).alias("vb")
-                ),
-            ),
-        )
-    )
-    ex = df.select(*keys, F.inline(pairs))
-    return ex.groupBy(*keys, "a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("va").alias("mean_a"),
-        F.avg("vb").alias("mean_b"),
-        F.covar_pop("va", "vb").alias("cov"),
-    )
+    rows = df.select(*keys, F.concat(F.col(features), F.array(F.col(label))).alias("_v"))
+    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField("part", T.BinaryType())])
+
+    def reduce(batches):
+        held, size, types = {}, 0, None
+
+        def flush():
+            columns = [pa.array([key[i] for key in held], t) for i, t in enumerate(types)]
+            parts = pa.array([_pack(*m) for m in held.values()], pa.binary())
+            return pa.RecordBatch.from_arrays([*columns, parts], [*keys, "part"])
+
+        for batch in batches:
+            types = [batch.schema.field(k).type for k in keys]
+            vectors = batch.column("_v")
+            starts = vectors.offsets.to_numpy()
+            values = vectors.values.to_numpy(zero_copy_only=False)
+            table = pa.Table.from_batches([batch.select(keys)]).append_column("_at", pa.array(np.arange(len(batch))))
+            for group in table.group_by(keys, use_threads=False).aggregate([("_at", "list")]).to_pylist():
+                at = np.asarray(group["_at_list"])
+                width = starts[at[0] + 1] - starts[at[0]]
+                found = _moments(values[starts[at][:, None] + np.arange(width)])
+                key = tuple(group[k] for k in keys)
+                if key in held:
+                    found = _merge_moments([held[key], found])
+                else:
+                    size += 8 * width * (width + 1)
+                held[key] = found
+            if size > HELD_BYTES:
+                yield flush()
+                held, size = {}, 0
+        if held:
+            yield flush()
+
+    return rows.mapInArrow(reduce, schema)
 
 
-def packed_moments(moments: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per group: keys..., n and the list of its pair moments.
+def gathered_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group: keys..., parts (at most MERGE_SLOTS packed moments).
 
-    A group's list has (k + 1)(k + 2) / 2 entries for k features, so its
-    size is set by the model, never by the number of rows fitted.
+    The parts of a group are first merged where they lie, by task number, so
+    that no task gathers all parts of a very long group.
     """
-    return moments.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.collect_list(F.struct("a", "b", "mean_a", "mean_b", "cov")).alias("m"),
-    )
+    slots = parts.withColumn("_slot", F.spark_partition_id() % MERGE_SLOTS)
+    slots = slots.groupBy(*keys, "_slot").agg(F.collect_list("part").alias("parts")).drop("_slot")
 
+    def merge(batches):
+        for pdf in batches:
+            out = pdf[keys].copy()
+            out["part"] = [_pack(*_merge_moments([_unpack(x) for x in of])) for of in pdf["parts"]]
+            yield out
 
-def _moment_arrays(pairs) -> tuple[int, np.ndarray, np.ndarray]:
-    """k, means and covariance matrix of [features..., label] from pair moments."""
-    k = max(int(p["b"]) for p in pairs)
-    cov = np.zeros((k + 1, k + 1))
-    mean = np.zeros(k + 1)
-    for p in pairs:
-        a, b = int(p["a"]), int(p["b"])
-        cov[a, b] = cov[b, a] = p["cov"]
-        mean[a] = p["mean_a"]
-        mean[b] = p["mean_b"]
-    return k, mean, cov
+    merged = slots.mapInPandas(merge, parts.select(*keys, "part").schema)
+    return merged.groupBy(*keys).agg(F.collect_list("part").alias("parts"))
+
+
+def _means_and_covariances(parts) -> tuple[int, np.ndarray, np.ndarray]:
+    n, mean, m2 = _merge_moments([_unpack(x) for x in parts])
+    return int(n), mean, m2 / n
 
 
 def _scales(mean: np.ndarray, cov: np.ndarray) -> np.ndarray:
@@ -197,28 +245,39 @@ def fit_grouped(
 
     Columns: keys..., coefficients array<double>, intercept, n_rows.
     """
-    packed = packed_moments(pair_moments(df, keys, features, label), keys)
-    schema = _fit_schema(T.StructType([df.schema[k] for k in keys]))
+    return solve_groups(partial_moments(df, keys, features, label), keys, method, lam, alpha)
+
+
+def solve_groups(
+    parts: DataFrame,
+    keys: list[str],
+    method: str = "ols",
+    lam: float = ELASTIC_NET_LAMBDA,
+    alpha: float = ELASTIC_NET_ALPHA,
+) -> DataFrame:
+    """One fit per group from its packed moments (keys..., part)."""
 
     def solve(batches):
         # Whole Arrow batches of groups per call; each group is a tiny solve.
         for pdf in batches:
-            coefs, b0s = [], []
-            for pairs in pdf["m"]:
-                _, mean, cov = _moment_arrays(pairs)
+            out = pdf[keys].copy()
+            coefs, b0s, counts = [], [], []
+            for of in pdf["parts"]:
+                n, mean, cov = _means_and_covariances(of)
                 if method == "ols":
                     beta, b0 = solve_ols(mean, cov)
                 else:
                     beta, b0, _ = solve_elastic_net(mean, cov, lam, alpha)
                 coefs.append([float(x) for x in beta])
                 b0s.append(b0)
-            out = pdf[keys].copy()
+                counts.append(n)
             out["coefficients"] = coefs
             out["intercept"] = b0s
-            out["n_rows"] = pdf["n"].astype("int64")
+            out["n_rows"] = np.array(counts, dtype="int64")
             yield out
 
-    return packed.mapInPandas(solve, schema)
+    schema = _fit_schema(T.StructType([parts.schema[k] for k in keys]))
+    return gathered_moments(parts, keys).mapInPandas(solve, schema)
 
 
 def objective_history(
@@ -231,7 +290,7 @@ def objective_history(
 ) -> DataFrame:
     """Objective value after every coordinate-descent sweep of each group's
     elastic-net fit.  Columns: keys..., iteration (1-based), objective."""
-    packed = packed_moments(pair_moments(df, keys, features, label), keys)
+    gathered = gathered_moments(partial_moments(df, keys, features, label), keys)
     schema = T.StructType(
         [df.schema[k] for k in keys]
         + [T.StructField("iteration", T.IntegerType()), T.StructField("objective", T.DoubleType())]
@@ -240,8 +299,8 @@ def objective_history(
     def solve(batches):
         for pdf in batches:
             parts = []
-            for i, pairs in enumerate(pdf["m"]):
-                _, mean, cov = _moment_arrays(pairs)
+            for i, of in enumerate(pdf["parts"]):
+                _, mean, cov = _means_and_covariances(of)
                 _, _, hist = solve_elastic_net(mean, cov, lam, alpha)
                 part = pd.DataFrame({"iteration": np.arange(1, len(hist) + 1, dtype="int32"), "objective": hist})
                 for key in keys:
@@ -250,7 +309,7 @@ def objective_history(
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 
-    return packed.mapInPandas(solve, schema)
+    return gathered.mapInPandas(solve, schema)
 
 
 # ---- single-feature closed forms, entirely in Spark SQL ---------------------
@@ -338,18 +397,6 @@ def error_metrics(scored: DataFrame, keys: list[str], label: str, prediction: st
 LAG_BLOCK = 4096
 
 
-def _merge_moments(parts: list[tuple[int, np.ndarray, np.ndarray]]):
-    """Chan et al. pairwise merge of (n, mean, co-moment matrix) partials."""
-    n, mean, m2 = parts[0]
-    for nb, mb, m2b in parts[1:]:
-        tot = n + nb
-        delta = mb - mean
-        mean = mean + delta * (nb / tot)
-        m2 = m2 + m2b + np.outer(delta, delta) * (n * nb / tot)
-        n = tot
-    return n, mean, m2
-
-
 def fit_lagged(indexed: DataFrame, key: str, idx: str, value: str, order: str) -> DataFrame:
     """Least squares of `value` on its `order` previous values, per key.
 
@@ -370,14 +417,7 @@ def fit_lagged(indexed: DataFrame, key: str, idx: str, value: str, order: str) -
     )
     rows = base.unionByName(copies)
     key_t = indexed.schema[key].dataType
-    part_schema = T.StructType(
-        [
-            T.StructField(key, key_t),
-            T.StructField("n", T.LongType()),
-            T.StructField("mean", T.ArrayType(T.DoubleType())),
-            T.StructField("m2", T.ArrayType(T.DoubleType())),
-        ]
-    )
+    part_schema = T.StructType([T.StructField(key, key_t), T.StructField("part", T.BinaryType())])
 
     def partial(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(idx)
@@ -390,32 +430,11 @@ def fit_lagged(indexed: DataFrame, key: str, idx: str, value: str, order: str) -
         sel = np.flatnonzero(own & (ix > h))
         sel = sel[sel >= h]
         if sel.size == 0:
-            return pd.DataFrame(columns=[key, "n", "mean", "m2"])
+            return pd.DataFrame(columns=[key, "part"])
         cols = [v[sel - j] for j in range(1, h + 1)] + [v[sel]]
-        x = np.column_stack(cols)
-        mean = x.mean(axis=0)
-        c = x - mean
-        m2 = c.T @ c
-        return pd.DataFrame(
-            [{key: pdf[key].iloc[0], "n": int(sel.size), "mean": mean.tolist(), "m2": m2.ravel().tolist()}]
-        )
-
-    parts = rows.groupBy(key, "_b").applyInPandas(partial, part_schema)
-    out_schema = _fit_schema(T.StructType([T.StructField(key, key_t)]))
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        k1 = len(pdf["mean"].iloc[0])
-        items = [
-            (int(n), np.asarray(m, dtype=float), np.asarray(q, dtype=float).reshape(k1, k1))
-            for n, m, q in zip(pdf["n"], pdf["mean"], pdf["m2"])
-        ]
-        n, mean, m2 = _merge_moments(items)
-        beta, b0 = solve_ols(mean, m2 / n)
-        return pd.DataFrame(
-            [{key: pdf[key].iloc[0], "coefficients": [float(b) for b in beta], "intercept": b0, "n_rows": n}]
-        )
+        return pd.DataFrame([{key: pdf[key].iloc[0], "part": _pack(*_moments(np.column_stack(cols)))}])
 
-    return parts.groupBy(key).applyInPandas(solve, out_schema)
+    return solve_groups(rows.groupBy(key, "_b").applyInPandas(partial, part_schema), [key])
 
 
 def forecast_recursive(tail: DataFrame, fits: DataFrame) -> DataFrame:

@@ -223,8 +223,11 @@ def quarantine(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 def cell_faults(selected: DataFrame) -> DataFrame:
     """Null and invalid counts per submission and chosen column.
 
-    One row for the label and one per distinct feature position.
+    One row for the label and one per distinct feature position, each with
+    the submission's number of rows that can be fitted.
     """
+    parsed = assemble_features(cast_label(selected))
+    usable = (F.col("algo_type") == ALGORITHM) & F.col("label_ok") & F.col("features_ok")
     chosen = F.concat(
         F.array(F.struct(F.lit("label").alias("role"), F.col("label_position").alias("position"), F.col("label_text").alias("cell"))),
         F.transform(
@@ -232,7 +235,7 @@ def cell_faults(selected: DataFrame) -> DataFrame:
             lambda s: F.struct(F.lit("feature").alias("role"), s["position"].alias("position"), s["cell"].alias("cell")),
         ),
     )
-    ex = selected.select("upload_id", "line_no", F.inline(chosen))
+    ex = parsed.select("upload_id", usable.alias("usable"), F.inline(chosen))
     t = ascii_trim(F.col("cell"))
     is_null = t.isNull() | (t == "")
     v = F.when(is_number_text(t), t.try_cast("double"))
@@ -242,6 +245,7 @@ def cell_faults(selected: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(is_null).alias("n_null"),
         F.count_if(invalid).alias("n_invalid"),
+        F.count_if("usable").alias("n_usable"),
     )
 
 

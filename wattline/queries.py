@@ -122,18 +122,7 @@ def prepare_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_rows(spark: SparkSession, base: str) -> DataFrame:
     """Null and invalid cell counts per submission and chosen column."""
-    u, ln = _ul(spark, base)
-    faults = sub.cell_faults(sub.select_cells(u, ln))
-    usable = sub.prepare(u, ln).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_usable"))
-    return faults.join(usable, "upload_id", "left").select(
-        "upload_id",
-        "role",
-        F.col("position").cast("int").alias("position"),
-        "n_rows",
-        "n_null",
-        "n_invalid",
-        F.coalesce("n_usable", F.lit(0)).cast("long").alias("n_usable"),
-    )
+    return sub.cell_faults(sub.select_cells(*_ul(spark, base))).withColumn("position", F.col("position").cast("int"))
 
 
 def quarantine_rows(spark: SparkSession, base: str) -> DataFrame:
