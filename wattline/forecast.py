@@ -63,14 +63,16 @@ def read_delimited(spark: SparkSession, path: str, has_header: bool = False, sep
     return df.toDF(*[f"c{i + 1}" for i in range(len(df.columns))])
 
 
-def select_positions(df: DataFrame, label: int | None, features: list[int], on_invalid: str = "drop") -> DataFrame:
+def select_positions(df: DataFrame, label: int | None, features: list[int], on_invalid: str = "drop", keep: tuple[int, ...] = ()) -> DataFrame:
     """`label` (double) and `features` (array<double>) by 1-based positions.
 
+    Cells at the positions in `keep` stay as text columns c1, c2, ...
+
     on_invalid='drop' leaves out rows with a missing or non-numeric cell;
     'error' fails the job naming the first bad column.
     """
     width = len(df.columns)
-    for p in ([label] if label is not None else []) + list(features):
+    for p in ([label] if label is not None else []) + list(features) + list(keep):
         if not 1 <= p <= width:
             raise ValueError(f"position {p} is outside 1..{width}")
     if not features:
@@ -79,7 +81,7 @@ def select_positions(df: DataFrame, label: int | None, features: list[int], on_i
     cols = [feats.alias("features")]
     if label is not None:
         cols.insert(0, parse_finite(F.col(f"c{label}")).alias("label"))
-    out = df.select(*cols)
+    out = df.select(*[f"c{p}" for p in keep], *cols)
     ok = F.forall("features", lambda x: x.isNotNull())
     if label is not None:
         ok = ok & F.col("label").isNotNull()

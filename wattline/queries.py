@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import least_squares as ls
-from wattline.plans import jobs, metric_store, readings, shared
+from wattline.plans import jobs, metric_store, outlook, readings, shared
 from wattline.plans import submissions as sub
 from wattline.plans import training as tr
 from wattline.session import checkpoint_root, work_dir
@@ -450,6 +450,31 @@ def readings_to_metric_points(spark: SparkSession, base: str) -> DataFrame:
     return lines
 
 
+def quarter_hour_series(spark: SparkSession, base: str) -> DataFrame:
+    """Usable readings on a quarter-hour grid per meter and unit, short gaps filled."""
+    start = outlook.slot_start(F.col("slot")).alias("slot_start")
+    return outlook.quarter_hours(_valid(spark, base)).select("meter_id", "unit", start, "value", "n_rows", "filled")
+
+
+def day_ahead_forecast(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Each series' next 96 quarter hours, from the value a day earlier.
+
+    The models and the forecast are stored below `root`, replacing earlier ones.
+    """
+    root = root or work_dir(spark, "day-ahead")
+    checkpoint_root(spark)
+    pairs = outlook.with_day_before(outlook.quarter_hours(_valid(spark, base))).checkpoint()
+    outlook.day_before_fits(pairs).write.mode("overwrite").parquet(f"{root}/models")
+    forecast = outlook.next_day(pairs, spark.read.parquet(f"{root}/models"))
+    forecast.write.mode("overwrite").parquet(f"{root}/forecast")
+    return spark.read.parquet(f"{root}/forecast")
+
+
+def rolling_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Per meter and day, errors of the minute-of-day model fitted to earlier days."""
+    return outlook.backtest(_valid(spark, base))
+
+
 # ---- time-series store points -------------------------------------------------------------
 
 
