@@ -84,6 +84,18 @@ def test_vectors_equal_comparing_all_pairs(spark, monkeypatch):
     assert {r.vec_id: r.n_links for r in found} == {i: n for i, (n, _) in want.items()}
 
 
+def test_links_in_a_large_tight_group_survive_many_splits(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF", 64)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 64))
+    x[:1000] = x[0] / np.linalg.norm(x[0]) + 0.0316 * rng.normal(size=(1000, 64))  # cosines of about 0.94
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.93).sum() - len(x)
+    df = spark.createDataFrame([(i, "a", v) for i, v in enumerate(x.tolist())], "vec_id long, label string, embedding array<double>")
+    found = vectors.link_vectors(df, 0.93).agg(F.sum("n_links")).first()[0]
+    assert 0.999 * want <= found <= want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 40)] + [(7, 7), (None, 3), (2, 1)]
     found = tables.connected_components(spark.createDataFrame(links, "a long, b long")).collect()

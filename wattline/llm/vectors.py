@@ -1,14 +1,16 @@
 """Near-duplicate vectors by a forest of random projection trees.
 
-Each tree halves its cells at the median along a random direction, again and
-again, until a cell is small.  Vectors close to a split go to both sides, so
-few close pairs are parted, and hardly any in all trees.  Vectors are compared
-within leaves only, exactly.  A pair that shares several leaves is counted in
+Each tree splits its cells near the median along a random direction, again and
+again, until a cell is small.  Vectors close to a split go to both sides, and a
+cell so dense that any split would part many close pairs stays whole.  Deeper
+trees part more pairs, so there are more of them, as many as RECALL takes.
+Vectors are compared within leaves only, exactly.  A pair that shares several leaves is counted in
 the first of them, so counts need no list of pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +20,20 @@ from pyspark.sql import functions as F
 
 from wattline.llm.tables import connected_components, stored
 
-TREES = 8
+# Expected share of the pairs at the threshold that some tree keeps together.
+RECALL = 0.999
+# Largest share of these pairs that one split may part.
+PARTED = 0.06
 LEAF = 1024
 # Vectors of a leaf that one task compares, for leaves that no split divides.
 PART = 2048
 # Half the width of the overlap, as a share of how far a pair at the
 # threshold differs along a random direction.
 SPILL = 0.4
+# A cell's values are cut at these shares; splits lie between two neighbours,
+# in the first of the GAPS that is wide enough.
+CUTS = [0.25, 0.35, 0.45, 0.55, 0.65, 0.75]
+GAPS = [2, 1, 3, 0, 4]
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -36,40 +45,65 @@ def matrix(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def trees_needed(depth: int) -> int:
+    """Trees that together keep RECALL of the pairs, if each of `depth` splits parts PARTED."""
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - PARTED) ** depth))
+
+
+def narrowest_gap(apart: float) -> float:
+    """Width that a tenth of a cell must take up along a direction for a split there.
+
+    A pair at the threshold differs by a normal number of deviation `apart`.
+    It is parted if the whole overlap lies between its ends, so the share
+    parted is the density at the split times the mean excess over the overlap.
+    """
+    overlap = 2 * SPILL
+    excess = 2 * math.exp(-overlap * overlap / 2) / math.sqrt(2 * math.pi) - overlap * math.erfc(overlap / math.sqrt(2))
+    return (CUTS[1] - CUTS[0]) * apart * excess / PARTED
+
+
 def leaves(nodes: DataFrame, threshold: float) -> DataFrame:
     """(node, leaves): numbers of all leaves that hold a node, tree by tree."""
     largest = nodes.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
     depth = max(0, int(np.ceil(np.log2(max(1, largest) / LEAF))))
     if depth == 0:
         return nodes.select("node", F.array(F.lit(0).cast("long")).alias("leaves"))
+    trees = trees_needed(depth)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("size").to_numpy()
-            along = np.zeros((len(batch), TREES * depth))
+            along = np.zeros((len(batch), trees * depth))
             for n in np.unique(sizes):
                 rows = np.flatnonzero(sizes == n)
-                directions = np.random.default_rng(int(n)).normal(size=(int(n), TREES * depth))
+                directions = np.random.default_rng(int(n)).normal(size=(int(n), trees * depth))
                 along[rows] = matrix(batch.column("vector").take(pa.array(rows))) @ directions
             values = pa.array(along.ravel())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, along.size + 1, along.shape[1]), pa.int32()), values)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "label", "size")), lists], ["node", "label", "size", "along"])
 
     points = nodes.select("node", "label", "size", "vector").mapInArrow(project, "node long, label string, size int, along array<double>")
-    points = points.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
+    points = points.withColumn("tree", F.explode(F.array(*map(F.lit, range(trees)))))
     points = points.select("node", "label", "size", "tree", F.lit(1).cast("long").alias("cell"),
                            F.slice("along", F.col("tree") * depth + 1, F.lit(depth)).alias("along"))
     # Projections of unit vectors onto normal directions differ by this much.
-    margin = SPILL * float(np.sqrt(2 * (1 - threshold)))
+    apart = math.sqrt(max(0.0, 2 * (1 - threshold)))
+    margin, least = SPILL * apart, narrowest_gap(apart)
     cell = ["label", "size", "tree", "cell"]
     for level in range(depth):
         points = stored(points, "cells")
         at = F.col("along")[level]
-        splits = points.groupBy(*cell).agg(F.percentile_approx(at, 0.5, 200).alias("middle"), F.count("*").alias("n")).where(F.col("n") > LEAF)
+        splits = points.groupBy(*cell).agg(F.percentile_approx(at, CUTS, 200).alias("cuts"), F.count("*").alias("n")).where(F.col("n") > LEAF)
+        cuts = F.col("cuts")
+        middle = F.coalesce(*[F.when(cuts[i + 1] - cuts[i] >= least, (cuts[i] + cuts[i + 1]) / 2) for i in GAPS])
+        splits = splits.select(*cell, middle.alias("middle"))
         low, high = F.when(at <= F.col("middle") + margin, 2 * F.col("cell")), F.when(at > F.col("middle") - margin, 2 * F.col("cell") + 1)
         sides = F.when(F.col("middle").isNull(), F.array("cell")).otherwise(F.array_compact(F.array(low, high)))
         points = points.join(splits, cell, "left").select("node", "label", "size", "tree", F.explode(sides).alias("cell"), "along")
-    return points.groupBy("node").agg(F.array_sort(F.collect_list(F.shiftleft(F.col("tree").cast("long"), 48) + F.col("cell"))).alias("leaves"))
+    found = points.groupBy("node").agg(F.array_sort(F.collect_list(F.shiftleft(F.col("tree").cast("long"), 48) + F.col("cell"))).alias("leaves"))
+    # A label that one tree leaves whole is compared there completely.
+    whole = F.filter("leaves", lambda leaf: leaf % (1 << 48) == 1)
+    return found.select("node", F.when(F.size(whole) > 0, F.slice(whole, 1, 1)).otherwise(F.col("leaves")).alias("leaves"))
 
 
 def compare_leaf(table: pa.Table, threshold: float) -> pa.Table:
