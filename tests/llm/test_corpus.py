@@ -156,6 +156,25 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert {r.doc_id: r.n_pseudonyms for r in again} == {i: r.n_pseudonyms for i, r in once.items()}
 
 
+def test_pseudonyms_of_secrets_accounts_and_dates_of_any_form(spark):
+    """All values are made up for the test."""
+    web, long = "eyJhbGci.eyJzdWIi.c2lnbmF0", "x7" * 150
+    rows = {
+        1: "password: hunter2", 2: f'{{"token":"{long}","n":1}}', 3: f"token={web} end", 4: "password = 'my p@ss: word' end",
+        5: "to GB29 NWBK 6016 1331 9268 19 NOW", 6: "NL91ABNA0417164300", 7: "born 25/12/1980", 8: "GB28 NWBK 6016 1331 9268 19 and 13/13/1980",
+        9: "MT84 MALT 0110 0001 2345 MTLC AST0 01S",
+    }
+    found = {r.doc_id: r for r in pseudonyms.pseudonymise(frame(spark, rows), "key").collect()}
+    assert {i: r.n_pseudonyms for i, r in found.items()} == {i: int(i != 8) for i in rows}
+    clear = {1: "hunter2", 2: "x7", 3: "eyJ", 4: "word'", 5: "6016 1331", 6: "0417164300", 7: "25/12/1980", 9: "MTLC AST"}
+    assert all(part not in found[i].text.replace("password", "") for i, part in clear.items())
+    assert found[2].text.endswith('","n":1}') and len(found[2].text) == len(rows[2]) and found[3].text.endswith(" end") and found[4].text.endswith("' end")
+    for text in (found[5].text[3:30], found[6].text, found[9].text):
+        plain = text.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert found[5].text.startswith("to GB") and found[5].text.endswith(" NOW") and int(found[7].text[5:7]) > 12 and found[8].text == rows[8]
+
+
 def test_the_permutation_reaches_every_pair_once(spark):
     pairs = spark.range(77).select(pseudonyms.permute("k", F.lit("f"), F.floor(F.col("id") / 11), F.col("id") % 11, F.lit(7), F.lit(11)).alias("p"))
     assert sorted((r.p.a, r.p.b) for r in pairs.collect()) == [(a, b) for a in range(7) for b in range(11)]

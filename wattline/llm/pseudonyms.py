@@ -20,8 +20,21 @@ ROUNDS = 10
 
 # What may be personal, by form.  The values are checked afterwards.
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}"
-SECRET = r"(?<![A-Za-z])(?i:token|secret|password|passwd|api_?key)[\"']? ?[:=] ?[\"']?[\w/+-]{16,128}(?![\w/+-])"
-ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?!\w)"
+# A quoted secret ends at its closing quote, another one at white space, a quote or an angle bracket.
+SECRET = (
+    r"(?<![A-Za-z])(?i:token|secret|password|passwd|api_?key)[\"']? ?[:=] ?"
+    r"(?:\".+?(?<!\\)(?=\")|'.+?(?<!\\)(?=')|[\"']?[^\s\"'<>]+)"
+)
+# Length of the account numbers of each country; they may hold letters.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = (
+    r"(?<!\w)(?=[A-Z]{2}\d\d)(?:" + "|".join(rf"(?:{names})\d\d(?: ?[A-Z0-9]){{{n - 4}}}(?!\w)" for n, names in ACCOUNT_LENGTHS.items())
+    + r"|[A-Z]{2}\d{2}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?!\w))"
+)
 PHONE = (
     r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
     r"|(?<![\w+])\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)"
@@ -109,18 +122,42 @@ def card(key: str, found: Column) -> Column:
     return let(digits_of(found), moved)
 
 
+def remainder(text: Column) -> Column:
+    """The number `text` modulo 97, where A to Z stand for 10 to 35."""
+
+    def add(total: Column, c: Column) -> Column:
+        code = F.ascii(c)
+        return F.when(code < 65, (total * 10 + code - 48) % 97).otherwise((total * 100 + code - 55) % 97)
+
+    return F.aggregate(letters(text), F.lit(0), add)
+
+
 def account(key: str, found: Column) -> Column:
-    """International account numbers: country and length stay, the check digits are right."""
+    """International account numbers: country, a bank's four letters and length stay, the check digits are right."""
 
-    def moved(digits: Column) -> Column:
-        code = lambda at: (F.ascii(F.substr(found, F.lit(at), F.lit(1))) - 55).cast("string")
-        rest = lambda body, check: F.concat(body, code(1), code(2), check).cast("decimal(38,0)") % 97
-        body = F.substr(digits, F.lit(3), F.length(digits) - 2)
-        checked = lambda b: F.concat(F.lpad((98 - rest(b, F.lit("00"))).cast("int").cast("string"), 2, "0"), b)
-        new = let(let(permute_digits(key, "account", body), checked), lambda d: with_digits(found, d))
-        return F.when(rest(body, F.substr(digits, F.lit(1), F.lit(2))) == 1, new).otherwise(found)
+    def moved(plain: Column) -> Column:
+        country, body = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5), F.length(plain) - 4)
+        digits = digits_of(body)
 
-    return let(digits_of(found), moved)
+        def other_letters(body: Column) -> Column:
+            # Moved by a number that the new digits determine, so this can be undone.
+            by = lambda i: keyed_number(key, F.lit("account"), digits_of(body), i) % 26
+            return F.array_join(F.transform(letters(body), lambda c, i: F.when(
+                (i >= 4) & (c >= "A"), F.char(65 + (F.ascii(c) - 65 + by(i)) % 26)).otherwise(c)), "")
+
+        checked = lambda b: F.concat(country, F.lpad((98 - remainder(F.concat(b, country, F.lit("00")))).cast("string"), 2, "0"), b)
+        new = let(let(let(with_digits(body, permute_digits(key, "account", digits)), other_letters), checked), lambda n: with_letters(found, n))
+        valid = (F.length(digits) > 1) & (remainder(F.concat(body, F.substr(plain, F.lit(1), F.lit(4)))) == 1)
+        return F.when(valid, new).otherwise(found)
+
+    return let(F.replace(found, F.lit(" "), F.lit("")), moved)
+
+
+def with_letters(text: Column, new: Column) -> Column:
+    """`text` with all but its spaces replaced by the characters of `new`."""
+    place = lambda i: F.length(F.replace(F.substr(text, F.lit(1), i), F.lit(" "), F.lit("")))
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.when(
+        F.substr(text, i, F.lit(1)) == " ", " ").otherwise(F.substr(new, place(i), F.lit(1)))), "")
 
 
 def phone(key: str, found: Column) -> Column:
@@ -145,23 +182,30 @@ def network(key: str, found: Column) -> Column:
     return let(F.split(found, r"\.").cast("array<int>"), moved)
 
 
-def date(key: str, found: Column) -> Column:
+def other_day(key: str, day: Column) -> Column:
     """Another day of the same century, for days from 1900 to 2099."""
-    form = F.when(found.contains("-"), "yyyy-MM-dd").when(found.contains("."), "dd.MM.yyyy").otherwise("MM/dd/yyyy")
+    late = F.year(day) >= 2000
+    first = F.when(late, F.lit("2000-01-01")).otherwise("1900-01-01").cast("date")
+    n = F.datediff(day, first)
+    # The days of a century: 75 x 487 and, as 1900 was no leap year, 92 x 397.
+    a_values, b_values = F.when(late, 75).otherwise(92), F.when(late, 487).otherwise(397)
+    pair = permute(key, F.concat(F.lit("date"), late.cast("string")), F.floor(n / b_values), n % b_values, a_values, b_values)
+    return let(pair, lambda p: F.date_add(first, (p["a"] * b_values + p["b"]).cast("int")))
+
+
+def date(key: str, found: Column) -> Column:
+    """Another day of the same century.  With slashes the month comes first, unless it is above 12."""
+    day_first = found.contains("/") & (F.substr(found, F.lit(1), F.lit(2)) > "12")
+    pick = lambda use: F.when(found.contains("-"), use("yyyy-MM-dd")).when(found.contains("."), use("dd.MM.yyyy")).when(day_first, use("dd/MM/yyyy")).otherwise(use("MM/dd/yyyy"))
 
     def moved(day: Column) -> Column:
-        late = F.year(day) >= 2000
-        first = F.when(late, F.lit("2000-01-01")).otherwise("1900-01-01").cast("date")
-        n = F.datediff(day, first)
-        # The days of a century: 75 x 487 and, as 1900 was no leap year, 92 x 397.
-        a_values, b_values = F.when(late, 75).otherwise(92), F.when(late, 487).otherwise(397)
-        pair = permute(key, F.concat(F.lit("date"), late.cast("string")), F.floor(n / b_values), n % b_values, a_values, b_values)
-        new = let(pair, lambda p: F.date_add(first, (p["a"] * b_values + p["b"]).cast("int")))
-        text = let(new, lambda d: F.when(found.contains("-"), F.date_format(d, "yyyy-MM-dd")).when(found.contains("."), F.date_format(d, "dd.MM.yyyy"))
-                   .otherwise(F.date_format(d, "MM/dd/yyyy")))
-        return F.when(F.year(day).between(1900, 2099), text).otherwise(found)
+        # Days up to the 12th would read as month first: go on to the next day that doesn't.
+        further = lambda d, _: F.when(F.dayofmonth(d) <= 12, other_day(key, d)).otherwise(d)
+        turns = F.when(day_first, F.sequence(F.lit(1), F.lit(64))).otherwise(F.array().cast("array<int>"))
+        new = F.aggregate(turns, other_day(key, day), further)
+        return F.when(F.year(day).between(1900, 2099), let(new, lambda d: pick(lambda form: F.date_format(d, form)))).otherwise(found)
 
-    return let(F.try_to_timestamp(found, form).cast("date"), moved)
+    return let(F.try_to_timestamp(found, pick(F.lit)).cast("date"), moved)
 
 
 def email(key: str, found: Column) -> Column:
@@ -169,17 +213,19 @@ def email(key: str, found: Column) -> Column:
 
 
 def secret(key: str, found: Column) -> Column:
-    """The name before the secret stays; the secret is as long as before."""
-    value = F.regexp_extract(found, r"[\w/+-]+$", 0)
+    """The name before the secret stays; the secret is as long as before, but has at least 16 characters."""
+    name = F.regexp_extract(found, r"^[^:=]*[:=] ?[\"']?", 0)
+    value = F.substr(found, F.length(name) + 1, F.length(found))
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("secret"), value), 512)
-    return F.concat(F.substr(found, F.lit(1), F.length(found) - F.length(value)), F.substr(digest, F.lit(1), F.length(value)))
+    size = F.greatest(F.length(value), F.lit(16))
+    return F.concat(name, F.substr(F.repeat(digest, F.ceil(size / 128).cast("int")), F.lit(1), size))
 
 
 def pseudonym(key: str, found: Column) -> Column:
     """What stands for a match of PERSONAL; the match itself if it isn't valid."""
     return (
-        F.when(found.contains("@"), email(key, found))
-        .when(found.rlike("[:=]"), secret(key, found))
+        F.when(found.rlike("[:=]"), secret(key, found))
+        .when(found.contains("@"), email(key, found))
         .when(found.rlike("^[A-Z]"), account(key, found))
         .when(found.rlike(rf"^(?:{PHONE})$"), phone(key, found))
         .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), network(key, found))
