@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import brute
 from wattline.llm import archives, chats, contamination, language, near_duplicates, packing, passages, pseudonyms, tables, token_counts, vectors
 
@@ -116,6 +117,19 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_language(known, nothing).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_no_known_language_go(spark):
+    """The random letters are made up for the test."""
+    said = {"en": "the committee met on thursday to discuss whether the old bridge should be repaired before winter comes".split(),
+            "fr": "le comité est réuni jeudi pour savoir si le vieux pont doit être réparé avant que cet hiver arrive".split()}
+    make = lambda lang, seed: " ".join(random.Random(seed).choices(said[lang], k=60))
+    rows = [(i, make(("en", "fr")[i % 2], i), ("en", "fr")[i % 2] if i < 60 else None) for i in range(80)]
+    rows += [(100, "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz ", k=400)), None)]
+    rows += [(101, "Сегодня утром мы пошли в парк и долго гуляли у реки. " * 3, None), (102, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
+    assert found == {i: ("en", "fr")[i % 2] for i in range(80)}
+
+
 def test_code_lengths_are_those_of_complete_distributions(spark):
     """In every context the shares of all 256 byte values add up to one."""
     known = spark.createDataFrame([("x", "abcab cab é"), ("y", "bcabca")], "lang string, text string")

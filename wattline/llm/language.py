@@ -170,27 +170,34 @@ def code_lengths(data: np.ndarray, bounds: np.ndarray, trees: ContextTrees, most
 
 
 def identify_language(df: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
-    """Add `lang_pred` and `score` (0 to 1) to every row of `df`.
+    """Add `lang_pred`, `score` (0 to 1) and `bits_per_byte` to every row of `df`.
 
     `lang_pred` is `und` with score 0 where the text is null or has no
     letter, or the model knows no language.  The score is the winner's
     probability if all languages were equally likely before.  On a tie the
     language first in order wins.  Columns of these names are replaced.
+
+    The score only compares the languages with each other.  Whether a text is
+    in any of them shows in `bits_per_byte`, its code length under the winner:
+    the less alike, the longer.  It is null where `lang_pred` is `und`.
     """
     shared = df.sparkSession.sparkContext.broadcast(trees)
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,bits_per_byte:double>")
     def shortest(texts: pa.Array) -> pa.Array:
         trees = shared.value
         names, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+        rate = np.full(len(texts), np.nan)
         readable = texts.is_valid().to_numpy(zero_copy_only=False)
         if trees.languages and readable.any():
-            bits = code_lengths(*text_bytes(texts), trees)[readable]
+            data, bounds = text_bytes(texts)
+            bits = code_lengths(data, bounds, trees)[readable]
             best = bits.argmin(1)
             names[readable] = np.array(trees.languages, dtype=object)[best]
             score[readable] = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang_pred", "score"])
+            rate[readable] = bits.min(1) / (np.diff(bounds)[readable] - ORDER)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(rate, from_pandas=True)], ["lang_pred", "score", "bits_per_byte"])
 
     scored = F.when(F.col(text).rlike(r"\p{L}"), F.concat(F.lit(LEAD), F.col(text)))
     found = df.withColumn("lang_pred", shortest(scored))
-    return found.withColumn("score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang_pred"))
+    return found.withColumns({name: F.col("lang_pred")[name] for name in ("score", "bits_per_byte", "lang_pred")})
