@@ -7,21 +7,23 @@ import os
 import secrets
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import archives, chats, contamination, language, near_duplicates, packing, passages, pseudonyms, token_counts, vectors
+from wattline.llm import (
+    archives, audit, centroids, chats, contamination, language, near_duplicates, packing, passages, pseudonyms, quality, token_counts, vectors,
+)
 from wattline.sources.tables import read_table
 
 
-def document_languages(spark: SparkSession, tables: str) -> DataFrame:
-    """The language of every document, learned from two thirds of the labelled ones.
+def held_out() -> Column:
+    """Whether a document is kept from learning, to measure accuracy on: the CRC-32 of its id's text leaves 1 on division by 3."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
-    A document is held out, for measuring accuracy, when the CRC-32 of its
-    id's text leaves 1 on division by 3.
-    """
-    docs = read_table(spark, tables, "documents")
-    docs = docs.select("doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1).alias("held_out"))
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from those that aren't held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", held_out().alias("held_out"))
     trees = language.fit_languages(docs.where("NOT held_out"))
     return language.identify_language(docs.drop("lang"), trees).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -94,6 +96,31 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_tokens", "field_tokens", "line_tokens")
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability that a document is of good quality, learned from the labelled ones that aren't held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    model = quality.fit_classifier(docs.where("NOT held_out"), read_table(spark, tables, "labels"), "quality")
+    return quality.classify(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove per language, in each order they could run.
+
+    A: under 200 words; B: under half of the words different; C: over 3 %
+    capitals; D: special symbols; E: a copy of an earlier document.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    text = F.coalesce("text", F.lit(""))
+    filters = {"A": audit.fewer_words(text, 200), "B": audit.repeats_words(text, 50), "C": audit.many_capitals(text, 3), "D": audit.holds_any(text, "#$%&*|")}
+    return audit.audit_filters(docs, filters, "E", read_table(spark, tables, "labels"))
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """All vectors of 64 components in 16 clusters, after three moves of the centroids."""
+    found = centroids.with_inertia(centroids.cluster_vectors(read_table(spark, tables, "embeddings"), clusters=16, rounds=3))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of all conversations (conv_id, turn, role, text), read back from their formatted text."""
 
