@@ -24,14 +24,18 @@ from wattline.llm.texts import find_words, hash_words, row_slices, text_bytes
 
 # Partitions whose rests are merged by one task.
 MERGED = 256
+# Words whose ids are remembered, and the most ids of them.
 KNOWN_WORDS = 1 << 21
+KNOWN_IDS = 1 << 23
+# The tokenizer's own results take over 100 times a word's size, so few words are encoded together.
+ENCODED_TOGETHER = 1 << 13
 
 
 class WordTokens:
     """Token ids of whole texts, for tokenizers that treat every word alone.
 
-    Each different word is encoded once and its ids are kept; at most
-    KNOWN_WORDS, after which the memory starts again from the latest texts.
+    Each different word is encoded once and its ids are kept.  Beyond
+    KNOWN_WORDS or KNOWN_IDS the memory starts again from the latest texts.
     """
 
     def __init__(self, definition: str):
@@ -48,18 +52,14 @@ class WordTokens:
         """Ids of all texts, and where each text's begin."""
         starts, ends, before = find_words(data, bounds)
         hashes, first, which = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > KNOWN_WORDS:
+        if len(self.hashes) > KNOWN_WORDS or len(self.ids) > KNOWN_IDS:
             self.forget()
         place = np.searchsorted(self.hashes, hashes)
         new = np.ones(len(hashes), dtype=bool)
         inside = place < len(self.hashes)
         new[inside] = self.hashes[place[inside]] != hashes[inside]
         if new.any():
-            raw = data.tobytes()
-            words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            size = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))
+            flat, size = self.encode_words(data, starts[first[new]], ends[first[new]])
             self.hashes = np.concatenate([self.hashes, hashes[new]])
             self.at = np.concatenate([self.at, len(self.ids) + np.cumsum(size) - size])
             self.size = np.concatenate([self.size, size])
@@ -71,6 +71,17 @@ class WordTokens:
         to = np.concatenate([[0], np.cumsum(size)])
         return self.ids[np.repeat(at - to[:-1], size) + np.arange(to[-1])], to[before]
 
+    def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the given words, and how many each has."""
+        flat, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for a in range(0, len(starts), ENCODED_TOGETHER):
+            places = zip(starts[a : a + ENCODED_TOGETHER].tolist(), ends[a : a + ENCODED_TOGETHER].tolist())
+            words = [data[x:y].tobytes().decode("utf-8", "replace") for x, y in places]
+            ids = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            flat.append(np.concatenate(ids))
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        return np.concatenate(flat), np.concatenate(sizes)
+
 
 @dataclass
 class Piece:
@@ -186,7 +197,7 @@ def pack_documents(df: DataFrame, tokenizer: str, window: int = 4096, open_windo
 
         packer = Packer(window, open_windows, TaskContext.get().partitionId() << 32)
         words = word_tokens(definition.value)
-        for batch in row_slices(batches, "text", 4 << 20):
+        for batch in row_slices(batches, "text", 2 << 20):
             ids, to = words.encode(*text_bytes(batch.column("text")))
             for name, a, b in zip(batch.column("doc").to_pylist(), to[:-1].tolist(), to[1:].tolist()):
                 packer.add(Piece(name, 0, np.append(ids[a:b], np.uint32(end_id)), b - a + 1))
