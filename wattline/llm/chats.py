@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-# Turns rendered together; longer conversations are rendered in stretches.
+# Turns rendered together if the template is known to append only.
 STRETCH = 32
 
 
@@ -31,15 +31,24 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+def one_line(role: str) -> str:
+    """Write line breaks as `\\n` and backslashes twice."""
+    return role.replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def lines_again(role: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
+
+
 def marked_turns(turns: list[Turn]) -> str:
     """The template `<|im_start|>role`, line break, text, `<|im_end|>`, line break."""
-    return "".join(f"<|im_start|>{escape(role)}\n{escape(text)}<|im_end|>\n" for role, text in turns)
+    return "".join(f"<|im_start|>{escape(one_line(role))}\n{escape(text)}<|im_end|>\n" for role, text in turns)
 
 
 def read_turns(formatted: str) -> list[Turn]:
-    """The turns that `marked_turns` was given (roles have no line break)."""
+    """The turns that `marked_turns` was given."""
     found = re.findall(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", formatted, re.DOTALL)
-    return [(unescape(role), unescape(text)) for role, text in found]
+    return [(lines_again(unescape(role)), unescape(text)) for role, text in found]
 
 
 def text_edges(template: Template, before: list[Turn], role: str) -> tuple[int, int]:
@@ -49,18 +58,20 @@ def text_edges(template: Template, before: list[Turn], role: str) -> tuple[int,
     return head, len(a) - head - 1
 
 
-def turn_spans(template: Template, turns: list[Turn], learned: str = "assistant") -> tuple[str, list[dict], int | None]:
+def turn_spans(template: Template, turns: list[Turn], learned: str = "assistant", appends: bool = False) -> tuple[str, list[dict], int | None]:
     """Formatted text, the span of every turn, and the first turn that rewrote history.
 
     Spans have start and end, and for turns of the `learned` role also the
     place of their text.  After a rewrite there are no spans.
 
-    A stretch of a long conversation is rendered after one turn of context
-    only, which keeps the work proportional to the turns.  Its pieces must
-    then be found in the whole output; if not, every prefix is rendered.
+    Every prefix of the conversation is rendered, so the work grows with the
+    square of its turns.  With `appends`, the caller states that the template
+    never looks at the number of turns.  A stretch of turns is then rendered
+    after one turn of context, which keeps the work proportional.  Its pieces
+    must be found in the whole output; if not, every prefix is rendered.
     """
     whole = template(turns)
-    spans, _ = stretch_spans(template, turns, learned, whole, STRETCH)
+    spans = stretch_spans(template, turns, learned, whole, STRETCH)[0] if appends else None
     if spans is None:
         spans, rewritten = stretch_spans(template, turns, learned, whole, len(turns))
         if spans is None:
@@ -94,9 +105,12 @@ SPANS = pa.list_(pa.struct([
 SPANS_DDL = "array<struct<role:string,start:long,end:long,text_start:long,text_end:long>>"
 
 
-def format_chats(df: DataFrame, template: Template = marked_turns, learned: str = "assistant") -> DataFrame:
+def format_chats(df: DataFrame, template: Template = marked_turns, learned: str = "assistant", appends: bool = False) -> DataFrame:
     """Format every conversation of `df` (conv_id, turn, role, text).
 
+    `appends` may be set for a template, such as `marked_turns`, that writes
+    each turn without regard to how many there are; see `turn_spans`.
+
     Returns one row per conversation: conv_id, formatted, spans (in
     characters; `text_start` to `text_end` of the `learned` role's turns is
     what a model is trained on) and rewritten_at, the first turn, from 0, at
@@ -113,14 +127,14 @@ def format_chats(df: DataFrame, template: Template = marked_turns, learned: str
         for batch in batches:
             for c, role, text in zip(*(batch.column(x).to_pylist() for x in ("conv_id", "role", "text"))):
                 if turns and c != conv:
-                    done.append((conv, *turn_spans(template, turns, learned)))
+                    done.append((conv, *turn_spans(template, turns, learned, appends)))
                     turns = []
                 conv = c
                 turns.append((role, text))
             yield as_rows(done)
             done = []
         if turns:
-            yield as_rows([(conv, *turn_spans(template, turns, learned))])
+            yield as_rows([(conv, *turn_spans(template, turns, learned, appends))])
 
     turns = df.select("conv_id", "turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
     turns = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
