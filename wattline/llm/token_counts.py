@@ -9,6 +9,7 @@ it lies in.  A token that crosses a border goes to one side by a stated rule.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space (as `\s` in SPLIT has it) that are too long for the regular expression.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 RULES = ("first", "last", "most")
 
 
@@ -33,8 +36,18 @@ class SpanEncoder:
             self.size[rank] = len(token)
 
     def ends(self, text: str) -> np.ndarray:
-        ids = self.encoding.encode_to_numpy(text, disallowed_special=())
-        return np.cumsum(self.size[ids])
+        return np.cumsum(self.size[self.ids(text)])
+
+    def ids(self, text: str) -> np.ndarray:
+        """Token ids.  A long run of white space is one piece for SPLIT, but for its last character if text follows."""
+        at, found = 0, []
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            found.append(self.encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+            found.append(np.array(self.encoding._encode_single_piece(text[run.start() : end]), dtype=np.uint32))
+            at = end
+        found.append(self.encoding.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.concatenate(found)
 
 
 _ENCODERS: dict[int, SpanEncoder] = {}
