@@ -20,10 +20,12 @@ ROUNDS = 10
 
 # What may be personal, by form.  The values are checked afterwards.
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}"
-# A quoted secret ends at its closing quote, another one at white space, a quote or an angle bracket.
+# A quoted secret ends at its closing quote.  Another one ends at white space, a quote or an angle bracket,
+# and looks like one: no name with a bracket after it, as in program code, but letters and digits, or very long.
 SECRET = (
     r"(?<![A-Za-z])(?i:token|secret|password|passwd|api_?key)[\"']? ?[:=] ?"
-    r"(?:\".+?(?<!\\)(?=\")|'.+?(?<!\\)(?=')|[\"']?[^\s\"'<>]+)"
+    r"(?:\".+?(?<!\\)(?=\")|'.+?(?<!\\)(?=')|(?![A-Za-z_][\w.]*[(\[])"
+    r"(?:(?=[^\s\"'<>]{6})(?=[^\s\"'<>\d]*\d)(?=[^\s\"'<>A-Za-z]*[A-Za-z])|(?=\d{6})|(?=[\w-]{24}))[^\s\"'<>]+)"
 )
 # Length of the account numbers of each country; they may hold letters.
 ACCOUNT_LENGTHS = {
