@@ -40,12 +40,8 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     return mix((sums[window:] - sums[:n]) * powers(INVERSE, n))
 
 
-def repeated_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
-    """(doc, digest, starts): first words of the windows of a text that occur elsewhere.
-
-    `docs` has columns doc, digest (of the text) and text.  Texts longer than
-    a block give several rows.
-    """
+def sent_blocks(docs: DataFrame, window: int, groups: int) -> DataFrame:
+    """The hashes of every block of windows, by group, and once per block which texts it holds."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -85,18 +81,34 @@ def repeated_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
             for d, g, f in zip(batch.column("doc").take(row[first]).to_pylist(), batch.column("digest").take(row[first]).to_pylist(), first)
         ]
         n = len(ids)
+        # What the whole block needs later goes with any one group, so that all get a share.
+        carrier = int(mix(np.array([block + 1], np.uint64))[0]) % n
+        along = lambda value: [value if i == carrier else None for i in range(n)]
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(ids.astype(np.int32)),
                 pa.array([block] * n, pa.int64()),
                 pa.array([sent[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                 pa.array([slots[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                pa.array([here.tobytes()] + [None] * (n - 1), pa.binary()),
-                pa.array([texts] + [None] * (n - 1), TEXTS_OF_BLOCK),
+                pa.array(along(here.tobytes()), pa.binary()),
+                pa.array(along(texts), TEXTS_OF_BLOCK),
             ],
             ["group", "block", "hashes", "slots", "here", "texts"],
         )
 
+    return docs.mapInArrow(
+        blocks,
+        "group int, block long, hashes binary, slots binary, here binary, texts array<struct<doc:long,digest:long,first:int,place:long>>",
+    )
+
+
+def repeated_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
+    """(doc, digest, spans): words of a text that lie in windows which occur elsewhere.
+
+    `docs` has columns doc, digest (of the text) and text.  Texts longer than
+    a block give several rows.
+    """
+
     def count(table: pa.Table) -> pa.Table:
         hashes = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
         ends = np.cumsum([len(x) for x in hashes])
@@ -129,11 +141,7 @@ def repeated_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
                 rows.append({"doc": text["doc"], "digest": text["digest"], "spans": merged(starts, window)})
         return pa.Table.from_pylist(rows, pa.schema([("doc", pa.int64()), ("digest", pa.int64()), ("spans", SPANS)]))
 
-    sent = docs.mapInArrow(
-        blocks,
-        "group int, block long, hashes binary, slots binary, here binary, texts array<struct<doc:long,digest:long,first:int,place:long>>",
-    )
-    counted = sent.groupBy("group").applyInArrow(
+    counted = sent_blocks(docs, window, groups).groupBy("group").applyInArrow(
         count, "block long, slots binary, here binary, texts array<struct<doc:long,digest:long,first:int,place:long>>"
     )
     return counted.groupBy("block").applyInArrow(gather, "doc long, digest long, spans array<struct<start:long,end:long>>")
