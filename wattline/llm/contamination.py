@@ -21,11 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.tables import stored
 from wattline.llm.texts import SPACE, row_slices, text_bytes
 
 RUN = 10
 # Benchmark text searched for in one pass; larger benchmarks take several.
-PASS_BYTES = 16 << 20
+PASS_BYTES = 4 << 20
+# Shared runs counted at once, and regions aligned at once.
+MOST_HITS = 1 << 20
+MOST_REGIONS = 1 << 12
 FILTER_BITS = 24
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 PLAIN = np.where(SPACE, 32, np.arange(256)).astype(np.uint8)
@@ -65,7 +69,7 @@ class Passages:
     edits: np.ndarray
     needed: np.ndarray
     runs: np.ndarray
-    first: np.ndarray
+    order: np.ndarray
     item: np.ndarray
     place: np.ndarray
     filter: np.ndarray
@@ -83,14 +87,14 @@ def index_passages(ids: list[int], texts: list[str], edit_rate: float) -> Passag
     place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, np.int64)])
     every = np.concatenate([*hashes, np.zeros(0, np.uint64)])
     order = np.argsort(every, kind="stable")
-    runs, first = np.unique(every[order], return_index=True)
+    runs, run = np.unique(every[order], return_inverse=True)
     known = np.zeros(1 << FILTER_BITS, dtype=bool)
     known[runs >> np.uint64(64 - FILTER_BITS)] = True
-    return Passages(np.array(ids, dtype=np.int64)[kept], simple, edits, size + 1 - RUN * (edits + 1), runs, np.r_[first, len(every)], item[order], place[order], known)
+    return Passages(np.array(ids, dtype=np.int64)[kept], simple, edits, size + 1 - RUN * (edits + 1), runs, run * len(simple) + item[order], item[order], place[order], known)
 
 
-def candidates(data: np.ndarray, bounds: np.ndarray, of: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, item, diagonal): regions with enough shared runs, by the first diagonal of their band."""
+def shared_runs(data: np.ndarray, bounds: np.ndarray, of: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, place, run): where a text has one of the benchmark's runs."""
     hashes = run_hashes(data)
     hit = np.flatnonzero(of.filter[hashes >> np.uint64(64 - FILTER_BITS)])
     run = np.searchsorted(of.runs, hashes[hit])
@@ -99,26 +103,52 @@ def candidates(data: np.ndarray, bounds: np.ndarray, of: Passages) -> tuple[np.n
     hit, run = hit[real], run[real]
     row = np.searchsorted(bounds, hit, "right") - 1
     inside = hit + RUN <= bounds[row + 1]
-    hit, run, row = hit[inside], run[inside], row[inside]
-    # One line for every place of the run in the benchmark.
-    times = of.first[run + 1] - of.first[run]
-    entry = np.repeat(of.first[run] - np.cumsum(times) + times, times) + np.arange(times.sum())
-    item = of.item[entry]
-    row, at = np.repeat(row, times), np.repeat(hit - bounds[row], times)
-    width = of.edits[item] + 1
-    longest = max((len(t) for t in of.texts), default=0)
-    band = (at - of.place[entry] + longest) // width
-    bands = int(np.diff(bounds).max(initial=0)) + longest + 2
-    key, count = np.unique((row * len(of.texts) + item) * bands + band, return_counts=True)
+    return row[inside], (hit - bounds[row])[inside], run[inside]
+
+
+def candidates(data: np.ndarray, bounds: np.ndarray, of: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, item, diagonal): regions with enough shared runs, by the first diagonal of their band.
+
+    A run may be in very many items.  Then some items at a time are counted,
+    so that memory doesn't grow with the number of items that share it.
+    """
+    row, at, run = shared_runs(data, bounds, of)
+    found = [(np.zeros(0, np.int64),) * 3]
+    ranges = [(0, len(of.texts))] if len(run) else []
+    while ranges:
+        lo, hi = ranges.pop()
+        # The places of a run are in the order of their items.
+        first, last = (np.searchsorted(of.order, run * len(of.texts) + i) for i in (lo, hi))
+        if (last - first).sum() > MOST_HITS and hi - lo > 1:
+            ranges += [((lo + hi) // 2, hi), (lo, (lo + hi) // 2)]
+        elif (last > first).any():
+            found.append(full_bands(row, at, first, last - first, int(np.diff(bounds).max()), of))
+    row, item, diagonal = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((diagonal, item, row))
+    return row[order], item[order], diagonal[order]
+
+
+def full_bands(row: np.ndarray, at: np.ndarray, first: np.ndarray, times: np.ndarray, longest_text: int, of: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bands of diagonals in which the runs at `at`, each at `times` places of the benchmark, are enough."""
+    longest = max(len(t) for t in of.texts)
+    bands = longest_text + 2 * longest + 2
+    key, count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    cuts = np.searchsorted(np.cumsum(times), np.arange(MOST_HITS, times.sum() + MOST_HITS, MOST_HITS), "left") + 1
+    for a, b in zip([0, *cuts], cuts):
+        # One line for every place of the run in the benchmark.
+        n = times[a:b]
+        entry = np.repeat(first[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item = of.item[entry]
+        band = (np.repeat(at[a:b], n) - of.place[entry]) // (of.edits[item] + 1) + longest
+        new, met = np.unique((np.repeat(row[a:b], n) * len(of.texts) + item) * bands + band, return_counts=True)
+        key, back = np.unique(np.concatenate([key, new]), return_inverse=True)
+        count = np.bincount(back, np.concatenate([count, met])).astype(np.int64)
     following = np.zeros(len(key), dtype=np.int64)
     following[:-1] = np.where(key[1:] == key[:-1] + 1, count[1:], 0)
-    preceding = np.zeros(len(key), dtype=bool)
-    preceding[1:] = (key[1:] == key[:-1] + 1) & (count[1:] + following[1:] == count[1:])
     pair, band = np.divmod(key, bands)
-    row, item = np.divmod(pair, max(1, len(of.texts)))
-    # The last band of a row of neighbours was counted with the one before it.
-    enough = (count + following >= of.needed[item]) if len(key) else np.zeros(0, bool)
-    return row[enough], item[enough], band[enough] * (of.edits[item[enough]] + 1) - longest
+    row, item = np.divmod(pair, len(of.texts))
+    enough = count + following >= of.needed[item]
+    return row[enough], item[enough], (band[enough] - longest) * (of.edits[item[enough]] + 1)
 
 
 def align(data: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray, diagonal: np.ndarray, of: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,7 +199,9 @@ def find_in_texts(texts: pa.RecordBatch, of: Passages) -> list[list[dict]]:
     row, item, diagonal = candidates(data, bounds, of)
     if not len(row):
         return found
-    edits, begin, end = align(data, bounds[row], bounds[row + 1], item, diagonal, of)
+    pieces = [slice(a, a + MOST_REGIONS) for a in range(0, len(row), MOST_REGIONS)]
+    aligned = [align(data, bounds[row[p]], bounds[row[p] + 1], item[p], diagonal[p], of) for p in pieces]
+    edits, begin, end = (np.concatenate(x) for x in zip(*aligned))
     good = edits <= of.edits[item]
     places = np.flatnonzero(keep)
     # Characters, not bytes, before every place: a character's later bytes are 10xxxxxx.
@@ -205,16 +237,19 @@ def find_passages(df: DataFrame, benchmark: DataFrame, edit_rate: float = 0.07,
     found each.  Null and empty texts have no leak, nor has any text if the
     benchmark is empty.  An existing column `leaks` is replaced.
 
-    The index of the benchmark goes to all executors in parts of PASS_BYTES,
-    each with a scan of its own, so any size of benchmark fits.
+    The benchmark is indexed on the driver and sent to all executors, in
+    parts of PASS_BYTES of text.  With several parts the documents are
+    written after each one, so only one part is held at a time.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", "text")
     parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PASS_BYTES) + 1
-    out: list[Column] = []
+    df = df.withColumn("leaks", F.array().cast("array<struct<item_id:long,start:long,end:long,edits:long>>"))
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().to_pydict()
         index = index_passages([-1 if i is None else i for i in rows["item_id"]], rows["text"], edit_rate)
         shared = df.sparkSession.sparkContext.broadcast(index)
-
-        out.append(search_for(shared)(F.lower(text)))
-    return df.withColumn("leaks", F.concat(*out))
+        df = df.withColumn("leaks", F.concat("leaks", search_for(shared)(F.lower(text))))
+        if parts > 1:
+            df = stored(df, "searched")
+            shared.unpersist()
+    return df
