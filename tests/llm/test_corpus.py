@@ -8,8 +8,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +73,14 @@ def test_repeats_are_removed_as_by_a_plain_count(spark, window):
     assert {r.doc_id: (r.n_words, r.n_removed, hashlib.sha256(r.kept.encode()).hexdigest()) for r in found} == brute.without_repeats(texts(), window)
 
 
+def test_no_group_of_hashes_gets_all_lists_of_texts(spark):
+    """The lists of texts that blocks send along are spread over the groups."""
+    rows = [(i, i, " ".join(words(i, 60))) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc long, digest long, text string").repartition(50)
+    lists = passages.sent_blocks(df, 35, 40).where("texts IS NOT NULL").groupBy("group").count().collect()
+    assert sum(r["count"] for r in lists) == 50 and max(r["count"] for r in lists) <= 10
+
+
 def test_vectors_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LEAF", 32)
     monkeypatch.setattr(vectors, "PART", 16)
@@ -130,6 +141,17 @@ def test_texts_in_no_known_language_go(spark):
     assert found == {i: ("en", "fr")[i % 2] for i in range(80)}
 
 
+def test_a_language_left_out_of_the_labels_goes(spark, data_root):
+    """Of each language's documents, unlabelled while the others are labelled, nearly all go and of the others nearly none."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("text RLIKE '[a-z]'")
+    size = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    for out in ("de", "es"):
+        hidden = docs.withColumn("n_chars", (F.col("lang") == out).cast("long")).withColumn("lang", F.when(F.col("lang") != out, F.col("lang")))
+        left = {r.n_chars: r["count"] for r in corpus_pipeline.keep_languages(spark, hidden, "").groupBy("n_chars").count().collect()}
+        assert left.get(1, 0) < 0.15 * size[out]
+        assert left[0] >= 0.995 * (sum(size.values()) - size[out])
+
+
 def test_code_lengths_are_those_of_complete_distributions(spark):
     """In every context the shares of all 256 byte values add up to one."""
     known = spark.createDataFrame([("x", "abcab cab é"), ("y", "bcabca")], "lang string, text string")
@@ -154,6 +176,41 @@ def test_benchmark_passages_with_and_without_edits(spark):
     assert contamination.find_passages(frame(spark, rows), items.where("false")).where("size(leaks) > 0").count() == 0
 
 
+def test_counting_some_items_at_a_time_finds_the_same(spark, monkeypatch):
+    """Many items share a phrase that a text repeats; the benchmark is searched for at once and in several parts."""
+    phrase = "the quick brown fox jumps over the lazy dog "
+    items = [(i, phrase + " ".join(words(i, 12))) for i in range(60)] + [(99, "ab" * 40)]
+    rows = {1: phrase * 5, 2: phrase + " ".join(words(7, 12)) + " and " + phrase + " ".join(words(8, 12)), 3: "ab" * 200, 4: None}
+    index = contamination.index_passages(*map(list, zip(*items)), 0.07)
+    search = lambda: contamination.find_in_texts(pa.RecordBatch.from_arrays([pa.array(rows.values())], ["text"]), index)
+    whole = search()
+    assert [x["item_id"] for x in whole[1]] == [7, 8] and whole[2] and not whole[0]
+    monkeypatch.setattr(contamination, "MOST_HITS", 50)
+    monkeypatch.setattr(contamination, "MOST_REGIONS", 3)
+    assert search() == whole
+    monkeypatch.setattr(contamination, "PASS_BYTES", 2000)
+    found = contamination.find_passages(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: sorted(x.asDict().items() for x in r.leaks) for r in found} == {i: sorted(x.items() for x in of) for i, of in zip(rows, whole)}
+
+
+def test_memory_does_not_grow_with_the_items_that_share_a_phrase():
+    """In processes of their own: a long document that repeats a phrase of 500 or 2000 items."""
+    code = """
+import resource, sys
+import numpy as np, pyarrow as pa
+from wattline.llm import contamination
+phrase = "the quick brown fox jumps over the lazy dog "
+letters = np.random.default_rng(1).integers(97, 123, (int(sys.argv[1]), 60)).astype(np.uint8)
+index = contamination.index_passages(list(range(len(letters))), [phrase + x.tobytes().decode() for x in letters], 0.07)
+used = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+before = used()
+contamination.find_in_texts(pa.RecordBatch.from_arrays([pa.array([phrase * 60])], ["text"]), index)
+print(used() - before)
+"""
+    used = [int(subprocess.run([sys.executable, "-c", code, n], capture_output=True, text=True, check=True).stdout) for n in ("500", "2000")]
+    assert max(used) < 250
+
+
 def test_pseudonyms_keep_form_and_links(spark):
     rows = {
         1: "card 4465758382889437, 4465-7583-8288-9437; not 4465758382889438", 2: "+1 (293) 555-9179 141.168.246.231", 3: "on 1984-03-07 and 29.02.2024, not 30.02.2024",
@@ -189,6 +246,16 @@ def test_pseudonyms_of_secrets_accounts_and_dates_of_any_form(spark):
     assert found[5].text.startswith("to GB") and found[5].text.endswith(" NOW") and int(found[7].text[5:7]) > 12 and found[8].text == rows[8]
 
 
+def test_words_and_code_after_the_name_of_a_secret_stay(spark):
+    """The secrets are made up for the test."""
+    clean = ["The secret: practise every day.", "token = next(it)", "the secret: donaudampfschiff", "token = tokens[10]", "password: ", "token: x1", 'token="', "secret = self.keys2.pop()"]
+    secrets = ["password: hunter2", "token=abcdefghijklmnopqrstuvwxyz", "api_key = 20250131", "secret: 7a(b1c2", "token = 'next'"]
+    rows = dict(enumerate(clean + secrets))
+    found = {r.doc_id: r for r in pseudonyms.pseudonymise(frame(spark, rows), "key").collect()}
+    assert [found[i].text for i in range(len(clean))] == clean
+    assert all(found[i].n_pseudonyms == 1 and found[i].text != rows[i] for i in range(len(clean), len(rows)))
+
+
 def test_the_permutation_reaches_every_pair_once(spark):
     pairs = spark.range(77).select(pseudonyms.permute("k", F.lit("f"), F.floor(F.col("id") / 11), F.col("id") % 11, F.lit(7), F.lit(11)).alias("p"))
     assert sorted((r.p.a, r.p.b) for r in pairs.collect()) == [(a, b) for a in range(7) for b in range(11)]
@@ -212,6 +279,26 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert (found.groupby("sequence_id").length.sum() < 256).sum() <= 1
 
 
+def test_encoding_only_new_words_takes_little_memory():
+    """In a process of its own, as a worker would: a slice of two megabytes in which no word repeats."""
+    code = """
+import resource, sys
+import numpy as np
+from wattline.llm import packing
+words = packing.WordTokens(open(sys.argv[1], encoding="utf-8").read())
+used = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+data = np.random.default_rng(1).integers(97, 123, 2 << 20).astype(np.uint8)
+data[::7] = 32
+words.encode(data[:1000], np.array([0, 1000]))
+before = used()
+ids, to = words.encode(data, np.array([0, len(data)]))
+print(used() - before)
+"""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    used = subprocess.run([sys.executable, "-c", code, path], capture_output=True, text=True, check=True).stdout
+    assert int(used) < 250
+
+
 def test_archives_are_read_back_in_order(spark):
     rows = [(1, "http://www.b.example/x", "same"), (2, "https://a.example:443/é?q#f", "same"), (3, None, None), (4, "bad url\r\nX: y", ""), (5, "http://b.example/x", "é\r\n\r\nWARC/1.1")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
@@ -239,11 +326,33 @@ def test_chats_are_read_back_and_rewriting_is_found(spark):
         turns = [(role, text or "") for c, _, role, text in rows if c == conv]
         assert chats.read_turns(r.formatted) == turns and r.rewritten_at is None
         assert [chats.unescape(r.formatted[s.text_start : s.text_end]) for s in r.spans if s.text_start is not None] == [t for role, t in turns if role == "assistant"]
+    assert chats.read_turns(chats.marked_turns([("a\\n\nb", "x")])) == [("a\\n\nb", "x")]
     last_only = lambda turns: "".join(f"[{role}]" + text * (k == len(turns) - 1) for k, (role, text) in enumerate(turns))
     rewritten = {r.conv_id: r.rewritten_at for r in chats.format_chats(df, last_only).collect()}
     assert rewritten == {1: 1, 2: None, 3: 1}
 
 
+def test_rewriting_in_a_long_conversation_is_found():
+    """The template changes its first line once there are 40 turns."""
+    late = lambda turns: ("long\n" if len(turns) > 40 else "short\n") + chats.marked_turns(turns)
+    turns = [("assistant", f"t{i}") for i in range(60)]
+    assert chats.turn_spans(late, turns)[1:] == ([], 40)
+    assert chats.turn_spans(chats.marked_turns, turns) == chats.turn_spans(chats.marked_turns, turns, appends=True)
+
+
+def test_long_white_space_has_the_same_tokens(monkeypatch):
+    import re
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        encoder = token_counts.SpanEncoder(f.read())
+    assert encoder.ends(" " * 1_000_000 + "\n" * 1_000_000 + "x")[-1] == 2_000_001
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("10000", "3")))
+    pick = random.Random(8)
+    for _ in range(300):
+        text = "".join(pick.choice(["  ", "\n", " ", "\t ", "\u3000", "\x1c", "ab", "7", "é!", "   \n\n"]) for _ in range(30))
+        assert encoder.ids(text).tolist() == encoder.encoding.encode(text)
+
+
 def test_tokens_are_counted_once_whatever_the_rule(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     df = spark.createDataFrame([("src", "First line\n\nthird é line\n"), (None, None), ("a", "")], "source string, text string")

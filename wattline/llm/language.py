@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.texts import row_slices, text_bytes
@@ -42,19 +42,24 @@ class ContextTrees:
     bits: np.ndarray
 
 
-def count_grams(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    """(lang, gram, n): runs of ORDER + 1 bytes, as a number, in a sample of the texts."""
+def sample_texts(labelled: DataFrame, texts_per_language: int, seed: int) -> DataFrame:
+    """(lang, text): at most so many texts of each language."""
     # Twice the rows needed, so that few are sorted however large the table is.
     known = {r["lang"]: r["count"] for r in labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()}
     shares = {lang: min(1.0, 2 * texts_per_language / n) for lang, n in known.items()}
-    sample = (
-        labelled.sampleBy("lang", shares, seed=1)
+    return (
+        labelled.sampleBy("lang", shares, seed=seed)
         .where("lang IS NOT NULL AND length(text) > 0")
-        .withColumn("pick", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
+        .withColumn("pick", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(seed)))))
         .where(F.col("pick") <= texts_per_language)
-        .select("lang", F.concat(F.lit(LEAD), "text").alias("text"))
+        .select("lang", "text")
     )
 
+
+def count_grams(labelled: DataFrame, texts_per_language: int) -> DataFrame:
+    """(lang, gram, n): runs of ORDER + 1 bytes, as a number, in a sample of the texts."""
+    sample = sample_texts(labelled, texts_per_language, 1).withColumn("text", F.concat(F.lit(LEAD), "text"))
+
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
             names = batch.column("lang").to_pylist()
@@ -201,3 +206,25 @@ def identify_language(df: DataFrame, trees: ContextTrees, text: str = "text") ->
     scored = F.when(F.col(text).rlike(r"\p{L}"), F.concat(F.lit(LEAD), F.col(text)))
     found = df.withColumn("lang_pred", shortest(scored))
     return found.withColumns({name: F.col("lang_pred")[name] for name in ("score", "bits_per_byte", "lang_pred")})
+
+
+def longest_codes(labelled: DataFrame, trees: ContextTrees, share: float = 0.99, texts_per_language: int = 1000) -> dict[str, float]:
+    """The bits per byte that `share` of each language's labelled texts stay below.
+
+    Measured on at most `texts_per_language` texts of each, others than most
+    of those the trees were learned from.
+    """
+    scored = identify_language(sample_texts(labelled, texts_per_language, 2), trees).where("lang = lang_pred")
+    return {r["lang"]: r["bits"] for r in scored.groupBy("lang").agg(F.percentile_approx("bits_per_byte", share, 10_000).alias("bits")).collect()}
+
+
+def in_known_language(usual: dict[str, float], text: str = "text", margin: float = 1.5, spare_bits: int = 300) -> Column:
+    """Whether a text that `identify_language` has marked is in the language found.
+
+    Its code may be `margin` times as long as those of `longest_codes`, and
+    `spare_bits` longer: a short text may hold a number or a key that is in
+    no language.
+    """
+    limits = F.create_map(*[F.lit(x) for pair in usual.items() for x in pair]) if usual else F.lit(None).cast("map<string,double>")
+    size = F.octet_length(text)
+    return F.coalesce(F.col("bits_per_byte") * size <= limits[F.col("lang_pred")] * margin * size + spare_bits, F.lit(False))

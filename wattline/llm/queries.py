@@ -140,4 +140,4 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         kind = pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
         return pa.array(rows, kind)
 
-    return chats.format_chats(turns).select("conv_id", digests("formatted", "spans").alias("d")).select("conv_id", "d.*")
+    return chats.format_chats(turns, appends=True).select("conv_id", digests("formatted", "spans").alias("d")).select("conv_id", "d.*")
