@@ -204,7 +204,8 @@ def identify_language(df: DataFrame, trees: ContextTrees, text: str = "text") ->
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(rate, from_pandas=True)], ["lang_pred", "score", "bits_per_byte"])
 
     scored = F.when(F.col(text).rlike(r"\p{L}"), F.concat(F.lit(LEAD), F.col(text)))
-    found = df.withColumn("lang_pred", shortest(scored))
+    # Nondeterministic only to keep Spark from scoring every text again for each filter on the result.
+    found = df.withColumn("lang_pred", shortest.asNondeterministic()(scored))
     return found.withColumns({name: F.col("lang_pred")[name] for name in ("score", "bits_per_byte", "lang_pred")})
 
 
