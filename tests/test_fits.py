@@ -1,5 +1,7 @@
 """Grouped fits against brute-force NumPy solutions on rows built here."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +70,51 @@ def test_elastic_net_is_the_minimiser(spark):
     assert values[-1] == pytest.approx(best, rel=1e-9)
 
 
+def _least(X, y):
+    """Minimiser over both coefficients by trying every choice of signs."""
+    s, sy = X.std(axis=0), y.std()
+    z = (X - X.mean(axis=0)) / s
+    q, r = z.T @ z / len(y) + 0.06 / sy * np.eye(2), z.T @ (y - y.mean()) / len(y)
+    best = (0.0, np.zeros(2))
+    for sign in itertools.product([-1, 0, 1], repeat=2):
+        on = np.flatnonzero(sign)
+        w = np.zeros(2)
+        w[on] = np.linalg.solve(q[np.ix_(on, on)], r[on] - 0.24 * np.array(sign)[on])
+        if (np.sign(w) == sign).all():
+            best = min(best, (w @ q @ w / 2 - r @ w + 0.24 * np.abs(w).sum(), w), key=lambda v: v[0])
+    return best[1] / s
+
+
+def test_elastic_net_of_nearly_equal_features(spark):
+    # Labels around 10,000 make the penalty too weak to part the features quickly.
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=200)
+    near = np.column_stack([x, x + rng.normal(size=200) * 0.01])
+    y = 10_000 + 5_000 * x + rng.normal(size=200) * 100
+    equal = np.column_stack([x, x])
+    groups = {1: (near, y), 2: (near * [1, -1], y), 3: (equal, y), 4: (near[:, :1], x)}
+    got = {r.g: r for r in ls.fit_grouped(_frame(spark, groups), ["g"], method="elastic_net").collect()}
+    for g in (1, 2):
+        np.testing.assert_allclose(got[g].coefficients, _least(*groups[g]), rtol=1e-3)
+    np.testing.assert_allclose(got[3].coefficients, [got[3].coefficients[0]] * 2, rtol=1e-3)
+    assert got[4].n_rows == 200
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_exact_steps_reach_the_minimum_from_anywhere(seed):
+    rng = np.random.default_rng(seed)
+    k = int(rng.integers(1, 9))
+    base = rng.normal(size=(k, int(rng.integers(1, k + 2))))
+    q = base @ base.T + 10.0 ** -rng.integers(1, 9) * np.eye(k)
+    problem = ls.Penalised(q, rng.normal(size=k) * 5, 0.5)
+    w, values = problem.finish(rng.normal(size=k) * rng.integers(0, 2, k))
+    assert all(a > b for a, b in zip(values, values[1:]))
+    slope = q @ w - problem.r
+    # At the minimum every slope is balanced by the penalty.
+    np.testing.assert_allclose(slope[w != 0], -0.5 * np.sign(w[w != 0]), atol=1e-4)
+    assert (np.abs(slope[w == 0]) <= 0.5 + 1e-4).all()
+
+
 def test_simple_fits_and_errors(spark):
     rows = [(1, float(x), 2.0 * x + 1.0 + (0.5 if x % 2 else -0.5)) for x in range(10)] + [(2, 1.0, float(v)) for v in range(5)]
     df = spark.createDataFrame(rows, "g bigint, x double, y double")

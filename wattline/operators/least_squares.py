@@ -5,7 +5,7 @@ count, means and co-moments of its features and label.  Every task reduces
 its rows to one such record per group, and the records are merged in two
 steps: a hot group holding a third of all rows costs one small record per
 task, never one task holding the group.  NumPy solves the k-by-k normal
-equations or runs coordinate descent on the merged record.
+equations or the elastic net on the merged record.
 
 Single-feature fits have closed forms and stay entirely in Spark SQL.
 """
@@ -13,6 +13,8 @@ Single-feature fits have closed forms and stay entirely in Spark SQL.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -171,53 +173,105 @@ def solve_elastic_net(
     cov: np.ndarray,
     lam: float = ELASTIC_NET_LAMBDA,
     alpha: float = ELASTIC_NET_ALPHA,
-    tol: float = 1e-12,
-    max_iter: int = 100_000,
 ) -> tuple[np.ndarray, float, list[float]]:
     """Exact minimiser of the standardised elastic-net objective.
 
     Minimises (1/2n) sum r^2 + lam*alpha*sum s_j |b_j|
-    + (lam*(1-alpha)/(2 s_y)) * sum (s_j b_j)^2 by cyclic coordinate descent
-    on the correlation matrix, with the intercept unpenalised.  Returns the
-    coefficients, intercept and the objective after every sweep.
+    + (lam*(1-alpha)/(2 s_y)) * sum (s_j b_j)^2 on the correlation matrix,
+    with the intercept unpenalised.  Returns the coefficients, intercept and
+    the objective after every sweep or step.
     """
     k = len(mean) - 1
     s = _scales(mean, cov)
     sy = s[k]
     beta = np.zeros(k)
-    history: list[float] = []
-    if k == 0 or sy == 0:
-        return beta, float(mean[k]), history
-    sx = s[:k]
-    live = np.flatnonzero(sx > 0)
-    if live.size == 0:
-        return beta, float(mean[k]), history
-    sl = sx[live]
-    corr = cov[:k, :k][np.ix_(live, live)] / np.outer(sl, sl)
-    r = cov[:k, k][live] / sl
-    l1 = lam * alpha
-    l2 = lam * (1 - alpha) / sy
-    w = np.zeros(live.size)
-    var_y = cov[k, k]
-
-    def objective(w):
-        return 0.5 * (var_y - 2 * w @ r + w @ corr @ w) + l1 * np.abs(w).sum() + 0.5 * l2 * (w @ w)
-
-    for _ in range(max_iter):
-        biggest = 0.0
-        for j in range(live.size):
-            rho = r[j] - corr[j] @ w + corr[j, j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (corr[j, j] + l2)
-            biggest = max(biggest, abs(new - w[j]))
-            w[j] = new
-        history.append(float(objective(w)))
-        if biggest <= tol * max(1.0, np.abs(w).max()):
-            break
-    else:
-        raise RuntimeError(f"the elastic net did not converge in {max_iter} sweeps")
+    live = np.flatnonzero(s[:k] > 0)
+    if live.size == 0 or sy == 0:
+        return beta, float(mean[k]), []
+    sl = s[live]
+    problem = Penalised(
+        cov[:k, :k][np.ix_(live, live)] / np.outer(sl, sl) + lam * (1 - alpha) / sy * np.eye(live.size),
+        cov[:k, k][live] / sl,
+        lam * alpha,
+    )
+    # Sweeps find most coefficients that are not zero; the steps end exactly.
+    w, history = problem.sweep(np.zeros(live.size), SWEEPS)
+    w, steps = problem.finish(w)
     beta[live] = w / sl
     intercept = float(mean[k] - beta @ mean[:k])
-    return beta, intercept, history
+    return beta, intercept, [float(cov[k, k] / 2 + v) for v in history + steps]
+
+
+# Sweeps over all coefficients before the exact steps begin.
+SWEEPS = 100
+# A step must lower the objective by this share of it to count as one.
+ROUNDING = 1e-15
+
+
+@dataclass(frozen=True)
+class Penalised:
+    """The function w'qw / 2 - r'w + l1 * sum |w_j| of a vector w, q positive semidefinite."""
+
+    q: np.ndarray
+    r: np.ndarray
+    l1: float
+
+    def value(self, w: np.ndarray) -> float:
+        return float(w @ (self.q @ w) / 2 - self.r @ w + self.l1 * np.abs(w).sum())
+
+    def sweep(self, w: np.ndarray, most: int, tol: float = 1e-12) -> tuple[np.ndarray, list[float]]:
+        """Minimise over one coefficient after the other, at most `most` times over all."""
+        w, values = w.copy(), []
+        for _ in range(most):
+            biggest = 0.0
+            for j in range(len(w)):
+                rho = self.r[j] - self.q[j] @ w + self.q[j, j] * w[j]
+                new = np.sign(rho) * max(abs(rho) - self.l1, 0.0) / self.q[j, j]
+                biggest = max(biggest, abs(new - w[j]))
+                w[j] = new
+            values.append(self.value(w))
+            if biggest <= tol * max(1.0, np.abs(w).max()):
+                break
+        return w, values
+
+    def finish(self, w: np.ndarray) -> tuple[np.ndarray, list[float]]:
+        """Go from `w` to the minimiser in a finite number of steps.
+
+        With the signs of the coefficients given, the minimiser solves a
+        linear system.  A step goes there, or to the lowest point on the way
+        at which a coefficient becomes zero.  Where no step is lower, the zero
+        coefficient with the steepest slope joins, until none has a slope
+        beyond the penalty.  Every step lowers the value, so no choice of
+        signs comes back, however alike the features are.
+        """
+        sign, low, values, joined = np.sign(w), self.value(w), [], False
+        while True:
+            on = np.flatnonzero(sign)
+            if on.size:
+                target = np.zeros_like(w)
+                target[on] = np.linalg.lstsq(self.q[np.ix_(on, on)], self.r[on] - self.l1 * sign[on], rcond=None)[0]
+                point = min(self._stops(w, target), key=self.value)
+                if self.value(point) < low - ROUNDING * abs(low):
+                    w, low, joined = point, self.value(point), False
+                    sign = np.sign(w)
+                    values.append(low)
+                    continue
+            slope = self.q @ w - self.r
+            excess = np.where(w == 0, np.abs(slope) - self.l1, 0.0)
+            j = int(excess.argmax())
+            if joined or excess[j] <= 0:
+                return w, values
+            sign = np.sign(w)
+            sign[j], joined = -np.sign(slope[j]), True
+
+    @staticmethod
+    def _stops(w: np.ndarray, target: np.ndarray) -> Iterator[np.ndarray]:
+        """The target, and every point on the line to it at which a coefficient becomes zero."""
+        yield target
+        for j in np.flatnonzero(w * target < 0):
+            point = w + (target - w) * (w[j] / (w[j] - target[j]))
+            point[j] = 0.0
+            yield point
 
 
 def _fit_schema(keys_schema: T.StructType) -> T.StructType:
@@ -288,8 +342,8 @@ def objective_history(
     lam: float = ELASTIC_NET_LAMBDA,
     alpha: float = ELASTIC_NET_ALPHA,
 ) -> DataFrame:
-    """Objective value after every coordinate-descent sweep of each group's
-    elastic-net fit.  Columns: keys..., iteration (1-based), objective."""
+    """Objective value after every sweep and step of each group's elastic-net fit.
+     Columns: keys..., iteration (1-based), objective."""
     gathered = gathered_moments(partial_moments(df, keys, features, label), keys)
     schema = T.StructType(
         [df.schema[k] for k in keys]
