@@ -19,7 +19,7 @@ from wattline.plans import jobs, metric_store, outlook, readings, shared
 from wattline.plans import submissions as sub
 from wattline.plans import training as tr
 from wattline.session import checkpoint_root, work_dir
-from wattline.sources import delimited, libsvm
+from wattline.sources import delimited, exchange, libsvm
 from wattline.sources.tables import Tables
 
 UTC = dt.timezone.utc
@@ -32,6 +32,19 @@ PV_SUM_START = dt.datetime(2025, 3, 1, tzinfo=UTC)
 EVENT_TYPE = "purchase"
 EVENTS_START = dt.datetime(2024, 1, 8)
 
+# The file dialect of the partner system that readings are exchanged with.
+PARTNER = exchange.Dialect(
+    encoding="UTF-16",
+    separator=";",
+    quote="'",
+    escape="\\",
+    null="NULL",
+    nan="nan",
+    infinity="oo",
+    negative_infinity="-oo",
+    timestamps="dd.MM.yyyy HH:mm:ss.SSSSSS",
+)
+
 
 def _ul(spark: SparkSession, base: str):
     t = Tables(spark, base)
@@ -367,6 +380,16 @@ def readings_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def readings_file_exchange(
+    spark: SparkSession, base: str, root: str | None = None, dialect: exchange.Dialect = PARTNER
+) -> DataFrame:
+    """The merged readings, written as files in a partner's dialect and read back typed."""
+    merged = readings.merge(Tables(spark, base).readings)
+    path = f"{root or work_dir(spark, 'exchange')}/readings"
+    exchange.write_files(merged, path, dialect)
+    return exchange.read_files(spark, path, merged.schema, dialect)
+
+
 def validate_readings(spark: SparkSession, base: str) -> DataFrame:
     """Usable readings in normalised units; rejects written to quarantine."""
     t = Tables(spark, base)
