@@ -86,3 +86,36 @@ def test_open_quotes_and_the_field_limit(spark):
     recs = {r.line_no: r for r in delimited.records(_uploads(spark, [(1, False, 1)]), _lines(spark, files), delimited.DIALECT).collect()}
     assert list(recs[1].cells) == ["a", '"b\\'] and list(recs[4].cells) == ["a", "b\nc\\\nd"]
     assert recs[2].well_formed and len(recs[2].cells[1]) == 1_000_000 and not recs[3].well_formed
+
+
+def test_quote_and_escape_are_settings(spark):
+    # Made-up lines in two dialects: an apostrophe escaped by ^, and a quote doubled inside quotes.
+    u = _uploads(spark, [(1, False, 1)])
+    own = _lines(spark, {1: ["a,b,c", "'x,^'y',\"2\",", "'open,^"]})
+    got = {r.line_no: list(r.cells) for r in delimited.records(u, own, delimited.ReaderOptions(quote="'", escape="^")).collect()}
+    assert got == {1: ["a", "b", "c"], 2: ["x,'y", '"2"', None], 3: ["'open,^"]}
+    doubled = _lines(spark, {1: ['a,b', '"x ""y"", z",1', '"",""""']})
+    got = {r.line_no: list(r.cells) for r in delimited.records(u, doubled, delimited.ReaderOptions(escape='"')).collect()}
+    assert got == {1: ["a", "b"], 2: ['x "y", z', "1"], 3: ["", '"']}
+
+
+def test_one_cell_changes_a_type(spark):
+    # Made-up columns, each with one cell that decides its type.
+    columns = {
+        "bigint": ["007", "+9223372036854775807", "n/a"],
+        "double": ["1", "9223372036854775808", " -Inf "],
+        "date": ["2024-02-29", "", "2025-01-01"],
+        "timestamp": ["2024-02-29", "2025-03-30 02:30:00", "n/a"],
+        "string": ["2025-01-01", "2025-02-29", "2025-01-01"],
+        "string ": ["1", "2025-01-01", "3"],
+        "string  ": ["", "n/a", " "],
+    }
+    lines = [",".join(columns), *map(",".join, zip(*columns.values()))]
+    got = delimited.inferred_types(_uploads(spark, [(1, True, 1)]), _lines(spark, {1: lines})).collect()
+    assert {r.name: r.type for r in got} == {name: name.strip() for name in columns}
+    assert {r.name: r.n_values for r in got}["string  "] == 0
+    german = delimited.Markers(null=("-",), date="dd.MM.yyyy", timestamp="dd.MM.yyyy HH:mm")
+    got = delimited.inferred_types(
+        _uploads(spark, [(1, False, 1)]), _lines(spark, {1: ["30.01.2025,30.01.2025 07:05,n/a", "-,31.01.2025,-"]}), german
+    ).collect()
+    assert [r.type for r in sorted(got)] == ["date", "timestamp", "string"]

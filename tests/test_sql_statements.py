@@ -4,7 +4,7 @@ import pytest
 
 from tests.sqlcheck import compare, duck
 from wattline import queries as Q
-from wattline.plans import jobs, metric_store, readings, shared, submissions
+from wattline.plans import exports, jobs, metric_store, readings, shared, submissions
 from wattline.sources import delimited
 
 CASES = {
@@ -15,6 +15,8 @@ CASES = {
     "csv_failfast_check": delimited.FAILFAST_SQL,
     "csv_dialect_scan": delimited.DIALECT_SCAN_SQL,
     "csv_typed_scan": delimited.TYPED_SCAN_SQL,
+    "csv_inferred_types": delimited.INFERRED_TYPES_SQL,
+    "upload_series_check": exports.SERIES_CHECK_SQL,
     "validate_submissions": submissions.VALIDATE_SUBMISSIONS_SQL,
     "position_check": submissions.POSITION_CHECK_SQL,
     "select_by_position": submissions.SELECT_BY_POSITION_SQL,

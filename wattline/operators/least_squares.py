@@ -381,14 +381,14 @@ def simple_moments(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     )
 
 
-def _is_constant(var: Column, mean: Column) -> Column:
+def is_constant(var: Column, mean: Column) -> Column:
     return var <= F.lit(CONSTANT_TOLERANCE) * F.greatest(mean * mean, F.lit(1e-300))
 
 
 def simple_ols(moments: DataFrame) -> DataFrame:
     """Adds coefficient and intercept of y on x; a constant x gets 0."""
     slope = F.when(
-        _is_constant(F.col("var_x"), F.col("mean_x")), F.lit(0.0)
+        is_constant(F.col("var_x"), F.col("mean_x")), F.lit(0.0)
     ).otherwise(F.col("cov_xy") / F.col("var_x"))
     return moments.withColumn("coefficient", slope).withColumn(
         "intercept", F.col("mean_y") - F.col("coefficient") * F.col("mean_x")
@@ -412,7 +412,7 @@ def simple_elastic_net(
         / sx
     )
     slope = F.when(
-        _is_constant(F.col("var_x"), F.col("mean_x")) | _is_constant(F.col("var_y"), F.col("mean_y")),
+        is_constant(F.col("var_x"), F.col("mean_x")) | is_constant(F.col("var_y"), F.col("mean_y")),
         F.lit(0.0),
     ).otherwise(raw)
     return moments.withColumn("coefficient", slope).withColumn(
@@ -440,7 +440,7 @@ def error_metrics(scored: DataFrame, keys: list[str], label: str, prediction: st
         F.avg(label).alias("mean_label"),
     )
     r2 = F.when(
-        _is_constant(F.col("var_label"), F.col("mean_label")), F.lit(None).cast("double")
+        is_constant(F.col("var_label"), F.col("mean_label")), F.lit(None).cast("double")
     ).otherwise(F.lit(1.0) - F.col("mse") / F.col("var_label"))
     return m.select(*keys, "n_rows", "mse", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
 

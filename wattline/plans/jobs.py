@@ -311,6 +311,11 @@ def read_registry(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("model_key")
 
 
+def write_meter_models(models: DataFrame, path: str) -> None:
+    """Store each meter's model, replacing an earlier one of the same meter."""
+    _replace(models.withColumn("meter", F.col("meter_id")), "meter").parquet(path)
+
+
 def write_records(records: DataFrame, path: str) -> None:
     """Job records as JSON, one folder per record path, replaced on rewrite."""
     _replace(records.withColumn("record_key", F.sha2("record_path", 256)), "record_key").json(path)

@@ -135,7 +135,8 @@ def select_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Label and feature cells of every well-formed record of runnable uploads.
 
     Columns: upload_id, line_no, label_text, feature_texts, label_position,
-    positions, algo_type, perform_type, horizon.  Every record carries its
+    positions, algo_type, perform_type, horizon, first_text (the record's
+    first cell, where exports have the time).  Every record carries its
     file's width and form, joined to the lines once, so the range check of
     the typed positions is a row-level filter and the files are read once.
     """
@@ -150,6 +151,7 @@ def select_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         "algo_type",
         "perform_type",
         "horizon",
+        F.get("cells", F.lit(0)).alias("first_text"),
     )
 
 
@@ -173,11 +175,12 @@ def parsed_rows(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return assemble_features(cast_label(select_cells(uploads, lines)))
 
 
-def prepare(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def prepare(uploads: DataFrame, lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Training set of every runnable regression submission.
 
     Columns: upload_id, line_no, label, features, perform_type, horizon,
-    n_features.  Rows with an unusable label or feature are left out.
+    n_features, and those of `select_cells` named by `carry`.  Rows with an
+    unusable label or feature are left out.
     """
     p = parsed_rows(uploads, lines).filter(
         (F.col("algo_type") == ALGORITHM) & F.col("label_ok") & F.col("features_ok")
@@ -190,6 +193,7 @@ def prepare(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         "perform_type",
         "horizon",
         F.size("positions").alias("n_features"),
+        *carry,
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import least_squares as ls
-from wattline.plans import jobs, metric_store, outlook, readings, shared
+from wattline.plans import exports, jobs, metric_store, outlook, readings, shared
 from wattline.plans import submissions as sub
 from wattline.plans import training as tr
 from wattline.session import checkpoint_root, work_dir
@@ -98,6 +98,24 @@ def csv_typed_scan(spark: SparkSession, base: str) -> DataFrame:
     return delimited.typed_cells(*_ul(spark, base))
 
 
+def csv_inferred_types(spark: SparkSession, base: str) -> DataFrame:
+    """The narrowest type of every column of every uploaded file, from all its cells."""
+    return delimited.inferred_types(*_ul(spark, base))
+
+
+def upload_series_check(spark: SparkSession, base: str) -> DataFrame:
+    """Uploaded meter exports compared with the stored readings of their meter."""
+    t = Tables(spark, base)
+    return exports.compare_with_series(t.uploads, t.upload_lines, t.readings, t.meters)
+
+
+def meter_weather_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One weather-to-power model per meter from all its exports, saved in place of its earlier one."""
+    models = exports.weather_models(*_ul(spark, base)).checkpoint()
+    jobs.write_meter_models(models, f"{root or work_dir(spark, 'weather')}/models")
+    return models
+
+
 # ---- submissions and training sets --------------------------------------------
 
 

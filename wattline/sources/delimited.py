@@ -25,12 +25,15 @@ Reader semantics:
 
 from __future__ import annotations
 
+import re
 import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.clock import DATE, TIMESTAMP, written_time
+from wattline.functions.numbers import INTEGER_SYNTAX, ascii_trim, is_number_text
 from wattline.operators.joins import fits_broadcast, keyed_join, measured_bytes
 
 
@@ -42,12 +45,16 @@ class ReaderOptions:
     trim: remove spaces and tabs around unquoted fields (empty -> null).
     max_columns / max_chars: a record with more fields, or a field with more
     characters, is malformed.
+    quote / escape: the characters around a field that holds separators, and
+    before a quote inside it.  They may be the same.
     """
 
     comment: str | None = None
     trim: bool = False
     max_columns: int | None = None
     max_chars: int | None = None
+    quote: str = '"'
+    escape: str = "\\"
 
 
 PLAIN = ReaderOptions()
@@ -60,45 +67,43 @@ def separator(delimiter_code: Column) -> Column:
     return F.when(delimiter_code == 2, F.lit(";")).otherwise(F.lit(","))
 
 
-def _field_pattern(sep: str) -> str:
-    # A field: runs of characters other than the separator and '"', or a
-    # quoted section with backslash escapes (possibly unterminated at the end
-    # of the line).  Possessive quantifiers keep long quoted cells linear.
-    s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    field = r'(?:[^' + s + r'"]++|"(?:[^"\\]++|\\(?s:.))*+(?:"|\\?\z))*+'
+def _field_pattern(sep: str, opts: ReaderOptions) -> str:
+    # A field: runs of characters other than the separator and the quote, or a
+    # quoted section with escapes (possibly unterminated at the end of the
+    # line).  Possessive quantifiers keep long quoted cells linear.
+    s, q, e = re.escape(sep), re.escape(opts.quote), re.escape(opts.escape)
+    if opts.quote == opts.escape:
+        inside, end = rf"[^{q}]++|{q}{q}", rf"{q}|\z"
+    else:
+        inside, end = rf"[^{q}{e}]++|{e}(?s:.)", rf"{q}|{e}?\z"
     # Every match starts with a separator: the line is prefixed with one, so
     # no match is ever empty and empty fields are never skipped.
-    return s + "(" + field + ")"
+    return rf"{s}((?:[^{s}{q}]++|{q}(?:{inside})*+(?:{end}))*+)"
 
 
-_COMMA = _field_pattern(",")
-_SEMI = _field_pattern(";")
-
-
-def split_fields(line: Column, sep: Column) -> Column:
+def split_fields(line: Column, sep: Column, opts: ReaderOptions = PLAIN) -> Column:
     """Raw fields of a line (quotes still in place), as array<string>."""
-    return F.when(
-        sep == ";", F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_SEMI), 1)
-    ).otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA), 1))
+    fields = {s: F.regexp_extract_all(F.concat(F.lit(s), line), F.lit(_field_pattern(s, opts)), 1) for s in ";,"}
+    return F.when(sep == ";", fields[";"]).otherwise(fields[","])
 
 
-def _unquote(f: Column) -> Column:
-    wrapped = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+def _unquote(f: Column, opts: ReaderOptions) -> Column:
+    wrapped = (F.length(f) >= 2) & f.startswith(opts.quote) & f.endswith(opts.quote)
     inner = F.substr(f, F.lit(2), F.length(f) - 2)
-    return F.when(wrapped, F.replace(inner, F.lit('\\"'), F.lit('"')))
+    return F.when(wrapped, F.replace(inner, F.lit(opts.escape + opts.quote), F.lit(opts.quote)))
 
 
 def field_cell(f: Column, opts: ReaderOptions) -> Column:
     """Cell value of one raw field under the reader options."""
     if opts.trim:
         f = F.trim(f, F.lit(" \t"))
-    unq = _unquote(f)
+    unq = _unquote(f, opts)
     return F.when(f == "", F.lit(None).cast("string")).when(unq.isNotNull(), unq).otherwise(f)
 
 
 def tokenize(line: Column, sep: Column, opts: ReaderOptions = PLAIN) -> Column:
     """Cells of a line as array<string>, following the reader semantics."""
-    return F.transform(split_fields(line, sep), lambda f: field_cell(f, opts))
+    return F.transform(split_fields(line, sep, opts), lambda f: field_cell(f, opts))
 
 
 def oversized(cells: Column, opts: ReaderOptions) -> Column:
@@ -246,9 +251,9 @@ def records(
     )
 
 
-def header_names(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def header_names(uploads: DataFrame, lines: DataFrame, opts: ReaderOptions = PLAIN) -> DataFrame:
     """Column names by position: header fields, or '_c<position-1>'."""
-    heads = file_heads(uploads, lines)
+    heads = file_heads(uploads, lines, opts)
     return heads.select(
         "upload_id", "has_header", F.posexplode("head_cells").alias("pos", "field")
     ).select(
@@ -312,41 +317,76 @@ def failfast(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-# Markers of the typed reader: values for not-a-number and infinities.
-NULL_MARKERS = ("", "n/a")
-NAN_MARKERS = ("NaN",)
-POSITIVE_INF_MARKERS = ("Inf", "+Inf", "Infinity")
-NEGATIVE_INF_MARKERS = ("-Inf", "-Infinity")
+@dataclass(frozen=True)
+class Markers:
+    """Texts that stand for values, and the patterns of dates and times in cells.
+
+    Cells are trimmed of ASCII white space first.
+    """
+
+    null: tuple[str, ...] = ("", "n/a")
+    nan: tuple[str, ...] = ("NaN",)
+    infinity: tuple[str, ...] = ("Inf", "+Inf", "Infinity")
+    negative_infinity: tuple[str, ...] = ("-Inf", "-Infinity")
+    date: str = DATE
+    timestamp: str = TIMESTAMP
+
+    def missing(self, t: Column) -> Column:
+        return t.isNull() | t.isin(*self.null)
+
+    def is_double(self, t: Column) -> Column:
+        return t.isin(*self.nan, *self.infinity, *self.negative_infinity) | is_number_text(t)
+
+    def double(self, t: Column) -> Column:
+        return (
+            F.when(self.missing(t), F.lit(None).cast("double"))
+            .when(t.isin(*self.nan), F.lit(float("nan")))
+            .when(t.isin(*self.infinity), F.lit(float("inf")))
+            .when(t.isin(*self.negative_infinity), F.lit(float("-inf")))
+            .when(is_number_text(t), t.try_cast("double"))
+        )
+
 
+def _trimmed_cells(uploads: DataFrame, lines: DataFrame, opts: ReaderOptions) -> DataFrame:
+    """upload_id, line_no, position, t: every cell of the well-formed records."""
+    cells = drop_malformed(uploads, lines, opts).select("upload_id", "line_no", F.posexplode("cells").alias("pos", "cell"))
+    return cells.select("upload_id", "line_no", (F.col("pos") + 1).cast("int").alias("position"), ascii_trim(F.col("cell")).alias("t"))
 
-def typed_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+
+def typed_cells(uploads: DataFrame, lines: DataFrame, markers: Markers = Markers(), opts: ReaderOptions = PLAIN) -> DataFrame:
     """Every cell of every well-formed record as a typed double.
 
     Columns: upload_id, line_no, position, value, bad.
     """
-    from wattline.functions.numbers import ascii_trim, is_number_text
-
-    rec = drop_malformed(uploads, lines)
-    cells = rec.select("upload_id", "line_no", F.posexplode("cells").alias("pos", "cell"))
-    t = ascii_trim(F.col("cell"))
-    value = (
-        F.when(t.isNull() | t.isin(*NULL_MARKERS), F.lit(None).cast("double"))
-        .when(t.isin(*NAN_MARKERS), F.lit(float("nan")))
-        .when(t.isin(*POSITIVE_INF_MARKERS), F.lit(float("inf")))
-        .when(t.isin(*NEGATIVE_INF_MARKERS), F.lit(float("-inf")))
-        .when(is_number_text(t), t.try_cast("double"))
+    t = F.col("t")
+    known = markers.missing(t) | markers.is_double(t)
+    return _trimmed_cells(uploads, lines, opts).select(
+        "upload_id", "line_no", "position", markers.double(t).alias("value"), (~known).alias("bad")
     )
-    known = (
-        t.isNull()
-        | t.isin(*NULL_MARKERS, *NAN_MARKERS, *POSITIVE_INF_MARKERS, *NEGATIVE_INF_MARKERS)
-        | is_number_text(t)
+
+
+def inferred_types(uploads: DataFrame, lines: DataFrame, markers: Markers = Markers(), opts: ReaderOptions = PLAIN) -> DataFrame:
+    """The narrowest type that fits all cells of each column of each file.
+
+    Columns: upload_id, position, name, type ('bigint', 'double', 'date',
+    'timestamp' or 'string') and n_values, the cells that aren't missing.  A
+    column without values is a string.  Every task keeps one small row per
+    column, which says for each type whether all cells so far fit it.
+    """
+    t = F.col("t")
+    date = written_time(t, markers.date).isNotNull()
+    fits = {
+        "bigint": t.rlike(INTEGER_SYNTAX) & t.try_cast("bigint").isNotNull(),
+        "double": markers.is_double(t),
+        "date": date,
+        "timestamp": date | written_time(t, markers.timestamp).isNotNull(),
+    }
+    found = _trimmed_cells(uploads, lines, opts).filter(~markers.missing(t)).groupBy("upload_id", "position").agg(
+        F.count("*").alias("n_values"), *[F.bool_and(fit).alias(name) for name, fit in fits.items()]
     )
-    return cells.select(
-        "upload_id",
-        "line_no",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        value.alias("value"),
-        (~known).alias("bad"),
+    kind = F.coalesce(*[F.when(F.col(name), name) for name in fits], F.lit("string"))
+    return header_names(uploads, lines, opts).join(found, ["upload_id", "position"], "left").select(
+        "upload_id", "position", "name", kind.alias("type"), F.coalesce("n_values", F.lit(0).cast("long")).alias("n_values")
     )
 
 
@@ -453,3 +493,30 @@ SELECT upload_id, line_no, position::INTEGER AS position,
        OR regexp_full_match(t, """ + SQL_NUMBER + r""")) AS bad
 FROM t
 """
+
+INFERRED_TYPES_SQL = UPLOAD_RECORDS_CTES + r"""
+, names AS (
+  SELECT upload_id, pos::INTEGER AS position,
+    CASE WHEN has_header AND head_cells[pos] IS NOT NULL AND head_cells[pos] <> '' THEN head_cells[pos]
+         ELSE '_c' || CAST(pos - 1 AS VARCHAR) END AS name
+  FROM h, range(1, width + 1) t(pos)
+),
+cells AS (
+  SELECT upload_id, generate_subscripts(cells, 1) AS position, unnest(cells) AS cell FROM r WHERE n_fields = width
+),
+t AS (
+  SELECT upload_id, position, trim(cell, """ + SQL_ASCII_SPACE + r""") AS t FROM cells
+),
+fits AS (
+  SELECT upload_id, position, count(*) AS n_values,
+    bool_and(regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL) AS whole,
+    bool_and(t IN ('NaN', 'Inf', '+Inf', 'Infinity', '-Inf', '-Infinity') OR regexp_full_match(t, """ + SQL_NUMBER + r""")) AS number,
+    bool_and(regexp_full_match(t, '\d{4}-\d\d-\d\d') AND TRY_CAST(t AS DATE) IS NOT NULL) AS date,
+    bool_and(regexp_full_match(t, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?') AND TRY_CAST(t AS TIMESTAMP) IS NOT NULL) AS time
+  FROM t WHERE t NOT IN ('', 'n/a') GROUP BY upload_id, position
+)
+SELECT upload_id, position, name,
+  CASE WHEN whole THEN 'bigint' WHEN number THEN 'double' WHEN date THEN 'date' WHEN time THEN 'timestamp' ELSE 'string' END AS type,
+  coalesce(n_values, 0) AS n_values
+FROM names LEFT JOIN fits USING (upload_id, position)
+"""
