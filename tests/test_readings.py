@@ -1,5 +1,6 @@
 """Reading and store-point jobs without a SQL statement, by brute force at sf0.01."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from wattline import queries as Q
+from wattline.plans import readings
 
 
 def _plain(v: float) -> str:
@@ -65,3 +67,21 @@ def test_reading_put_lines(spark, sf001):
         want = (f"put energy.{m.kind.strip().lower()}.value {int(r.ts.timestamp() // 1)} {_plain(r.value)} "
                 f"meter={m.meter_code.strip().upper()} unit={r.unit}")
         assert lines[(r.meter_id, r.ts)] == want
+
+
+def test_later_readings_update_their_days_only(spark, tmp_path):
+    # Made-up readings of two meters over ten days, then a revision and a new reading on single days.
+    start = dt.datetime(2025, 3, 1)
+    row = lambda i, m, day, value, later=0: (m, start + dt.timedelta(days=day), i, start + dt.timedelta(days=day, hours=later), None, value, "kW", "ok", None)
+    first = [row(10 * m + d, m, d, float(d)) for m in (1, 2) for d in range(10)]
+    later = [row(100, 1, 4, 99.0, later=1), row(101, 3, 7, 5.0), first[0]]
+    schema = "meter_id long, ts timestamp, reading_id long, received_at timestamp, clock string, value double, unit string, status string, note string"
+    files = lambda: {str(f.relative_to(tmp_path)) for f in tmp_path.rglob("*.parquet")}
+    path = f"{tmp_path}/series"
+    readings.upsert_series(spark.createDataFrame(first, schema), path)
+    before = files()
+    got = readings.upsert_series(spark.createDataFrame(later, schema), path)
+    expected = {(r[0], r[1]): r for r in first} | {(r[0], r[1]): r for r in later}
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, expected.values()))
+    day = (start - dt.datetime(1970, 1, 1)).days
+    assert {f.split("/")[1] for f in before - files()} == {f"day={day + d}" for d in (0, 4, 7)}

@@ -23,6 +23,7 @@ from wattline.operators.sequences import asof_latest
 from wattline.plans import submissions as sub
 from wattline.plans import training as tr
 from wattline.sources import delimited
+from wattline.sources.tables import replace_folders
 
 RECORD_SUFFIX = "LinearRegressionType.JSON"
 
@@ -292,19 +293,9 @@ class Batch:
 # ---- side effects: registry, job records, prediction files ---------------------
 
 
-def _replace(rows: DataFrame, key: str):
-    """A writer that replaces the folders of the keys in `rows` and no others.
-
-    One task writes each small folder; adaptive execution splits a large one
-    into several files.
-    """
-    writer = rows.hint("rebalance", key).write.mode("overwrite").partitionBy(key)
-    return writer.option("partitionOverwriteMode", "dynamic")
-
-
 def write_registry(saved: DataFrame, path: str) -> None:
     """Store the model of each path, replacing an earlier one of the same path."""
-    _replace(saved.withColumn("model_key", F.sha2("model_path", 256)), "model_key").parquet(path)
+    replace_folders(saved.withColumn("model_key", F.sha2("model_path", 256)), "model_key").parquet(path)
 
 
 def read_registry(spark, path: str) -> DataFrame:
@@ -313,12 +304,12 @@ def read_registry(spark, path: str) -> DataFrame:
 
 def write_meter_models(models: DataFrame, path: str) -> None:
     """Store each meter's model, replacing an earlier one of the same meter."""
-    _replace(models.withColumn("meter", F.col("meter_id")), "meter").parquet(path)
+    replace_folders(models.withColumn("meter", F.col("meter_id")), "meter").parquet(path)
 
 
 def write_records(records: DataFrame, path: str) -> None:
     """Job records as JSON, one folder per record path, replaced on rewrite."""
-    _replace(records.withColumn("record_key", F.sha2("record_path", 256)), "record_key").json(path)
+    replace_folders(records.withColumn("record_key", F.sha2("record_path", 256)), "record_key").json(path)
 
 
 def write_predictions(outputs: DataFrame, path: str) -> None:
@@ -328,8 +319,8 @@ def write_predictions(outputs: DataFrame, path: str) -> None:
     tells which folder (out_key) holds which out_path.
     """
     keyed = outputs.withColumn("out_key", F.sha2("out_path", 256))
-    _replace(keyed.select("out_key", "line"), "out_key").text(path)
-    _replace(keyed.select("out_key", "out_path").distinct(), "out_key").parquet(f"{path}-folders")
+    replace_folders(keyed.select("out_key", "line"), "out_key").text(path)
+    replace_folders(keyed.select("out_key", "out_path").distinct(), "out_key").parquet(f"{path}-folders")
 
 
 # ---- SQL statements of the same results, for checking ---------------------------

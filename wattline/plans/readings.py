@@ -11,6 +11,7 @@ per-meter computation is either a partial aggregation or runs in
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from wattline.functions.text import plain_double_text
 from wattline.operators import least_squares as ls
 from wattline.operators.joins import split_ready
 from wattline.operators.sequences import lag_values
+from wattline.sources.tables import replace_folders
 
 READING_COLUMNS = ["meter_id", "ts", "reading_id", "received_at", "clock", "value", "unit", "status", "note"]
 
@@ -66,6 +68,28 @@ def merge(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return readings.groupBy("meter_id", "ts").agg(pick.alias("r")).select(*[F.col("r")[c].alias(c) for c in cols])
 
 
+def upsert_series(arrived: DataFrame, path: str) -> DataFrame:
+    """Merge readings into the series stored below `path`, and return the whole series.
+
+    The series lies in one folder per UTC day.  Only days with arrived
+    readings are read and written again; running the same arrivals twice
+    changes nothing.
+    """
+    spark = arrived.sparkSession
+    day = day_block(F.col("ts")).cast("int")
+    new = merge(arrived)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        touched = [r.day for r in arrived.select(day.alias("day")).distinct().collect()]  # days of the calendar
+        new = merge(new.unionByName(stored.where(F.col("day").isin(touched)).select(READING_COLUMNS)))
+    replace_folders(new.withColumn("day", day), "day").parquet(path)
+    return spark.read.parquet(path).select(READING_COLUMNS)
+
+
 # Known units after trimming and lower-casing: canonical unit and the divisor
 # that converts a value into it.
 UNIT_RULES = {"kw": ("kW", 1.0), "w": ("kW", 1000.0), "mw": ("MW", 1.0), "m3/s": ("m3/s", 1.0)}

@@ -331,11 +331,11 @@ def predictions_csv_sink(spark: SparkSession, base: str, root: str | None = None
     return outputs
 
 
-def job_records(spark: SparkSession, base: str) -> DataFrame:
+def job_records(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The job record each record path holds after the batch."""
     b = _batch(spark, base)
     rec = b.records()
-    jobs.write_records(rec, work_dir(spark, "records"))
+    jobs.write_records(rec, f"{root or work_dir(spark, 'records')}/records")
     return rec
 
 
@@ -390,12 +390,12 @@ def _valid(spark: SparkSession, base: str) -> DataFrame:
     return readings.usable(readings.merge(t.readings, readings.CHECK_COLUMNS), t.meters)
 
 
-def readings_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """One reading per meter and time, the latest revision winning."""
-    merged = readings.merge(Tables(spark, base).readings)
-    path = work_dir(spark, "series")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def readings_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One reading per meter and time, the latest revision winning.
+
+    With the `root` of an earlier run, the readings are merged into its series.
+    """
+    return readings.upsert_series(Tables(spark, base).readings, f"{root or work_dir(spark, 'readings')}/series")
 
 
 def readings_file_exchange(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 TABLES = (
     "meters",
@@ -62,3 +62,13 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def replace_folders(rows: DataFrame, key: str) -> DataFrameWriter:
+    """A writer that replaces the folders of the keys in `rows` and no others.
+
+    One task writes each small folder; adaptive execution splits a large one
+    into several files.
+    """
+    writer = rows.hint("rebalance", key).write.mode("overwrite").partitionBy(key)
+    return writer.option("partitionOverwriteMode", "dynamic")
