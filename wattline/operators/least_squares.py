@@ -135,7 +135,8 @@ def gathered_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
     return merged.groupBy(*keys).agg(F.collect_list("part").alias("parts"))
 
 
-def _means_and_covariances(parts) -> tuple[int, np.ndarray, np.ndarray]:
+def merged_moments(parts) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and covariances of all rows behind packed moments."""
     n, mean, m2 = _merge_moments([_unpack(x) for x in parts])
     return int(n), mean, m2 / n
 
@@ -274,6 +275,45 @@ class Penalised:
             yield point
 
 
+def mean_squared_error(mean: np.ndarray, cov: np.ndarray, beta: np.ndarray, intercept: float) -> float:
+    """Error of any linear model on the rows that the moments describe; rounding counts as 0."""
+    weights = np.append(-np.asarray(beta, dtype=float), 1.0)
+    shift = weights @ mean - intercept
+    mse = max(0.0, float(weights @ cov @ weights)) + float(shift * shift)
+    return mse if mse >= EXACT_SHARE * (cov[-1, -1] + mean[-1] ** 2) else 0.0
+
+
+# A mean squared error below this share of the mean squared label is rounding.
+EXACT_SHARE = 1e-9
+
+
+def compare_with_refit(rows: DataFrame, models: DataFrame, key: str, features: str = "features", label: str = "label") -> DataFrame:
+    """How well each group's given model fits its rows, and how well a new fit would.
+
+    `models` has one row per key with coefficients and intercept, and maybe
+    more columns, which are kept.  Adds n_rows, mse, r2 (null for a constant
+    label) and refit_mse, the error of a new least-squares fit.  Groups
+    without a model are left out.
+    """
+    parts = gathered_moments(partial_moments(rows, [key], features, label), [key]).join(models, key)
+    kept = [c for c in models.columns if c not in ("coefficients", "intercept")]
+    added = [T.StructField("n_rows", T.LongType())] + [T.StructField(c, T.DoubleType()) for c in ("mse", "r2", "refit_mse")]
+
+    def check(batches):
+        for pdf in batches:
+            found = []
+            for of, beta, b0 in zip(pdf["parts"], pdf["coefficients"], pdf["intercept"]):
+                n, mean, cov = merged_moments(of)
+                mse = mean_squared_error(mean, cov, beta, b0)
+                varies = _scales(mean, cov)[-1] > 0
+                refit = mean_squared_error(mean, cov, *solve_ols(mean, cov))
+                found.append((n, mse, 1 - mse / cov[-1, -1] if varies else None, min(mse, refit)))
+            out = pdf[kept].reset_index(drop=True)
+            yield out.join(pd.DataFrame(found, columns=[f.name for f in added]).astype({"r2": float}))
+
+    return parts.mapInPandas(check, T.StructType([models.schema[c] for c in kept] + added))
+
+
 def _fit_schema(keys_schema: T.StructType) -> T.StructType:
     return T.StructType(
         list(keys_schema.fields)
@@ -317,7 +357,7 @@ def solve_groups(
             out = pdf[keys].copy()
             coefs, b0s, counts = [], [], []
             for of in pdf["parts"]:
-                n, mean, cov = _means_and_covariances(of)
+                n, mean, cov = merged_moments(of)
                 if method == "ols":
                     beta, b0 = solve_ols(mean, cov)
                 else:
@@ -354,7 +394,7 @@ def objective_history(
         for pdf in batches:
             parts = []
             for i, of in enumerate(pdf["parts"]):
-                _, mean, cov = _means_and_covariances(of)
+                _, mean, cov = merged_moments(of)
                 _, _, hist = solve_elastic_net(mean, cov, lam, alpha)
                 part = pd.DataFrame({"iteration": np.arange(1, len(hist) + 1, dtype="int32"), "objective": hist})
                 for key in keys:
@@ -381,14 +421,14 @@ def simple_moments(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     )
 
 
-def is_constant(var: Column, mean: Column) -> Column:
+def _is_constant(var: Column, mean: Column) -> Column:
     return var <= F.lit(CONSTANT_TOLERANCE) * F.greatest(mean * mean, F.lit(1e-300))
 
 
 def simple_ols(moments: DataFrame) -> DataFrame:
     """Adds coefficient and intercept of y on x; a constant x gets 0."""
     slope = F.when(
-        is_constant(F.col("var_x"), F.col("mean_x")), F.lit(0.0)
+        _is_constant(F.col("var_x"), F.col("mean_x")), F.lit(0.0)
     ).otherwise(F.col("cov_xy") / F.col("var_x"))
     return moments.withColumn("coefficient", slope).withColumn(
         "intercept", F.col("mean_y") - F.col("coefficient") * F.col("mean_x")
@@ -412,7 +452,7 @@ def simple_elastic_net(
         / sx
     )
     slope = F.when(
-        is_constant(F.col("var_x"), F.col("mean_x")) | is_constant(F.col("var_y"), F.col("mean_y")),
+        _is_constant(F.col("var_x"), F.col("mean_x")) | _is_constant(F.col("var_y"), F.col("mean_y")),
         F.lit(0.0),
     ).otherwise(raw)
     return moments.withColumn("coefficient", slope).withColumn(
@@ -440,7 +480,7 @@ def error_metrics(scored: DataFrame, keys: list[str], label: str, prediction: st
         F.avg(label).alias("mean_label"),
     )
     r2 = F.when(
-        is_constant(F.col("var_label"), F.col("mean_label")), F.lit(None).cast("double")
+        _is_constant(F.col("var_label"), F.col("mean_label")), F.lit(None).cast("double")
     ).otherwise(F.lit(1.0) - F.col("mse") / F.col("var_label"))
     return m.select(*keys, "n_rows", "mse", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattline.functions.clock import written_time
 from wattline.functions.numbers import ascii_trim, parse_finite
 from wattline.operators import least_squares as ls
-from wattline.operators.joins import keyed_join, split_ready
+from wattline.operators.joins import keyed_join
 from wattline.plans import readings as rd
 from wattline.plans import submissions as sub
 from wattline.session import checkpoint_root
@@ -47,8 +47,6 @@ def compare_with_series(uploads: DataFrame, lines: DataFrame, readings: DataFram
 
 WEATHER = ("temp_c", "irradiance_wm2")
 POWER = "power_kw"
-# A mean squared error below this share of the mean squared label is rounding.
-ROUNDING = 1e-9
 
 
 def weather_rows(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,20 +78,9 @@ def weather_models(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """
     checkpoint_root(uploads.sparkSession)
     rows = weather_rows(uploads, lines).checkpoint()
-    fits = ls.fit_grouped(rows, ["meter_id"]).drop("n_rows").checkpoint()
-    prediction = F.col("intercept") + ls.dot(F.col("coefficients"), F.col("features"))
-    scored = rows.join(split_ready(fits), "meter_id").withColumn("prediction", prediction)
-    error = F.col("label") - F.col("prediction")
-    found = scored.groupBy("meter_id").agg(
-        F.count("*").alias("n_rows"), F.avg(error * error).alias("mse"), F.avg(F.col("label") * F.col("label")).alias("square"),
-        F.var_pop("label").alias("spread"), F.avg("label").alias("mean"),
-    )
-    found = found.withColumn("mse", F.when(F.col("mse") < ROUNDING * F.col("square"), 0.0).otherwise(F.col("mse")))
-    r2 = F.when(~ls.is_constant(F.col("spread"), F.col("mean")), 1 - F.col("mse") / F.col("spread"))
+    fits = ls.compare_with_refit(rows, ls.fit_grouped(rows, ["meter_id"]).withColumn("model", F.struct("coefficients", "intercept")).drop("n_rows"), "meter_id")
     files = rows.select("meter_id", "upload_id").distinct().groupBy("meter_id").agg(F.count("*").alias("n_files"))
-    return fits.join(found, "meter_id").join(files, "meter_id").select(
-        "meter_id", "coefficients", "intercept", "n_files", "n_rows", "mse", r2.alias("r2")
-    )
+    return fits.join(files, "meter_id").select("meter_id", "model.*", "n_files", "n_rows", "mse", "r2")
 
 
 # ---- SQL statements of the same results, for checking ---------------------------

@@ -128,6 +128,12 @@ class Batch:
         scored = tr.score(rows, ok, self.upload_bytes())
         return tr.round_prediction(scored).select("upload_id", "line_no", "label", "prediction2")
 
+    def applied_model_errors(self) -> DataFrame:
+        """Errors of each applied model on its submission's rows, beside those of a new fit."""
+        ok = self.feature_check().filter(F.col("status") == "ok").select("upload_id", "model_id", "coefficients", "intercept")
+        rows = self.prepared().filter(F.col("perform_type") == "Application")
+        return ls.compare_with_refit(rows, ok, "upload_id")
+
     def trained_and_applied(self) -> DataFrame:
         rows = self.training_rows().filter(
             F.col("perform_type").isNull() | (F.col("perform_type") == "Both")

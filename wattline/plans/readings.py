@@ -20,6 +20,7 @@ from wattline.functions.numbers import ascii_trim, is_finite
 from wattline.functions.text import plain_double_text
 from wattline.operators import least_squares as ls
 from wattline.operators.joins import split_ready
+from wattline.operators.quantiles import exact_medians
 from wattline.operators.sequences import lag_values
 from wattline.sources.tables import replace_folders
 
@@ -253,6 +254,28 @@ def meter_metrics(valid: DataFrame) -> DataFrame:
     return ls.error_metrics(scored(valid), ["meter_id"], "value", "prediction")
 
 
+# Readings further from the usual value than this many times the usual distance are implausible.
+IMPLAUSIBLE = 20
+
+
+def plausibility(valid: DataFrame) -> DataFrame:
+    """Usable readings with whether they are of a possible size for their series.
+
+    usual is the median of the series' values in the same quarter hour of the
+    day, spread the mean distance from it.  Columns: meter_id, ts, unit,
+    value, usual, spread, plausible.
+    """
+    series = ["meter_id", "unit"]
+    rows = valid.select(*series, "ts", "value", F.floor(minute_of_day(F.col("ts")) / 15).alias("quarter"))
+    usual = exact_medians(rows, [*series, "quarter"], "value").withColumnRenamed("median", "usual")
+    off = F.abs(F.col("value") - F.col("usual"))
+    beside = rows.join(split_ready(usual), [*series, "quarter"])
+    spread = beside.groupBy(*series).agg(F.avg(off).alias("spread"))
+    return beside.join(split_ready(spread), series).select(
+        "meter_id", "ts", "unit", "value", "usual", "spread", (off <= IMPLAUSIBLE * F.col("spread")).alias("plausible")
+    )
+
+
 # Percentile estimates use Spark's mergeable quantile sketch; this accuracy
 # bounds the rank error far below 1% of a meter's readings.
 QUANTILE_ACCURACY = 10_000

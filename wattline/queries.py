@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import least_squares as ls
-from wattline.plans import exports, jobs, metric_store, outlook, readings, shared
+from wattline.plans import exports, jobs, metric_store, model_choice, outlook, readings, shared
 from wattline.plans import submissions as sub
 from wattline.plans import training as tr
 from wattline.session import checkpoint_root, work_dir
@@ -318,6 +318,12 @@ def model_load(spark: SparkSession, base: str) -> DataFrame:
     ).select("model_path", *[F.col("m")[c].alias(c) for c in cols], "n_saves")
 
 
+def applied_model_check(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of every applied model on its submission's rows, and what a new fit would reach."""
+    found = _batch(spark, base, "Application").applied_model_errors()
+    return found.select("upload_id", "model_id", "n_rows", "mse", "r2", "refit_mse")
+
+
 def model_feature_check(spark: SparkSession, base: str) -> DataFrame:
     """Application runs matched with their model: ok, no_model or mismatch."""
     return _batch(spark, base).feature_check().select("upload_id", "model_id", "status")
@@ -516,6 +522,24 @@ def rolling_backtest(spark: SparkSession, base: str) -> DataFrame:
     return outlook.backtest(_valid(spark, base))
 
 
+def model_choice_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Errors of four models per series on its latest week; the best is saved in place of the earlier one."""
+    checkpoint_root(spark)
+    found = model_choice.choose_models(outlook.quarter_hours(_valid(spark, base)).checkpoint()).checkpoint()
+    jobs.write_meter_models(found.where("chosen").drop("chosen"), f"{root or work_dir(spark, 'choice')}/models")
+    return found.drop("coefficients", "intercept")
+
+
+def plausible_readings_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Usable readings with whether their size is possible; the others are written to quarantine."""
+    root = root or work_dir(spark, "plausible")
+    checkpoint_root(spark)
+    found = readings.plausibility(_valid(spark, base).checkpoint()).checkpoint()
+    for folder, rows in (("readings", found.where("plausible")), ("quarantine", found.where("NOT plausible"))):
+        rows.write.mode("overwrite").parquet(f"{root}/{folder}")
+    return found
+
+
 # ---- time-series store points -------------------------------------------------------------
 
 
