@@ -27,6 +27,8 @@ from wattline.session import work_dir
 
 # Payload bytes of one archive file, about: a reader holds one in memory.
 FILE_BYTES = 32 << 20
+# Captures of one key range, which a task holds while it merges them.
+RANGE_CAPTURES = 50_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -38,6 +40,14 @@ def base32(hex_digest: Column) -> Column:
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
+def utc_text(at: Column) -> Column:
+    """An instant as WARC-Date has it, whatever the session's time zone."""
+    seconds = F.unix_seconds(at)
+    of_day = F.pmod(seconds, F.lit(86400))
+    parts = [F.lpad(F.floor(of_day / unit % base).cast("string"), 2, "0") for unit, base in ((3600, 24), (60, 60), (1, 60))]
+    return F.concat(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string"), F.lit("T"), F.concat_ws(":", *parts), F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, captured_at: Column, smallest_revisit: int = 0) -> str:
     """Write a record for every row of `pages` (page_id, url, html); returns the folder.
 
@@ -64,7 +74,7 @@ def write_archives(pages: DataFrame, captured_at: Column, smallest_revisit: int
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         line("WARC-Record-ID", page("page_id")),
-        line("WARC-Date", F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", utc_text(F.col("at"))),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x1F\x7F]", "")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.col("digest")))),
         F.when(F.col("revisit"), F.concat(line("WARC-Profile", F.lit(PROFILE)), line("WARC-Refers-To", page("stored_by")))).otherwise(""),
@@ -211,6 +221,6 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     runs = stored(files.mapInArrow(parse, CAPTURE_DDL), "runs")
-    ranges = runs.repartitionByRange("url_key", "captured_at", "page_id")
+    ranges = runs.repartitionByRange(runs.count() // RANGE_CAPTURES + 1, "url_key", "captured_at", "page_id")
     merged = ranges.mapInArrow(merge, CAPTURE_DDL)
     return merged.select(*[c for c in merged.columns if c not in ("run", "offset", "length")], F.col("run").alias("archive"), "offset", "length")
