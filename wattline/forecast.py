@@ -48,15 +48,15 @@ def _jtext(v: float) -> str:
 def read_delimited(spark: SparkSession, path: str, has_header: bool = False, sep: str = ",") -> DataFrame:
     """All columns as text; records with the wrong field count are dropped.
 
-    CSV column pruning is switched off on the session so that which records
-    are dropped does not depend on the columns a later step reads.
+    Column pruning is off, so that which records are dropped does not depend
+    on the columns a later step reads.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     df = (
         spark.read.option("header", has_header)
         .option("sep", sep)
         .option("mode", "DROPMALFORMED")
         .option("inferSchema", False)
+        .option("columnPruning", False)
         .csv(path)
     )
     # Rename by position: empty, dotted or repeated header names never matter.

@@ -74,7 +74,10 @@ def day_before_fits(pairs: DataFrame) -> DataFrame:
 
 
 def next_day(pairs: DataFrame, fits: DataFrame) -> DataFrame:
-    """Forecast of the 96 quarter hours that follow each series' last one."""
+    """Forecast of the day that follows each series' last quarter hour.
+
+    A quarter hour whose value a day earlier is missing has no forecast.
+    """
     ahead = pairs.where("x IS NOT NULL AND y IS NULL").join(fits, SERIES).where("slot > last_slot")
     prediction = F.col("intercept") + F.col("coefficient") * F.col("x")
     return ahead.select(

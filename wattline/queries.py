@@ -504,7 +504,7 @@ def quarter_hour_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def day_ahead_forecast(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Each series' next 96 quarter hours, from the value a day earlier.
+    """Each series' next day in quarter hours, where there is a value a day earlier.
 
     The models and the forecast are stored below `root`, replacing earlier ones.
     """
