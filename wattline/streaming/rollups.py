@@ -10,9 +10,11 @@ summed from a few totals instead of single points.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.numbers import ascii_trim
@@ -42,12 +44,8 @@ def month_number(ts: Column) -> Column:
 LEVELS = {"hour": hour_start, "day": day_start, "month": month_start}
 
 
-def latest_points(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the current value of every series and time."""
-    p = stream.select(
-        F.lower(ascii_trim(F.col("metric"))).alias("metric"), series_tags(F.col("tags")).alias("series"), "ts", "received_at", "point_id", "value"
-    )
-    return p.groupBy("metric", "series", "ts").agg(F.max_by("value", F.struct("received_at", "point_id")).alias("value"))
+# Of the points of one series and time, the one with the largest version counts.
+VERSION = ["received_at", "point_id"]
 
 
 def _pruned(log: DataFrame, by: str, touched: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def _pruned(log: DataFrame, by: str, touched: DataFrame) -> DataFrame:
 def _points(log: DataFrame) -> DataFrame:
     """Current points as totals of one value each."""
     value = F.col("value")
-    return cl.current(log, ["metric", "series", "ts"], ["value"]).select(
+    return cl.current(log, ["metric", "series", "ts"], ["value"], VERSION).select(
         "metric", F.col("ts").alias("bucket_start"), value.alias("total"), F.lit(1).cast("long").alias("n_points"), value.alias("min_value"), value.alias("max_value")
     )
 
@@ -69,39 +67,65 @@ def _add_up(parts: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def start_rollups(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_rollups(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True, levels: Iterable[str] = LEVELS) -> StreamingQuery:
     """Keep totals per metric and hour, day and month below `root`.
 
     Progress is in `checkpoint`; a batch that was cut short replaces its own
-    output when it runs again.
+    output when it runs again.  `levels` are the first of LEVELS that are wanted.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = batch.withColumns({"deleted": F.col("value").isNull() | F.isnan("value"), "day": day_block(F.col("ts")).cast("int")}).persist()
+        arrived = batch.select(
+            F.lower(ascii_trim(F.col("metric"))).alias("metric"), series_tags(F.col("tags")).alias("series"), "ts", *VERSION, "value",
+            (F.col("value").isNull() | F.isnan("value")).alias("deleted"), day_block(F.col("ts")).cast("int").alias("day"),
+        )
+        cl.write_batch(arrived, f"{root}/points", batch_id, by="day")
+        points = spark.read.schema(arrived.schema.add("batch", "long")).parquet(f"{root}/points")
+        hour = hour_start(F.col("ts")).alias("bucket_start")
+        touched = points.where(F.col("batch") == batch_id).select("metric", hour, "day", month_number(F.col("ts")).alias("month")).distinct().persist()
         try:
-            cl.write_batch(changes, f"{root}/points", batch_id, by="day")
-            if changes.isEmpty():
-                return
-            touched = changes.select("metric", F.col("ts").alias("bucket_start"), "day", month_number(F.col("ts")).alias("month"))
-            lower = _points(_pruned(spark.read.parquet(f"{root}/points"), "day", touched))
-            for level, start in LEVELS.items():
-                bucket = start(F.col("bucket_start")).alias("bucket_start")
+            lower = _points(_pruned(points, "day", touched))
+            for level in levels:
+                bucket = LEVELS[level](F.col("bucket_start")).alias("bucket_start")
                 buckets = touched.select("metric", bucket, "month").distinct()
                 now = buckets.join(_add_up(lower, "metric", bucket), ["metric", "bucket_start"], "left")
                 cl.write_batch(now.withColumn("deleted", F.col("n_points").isNull()), f"{root}/{level}", batch_id, by="month")
-                lower = cl.current(_pruned(spark.read.parquet(f"{root}/{level}"), "month", touched), ["metric", "bucket_start"], TOTALS)
+                lower = cl.current(_pruned(_level_log(spark, root, level), "month", touched), ["metric", "bucket_start"], TOTALS)
         finally:
-            changes.unpersist()
+            touched.unpersist()
 
-    writer = latest_points(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
+_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("metric", T.StringType()),
+        T.StructField("bucket_start", T.TimestampType()),
+        T.StructField("total", T.DoubleType()),
+        T.StructField("n_points", T.LongType()),
+        T.StructField("min_value", T.DoubleType()),
+        T.StructField("max_value", T.DoubleType()),
+        T.StructField("deleted", T.BooleanType()),
+        T.StructField("month", T.IntegerType()),
+    ]
+)
+
+
+def _level_log(spark: SparkSession, root: str, level: str) -> DataFrame:
+    return cl.read_log(spark, f"{root}/{level}", _TOTALS_SCHEMA)
+
+
+def level_table(spark: SparkSession, root: str, level: str) -> DataFrame:
+    """The current totals of every bucket of one level: metric, bucket_start and TOTALS."""
+    return cl.current(_level_log(spark, root, level), ["metric", "bucket_start"], TOTALS)
+
+
 def rollups_table(spark: SparkSession, root: str) -> DataFrame:
     """metric, level, bucket_start, total, n_points, min_value, max_value of every bucket with a value."""
     tables = [
-        cl.current(spark.read.parquet(f"{root}/{level}"), ["metric", "bucket_start"], TOTALS).select("metric", F.lit(level).alias("level"), "bucket_start", *TOTALS)
+        level_table(spark, root, level).select("metric", F.lit(level).alias("level"), "bucket_start", *TOTALS)
         for level in LEVELS
     ]
     return tables[0].union(tables[1]).union(tables[2])
