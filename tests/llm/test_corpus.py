@@ -128,6 +128,24 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_language(known, nothing).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_statistics_count_every_text(spark):
+    # Made-up texts: more of one language than any fixed number of texts would take in.
+    rows = [("aa", f"ab{i % 7}ba dada") for i in range(2500)] + [("aa", "zyx " * 9)] + [("bb", f"uvu {i} wuw") for i in range(40)]
+    texts = spark.createDataFrame(rows, "lang string, text string")
+    counted = language.count_grams(texts)
+    total = {r["lang"]: r["n"] for r in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    assert total == {name: sum(len(text) for lang, text in rows if lang == name) for name in ("aa", "bb")}
+    # Adding up runs with rare contexts leaves the trees as they are.
+    raw = counted.toPandas()
+    contexts = (raw.assign(context=raw.gram // 256).groupby("context").n.sum().reset_index().sort_values(["n", "context"], ascending=[False, True]).head(12).context.sort_values().to_numpy())
+    whole = language.build_trees(["aa", "bb"], (raw.lang == "bb").to_numpy().astype(int), raw.gram.to_numpy(), raw.n.to_numpy(), contexts)
+    trees = language.fit_languages(texts, max_contexts=12)
+    assert np.allclose(trees.bits, whole.bits) and all((a == b).all() for a, b in zip(trees.steps, whole.steps))
+    # The one text unlike the others counts too.
+    longest = language.longest_codes(texts, trees, share=1.0)["aa"]
+    assert longest == language.identify_language(texts.where("lang = lang"), trees).where("lang = 'aa' AND lang_pred = 'aa'").agg(F.max("bits_per_byte")).first()[0]
+
+
 def test_texts_in_no_known_language_go(spark):
     """The random letters are made up for the test."""
     said = {"en": "the committee met on thursday to discuss whether the old bridge should be repaired before winter comes".split(),

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.texts import row_slices, text_bytes
@@ -42,23 +42,13 @@ class ContextTrees:
     bits: np.ndarray
 
 
-def sample_texts(labelled: DataFrame, texts_per_language: int, seed: int) -> DataFrame:
-    """(lang, text): at most so many texts of each language."""
-    # Twice the rows needed, so that few are sorted however large the table is.
-    known = {r["lang"]: r["count"] for r in labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()}
-    shares = {lang: min(1.0, 2 * texts_per_language / n) for lang, n in known.items()}
-    return (
-        labelled.sampleBy("lang", shares, seed=seed)
-        .where("lang IS NOT NULL AND length(text) > 0")
-        .withColumn("pick", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(seed)))))
-        .where(F.col("pick") <= texts_per_language)
-        .select("lang", "text")
-    )
+def labelled_texts(df: DataFrame) -> DataFrame:
+    return df.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
 
 
-def count_grams(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    """(lang, gram, n): runs of ORDER + 1 bytes, as a number, in a sample of the texts."""
-    sample = sample_texts(labelled, texts_per_language, 1).withColumn("text", F.concat(F.lit(LEAD), "text"))
+def count_grams(labelled: DataFrame) -> DataFrame:
+    """(lang, gram, n): runs of ORDER + 1 bytes, as a number, in all labelled texts."""
+    led = labelled_texts(labelled).withColumn("text", F.concat(F.lit(LEAD), "text"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
@@ -76,25 +66,45 @@ def count_grams(labelled: DataFrame, texts_per_language: int) -> DataFrame:
                     [pa.array([name] * len(gram)), pa.array(gram.astype(np.int64)), pa.array(n.astype(np.int64))], ["lang", "gram", "n"]
                 )
 
-    return sample.mapInArrow(grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return led.mapInArrow(grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 1000, max_contexts: int = 60_000) -> ContextTrees:
+def add_up_rare(counted: DataFrame, kept: DataFrame) -> DataFrame:
+    """Counts of runs, those whose context isn't kept added up by the bytes that shorter contexts see.
+
+    So there are no more rows than the kept contexts and single bytes have
+    followers, however many different runs the texts hold.  One of the added
+    runs stands for all; the trees come out the same.
+    """
+    context = F.shiftright("gram", 8)
+    ends = kept.select((F.col("context") % 65536).alias("end")).distinct()
+    marked = counted.join(F.broadcast(kept.select("context", F.lit(4).alias("whole"))), context == F.col("context"), "left")
+    marked = marked.join(F.broadcast(ends.withColumn("part", F.lit(3))), context % 65536 == F.col("end"), "left")
+    marked = marked.withColumn("bytes", F.coalesce("whole", "part", F.lit(2)))
+    seen = F.when(F.col("bytes") == 4, F.col("gram")).when(F.col("bytes") == 3, F.col("gram") % 2**24).otherwise(F.col("gram") % 2**16)
+    return marked.groupBy("lang", "bytes", seen.alias("seen")).agg(F.min("gram").alias("gram"), F.sum("n").alias("n")).select("lang", "gram", "n")
+
+
+def fit_languages(labelled: DataFrame, max_contexts: int = 60_000) -> ContextTrees:
     """Learn one context tree per value of `lang` from `text`.
 
-    Reads at most `texts_per_language` texts of each language, chosen by a
-    hash of the text, and keeps the `max_contexts` most frequent contexts, so
-    the model's size does not depend on the corpus.  Rows without language or
-    text are not used; without any labelled text the model knows no language.
+    Counts all labelled texts and keeps the `max_contexts` most frequent
+    contexts, so the model's size does not depend on the corpus.  Rows without
+    language or text are not used; without any labelled text the model knows
+    no language.
     """
-    counted = count_grams(labelled, texts_per_language)
-    # The context is what comes before the last byte.
-    kept = (
-        counted.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("seen")).where("seen > 1")
-        .orderBy(F.desc("seen"), "context").limit(max_contexts)
-    )
-    names = counted.select("lang", "gram", "n").toArrow()
-    contexts = np.sort(kept.toArrow().column("context").to_numpy())
+    counted = count_grams(labelled).persist()
+    try:
+        # The context is what comes before the last byte.
+        kept = (
+            counted.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("seen")).where("seen > 1")
+            .orderBy(F.desc("seen"), "context").limit(max_contexts).select("context").persist()
+        )
+        contexts = np.sort(kept.toArrow().column("context").to_numpy())
+        names = add_up_rare(counted, kept).toArrow()
+        kept.unpersist()
+    finally:
+        counted.unpersist()
     languages = sorted(set(names.column("lang").to_pylist()))
     lang = np.searchsorted(languages, names.column("lang").to_pylist()) if languages else np.zeros(0, int)
     return build_trees(languages, lang, names.column("gram").to_numpy(), names.column("n").to_numpy(), contexts)
@@ -209,13 +219,9 @@ def identify_language(df: DataFrame, trees: ContextTrees, text: str = "text") ->
     return found.withColumns({name: F.col("lang_pred")[name] for name in ("score", "bits_per_byte", "lang_pred")})
 
 
-def longest_codes(labelled: DataFrame, trees: ContextTrees, share: float = 0.99, texts_per_language: int = 1000) -> dict[str, float]:
-    """The bits per byte that `share` of each language's labelled texts stay below.
-
-    Measured on at most `texts_per_language` texts of each, others than most
-    of those the trees were learned from.
-    """
-    scored = identify_language(sample_texts(labelled, texts_per_language, 2), trees).where("lang = lang_pred")
+def longest_codes(labelled: DataFrame, trees: ContextTrees, share: float = 0.99) -> dict[str, float]:
+    """The bits per byte that `share` of each language's labelled texts stay below."""
+    scored = identify_language(labelled_texts(labelled), trees).where("lang = lang_pred")
     return {r["lang"]: r["bits"] for r in scored.groupBy("lang").agg(F.percentile_approx("bits_per_byte", share, 10_000).alias("bits")).collect()}
 
 
