@@ -44,6 +44,8 @@ def test_totals_follow_late_and_repeated_points(spark, tmp_path):
             spark.createDataFrame(points[part::4], SCHEMA).coalesce(1).write.mode("append").parquet(land)
         stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
         rollups.start_rollups(stream, root, progress).awaitTermination()
+    # The job keeps the points in its own log, not as the state of its query.
+    assert not (tmp_path / "progress" / "state").exists()
     kept = counted(points)
     expected = {}
     for metric, ts, value in kept:
