@@ -10,6 +10,7 @@ import os
 import random
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,16 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_language(known, nothing).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_model_is_built_in_little_more_memory_than_it_takes():
+    draw = np.random.default_rng(4)
+    gram = np.unique(draw.integers(60, 120, (60_000, 4)) @ (256 ** np.arange(4)))
+    tracemalloc.start()
+    trees = language.build_trees(["aa", "bb", "cc", "dd"], gram % 4, gram, gram % 7 + 1, np.unique(gram >> 8)[::3])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * trees.bits.nbytes
+
+
 def test_language_statistics_count_every_text(spark):
     # Made-up texts: more of one language than any fixed number of texts would take in.
     rows = [("aa", f"ab{i % 7}ba dada") for i in range(2500)] + [("aa", "zyx " * 9)] + [("bb", f"uvu {i} wuw") for i in range(40)]

@@ -25,6 +25,8 @@ ORDER = 3
 UNKNOWN = "und"
 # Every text is read as if line breaks came before it.
 LEAD = "\n" * ORDER
+# Code lengths are worked out for this many contexts at a time, to save memory.
+CONTEXTS_AT_ONCE = 1024
 
 
 @dataclass
@@ -105,8 +107,10 @@ def fit_languages(labelled: DataFrame, max_contexts: int = 60_000) -> ContextTre
         kept.unpersist()
     finally:
         counted.unpersist()
-    languages = sorted(set(names.column("lang").to_pylist()))
-    lang = np.searchsorted(languages, names.column("lang").to_pylist()) if languages else np.zeros(0, int)
+    coded = names.column("lang").combine_chunks().dictionary_encode()
+    found = coded.dictionary.to_pylist()
+    languages = sorted(found)
+    lang = np.array([languages.index(name) for name in found], dtype=np.int64)[coded.indices.to_numpy()]
     return build_trees(languages, lang, names.column("gram").to_numpy(), names.column("n").to_numpy(), contexts)
 
 
@@ -122,27 +126,41 @@ def build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
     width = np.ones(size)
     width[0] = 256 - len(used)
 
-    state = np.zeros(len(gram), dtype=np.int64)
-    alive = np.ones(len(gram), dtype=bool)
+    keep = [np.unique(symbols_code(contexts, symbol_of, k + 1, size)) for k in range(ORDER)]
+    # Room for all contexts at once: the table is the model's largest part.
+    bits = np.empty((1 + sum(len(codes) for codes in keep), size, len(languages)), dtype=np.float32)
     # Code lengths of the empty context, then of longer ones below them.
     shares = np.full((1, size, len(languages)), 1 / 256)
-    shares = mixed_shares(shares, np.zeros(1, np.int64), state, symbol_of[last], lang, n, width)
+    shares = mixed_shares(shares, np.zeros(1, np.int64), np.zeros(len(gram), np.int64), symbol_of[last], lang, n, width)
+    bits[:1] = -np.log2(shares)
     steps = []
-    keep = [np.unique(symbols_code(contexts, symbol_of, k + 1, size)) for k in range(ORDER)]
+    # Runs whose context is kept so far, and its place among those of its length.
+    alive, place = np.arange(len(gram)), np.zeros(len(gram), dtype=np.int64)
     code = np.zeros(len(gram), dtype=np.int64)
+    first, end = 0, 1
     for k in range(ORDER):
         older = symbol_of[history[k]]
         code = code + older * size**k
-        alive &= np.isin(code, keep[k])
-        step = np.repeat(np.arange(len(shares)), size)
-        places, row = np.unique(state[alive] * size + older[alive], return_inverse=True)
-        step[places] = len(shares) + np.arange(len(places))
-        steps.append(step.astype(np.int32))
-        below = mixed_shares(shares[places // size], np.arange(len(places)), row, symbol_of[last[alive]], lang[alive], n[alive], width)
-        state = np.where(alive, 0, state)
-        state[alive] = len(shares) + row
-        shares = np.concatenate([shares, below])
-    return ContextTrees(languages, symbol_of.astype(np.uint8 if size <= 256 else np.int64), size, steps, (-np.log2(shares)).reshape(len(shares) * size, len(languages)).astype(np.float32))
+        kept = np.isin(code[alive], keep[k])
+        alive, place = alive[kept], place[kept]
+        places, place = np.unique(place * size + older[alive], return_inverse=True)
+        step = np.repeat(np.arange(end, dtype=np.int32), size)
+        step[first * size + places] = end + np.arange(len(places))
+        steps.append(step)
+        # Only the next longer contexts need the exact shares.
+        below = np.empty((len(places) if k < ORDER - 1 else 0, size, len(languages)))
+        in_order = np.argsort(place, kind="stable")
+        for lo in range(0, len(places), CONTEXTS_AT_ONCE):
+            some = places[lo : lo + CONTEXTS_AT_ONCE]
+            a, b = np.searchsorted(place, [lo, lo + len(some)], sorter=in_order)
+            runs = in_order[a:b]
+            of = alive[runs]
+            mixed = mixed_shares(shares[some // size], np.arange(len(some)), place[runs] - lo, symbol_of[last[of]], lang[of], n[of], width)
+            bits[end + lo : end + lo + len(some)] = -np.log2(mixed)
+            if len(below):
+                below[lo : lo + len(some)] = mixed
+        shares, first, end = below, end, end + len(places)
+    return ContextTrees(languages, symbol_of.astype(np.uint8 if size <= 256 else np.int64), size, steps, bits[:end].reshape(end * size, len(languages)))
 
 
 def symbols_code(contexts: np.ndarray, symbol_of: np.ndarray, length: int, size: int) -> np.ndarray:
