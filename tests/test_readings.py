@@ -85,3 +85,33 @@ def test_later_readings_update_their_days_only(spark, tmp_path):
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, expected.values()))
     day = (start - dt.datetime(1970, 1, 1)).days
     assert {f.split("/")[1] for f in before - files()} == {f"day={day + d}" for d in (0, 4, 7)}
+
+
+CHECKED = "reading_id long, meter_id long, ts timestamp, received_at timestamp, value double, unit string, status string"
+NOON = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+
+
+def test_a_unit_is_looked_up_once_per_reading(spark):
+    rows = spark.createDataFrame([(1, 1, NOON, NOON, 1500.0, " w", "ok")], CHECKED)
+    checked = readings.checked(rows, spark.createDataFrame([(1, "kW")], "meter_id long, unit string"))
+    assert [(r.norm_value, r.norm_unit, r.reason) for r in checked.collect()] == [(1.5, "kW", None)]
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("trim(") == 1
+
+
+def test_values_checked_before_the_latest_is_picked(spark):
+    # Made-up revisions: to an error, to a usable value, of equal age, and in another order than they came.
+    later = NOON + dt.timedelta(hours=1)
+    rows = spark.createDataFrame(
+        [
+            (1, 1, NOON, NOON, 1.0, "kW", "ok"), (2, 1, NOON, later, 2.0, "kW", "err"),
+            (3, 2, NOON, NOON, None, "kW", "ok"), (4, 2, NOON, later, 4000.0, "W", "ok"),
+            (6, 3, NOON, NOON, 6.0, None, "ok"), (5, 3, NOON, NOON, 5.0, None, "ok"),
+            (8, 4, NOON, later, 8.0, "kW", None), (9, 4, NOON, NOON, 9.0, "kW", "ok"),
+        ],
+        CHECKED,
+    )
+    meters = spark.createDataFrame([(1, "kW"), (2, "kW"), (3, "MW")], "meter_id long, unit string")
+    got = readings.usable_values(rows, meters)
+    assert sorted((r.meter_id, r.value) for r in got.collect()) == [(2, 4.0), (3, 6.0), (4, 8.0)]
+    merged = readings.usable(readings.merge(rows, readings.CHECK_COLUMNS), meters)
+    assert sorted(got.collect()) == sorted(merged.select("meter_id", "ts", "value").collect())
