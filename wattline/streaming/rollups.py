@@ -81,11 +81,12 @@ def start_rollups(stream: DataFrame, root: str, checkpoint: str, available_now:
             (F.col("value").isNull() | F.isnan("value")).alias("deleted"), day_block(F.col("ts")).cast("int").alias("day"),
         )
         cl.write_batch(arrived, f"{root}/points", batch_id, by="day")
-        points = spark.read.schema(arrived.schema.add("batch", "long")).parquet(f"{root}/points")
+        days = [r.day for r in arrived.select("day").distinct().collect()]  # days of the calendar
+        points = cl.read_log(spark, f"{root}/points", arrived.schema, "day", days)
         hour = hour_start(F.col("ts")).alias("bucket_start")
         touched = points.where(F.col("batch") == batch_id).select("metric", hour, "day", month_number(F.col("ts")).alias("month")).distinct().persist()
         try:
-            lower = _points(_pruned(points, "day", touched))
+            lower = _points(points)
             for level in levels:
                 bucket = LEVELS[level](F.col("bucket_start")).alias("bucket_start")
                 buckets = touched.select("metric", bucket, "month").distinct()
